@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import audits, checks, estimates, ingest, refresh, reports
 from starforge.plans.refresh import Warehouse
+from starforge.sources.bronze import read_stream
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -122,3 +123,52 @@ load_bronze = _job(ingest.load_bronze, "load_bronze")
 approx_distinct_buyers_by_month = _job(estimates.approx_distinct_buyers_by_month, "approx_distinct_buyers_by_month")
 approx_order_value_quantiles = _job(estimates.approx_order_value_quantiles, "approx_order_value_quantiles")
 approx_top_products = _job(estimates.approx_top_products, "approx_top_products")
+
+
+# -- streaming and incremental loads ------------------------------------------------
+
+def _stream_folder(wh: Warehouse, name: str) -> str:
+    return f"{wh.store.root}/streams/{wh.store.run_id}/{name}"
+
+
+def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse order lines as a stream into the silver sales table (exactly once); return the table."""
+    from starforge.streaming.sales import read_sales_stream, silver_sales_stream
+
+    folder = _stream_folder(warehouse(spark, source_dir), "silver_sales")
+    lines = read_sales_stream(spark, f"{source_dir}/crm_sales_details.parquet")
+    silver_sales_stream(lines, AS_OF, f"{folder}/data", f"{folder}/_progress").awaitTermination()
+    return spark.read.parquet(f"{folder}/data")
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain monthly revenue, units and orders from the order-line stream; return the table."""
+    from starforge.streaming.sales import monthly_sales_stream, read_monthly_sales, read_sales_stream
+
+    folder = _stream_folder(warehouse(spark, source_dir), "monthly_sales")
+    lines = read_sales_stream(spark, f"{source_dir}/crm_sales_details.parquet")
+    monthly_sales_stream(lines, AS_OF, folder, f"{folder}/_progress").awaitTermination()
+    return read_monthly_sales(spark, folder)
+
+
+def stream_landing_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest delivered sales CSV lines as a stream into bronze rows and a quarantine; return the rows."""
+    from starforge.streaming.landing import landing_sales_stream
+
+    folder = _stream_folder(warehouse(spark, source_dir), "landing_sales")
+    path = f"{source_dir}/landing_lines.parquet"
+    lines = read_stream(spark, path)
+    landing_sales_stream(lines, "sales_details", folder, f"{folder}/_progress").awaitTermination()
+    from starforge.schemas import BRONZE
+    return spark.read.parquet(f"{folder}/rows").select(*BRONZE["crm_sales_details"].fieldNames())
+
+
+def merge_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the raw customer records, read as a stream of batches, into the current-customer table."""
+    from starforge.streaming.customers import merge_customer_batches, read_merged_customers
+
+    folder = _stream_folder(warehouse(spark, source_dir), "customers")
+    path = f"{source_dir}/crm_cust_info.parquet"
+    records = read_stream(spark, path)
+    merge_customer_batches(records, f"{folder}/table", f"{folder}/_progress").awaitTermination()
+    return read_merged_customers(spark, f"{folder}/table", AS_OF)

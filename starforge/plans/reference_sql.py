@@ -424,3 +424,89 @@ SELECT (SELECT count(*) FROM crm_sales_details) AS bronze_lines,
       OR (SELECT count(*) FROM dim_customers c WHERE c.customer_id = s.sls_cust_id) > 1)
     AS fanned_out_lines""", _STAR),
 })
+
+
+# -- raw CSV delivery ---------------------------------------------------------------
+
+# Extract name -> bronze columns and DuckDB types, in file order.
+_EXTRACT_COLUMNS = {
+    "cust_info": [("cst_id", "BIGINT"), ("cst_key", "VARCHAR"), ("cst_firstname", "VARCHAR"),
+                  ("cst_lastname", "VARCHAR"), ("cst_marital_status", "VARCHAR"), ("cst_gndr", "VARCHAR"),
+                  ("cst_create_date", "DATE")],
+    "prd_info": [("prd_id", "BIGINT"), ("prd_key", "VARCHAR"), ("prd_nm", "VARCHAR"), ("prd_cost", "INTEGER"),
+                 ("prd_line", "VARCHAR"), ("prd_start_dt", "TIMESTAMP"), ("prd_end_dt", "TIMESTAMP")],
+    "sales_details": [("sls_ord_num", "VARCHAR"), ("sls_prd_key", "VARCHAR"), ("sls_cust_id", "BIGINT"),
+                      ("sls_order_dt", "INTEGER"), ("sls_ship_dt", "INTEGER"), ("sls_due_dt", "INTEGER"),
+                      ("sls_sales", "INTEGER"), ("sls_quantity", "INTEGER"), ("sls_price", "INTEGER")],
+    "cust_az12": [("cid", "VARCHAR"), ("bdate", "DATE"), ("gen", "VARCHAR")],
+    "loc_a101": [("cid", "VARCHAR"), ("cntry", "VARCHAR")],
+    "PX_CAT_G1V2": [("id", "VARCHAR"), ("cat", "VARCHAR"), ("subcat", "VARCHAR"), ("maintenance", "VARCHAR")],
+}
+
+_FAILURE = {
+    "BIGINT": ("not a number", "NOT regexp_full_match({x}, '-?[0-9]+') OR TRY_CAST({x} AS BIGINT) IS NULL"),
+    "INTEGER": ("not a number", "NOT regexp_full_match({x}, '-?[0-9]+') OR TRY_CAST({x} AS INTEGER) IS NULL"),
+    "DATE": ("not a date", "NOT regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                           "OR TRY_CAST({x} AS DATE) IS NULL"),
+    "TIMESTAMP": ("not a timestamp",
+                  "NOT regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+                  "(\\.[0-9]{{1,9}})?') OR TRY_CAST({x} AS TIMESTAMP) IS NULL"),
+    "VARCHAR": ("text too long", "length({x}) > 50"),
+}
+
+
+def _parsed(extract: str) -> str:
+    """One row per data line of the extract with typed columns and the reject reason."""
+    cols = _EXTRACT_COLUMNS[extract]
+    n = len(cols)
+    reasons = [f"CASE WHEN len(p) <> {n} THEN 'field count: expected {n}, found ' || len(p) END"]
+    values = []
+    for i, (name, typ) in enumerate(cols, start=1):
+        x = f"p[{i}]"
+        label, test = _FAILURE[typ]
+        reasons.append(f"CASE WHEN len(p) = {n} AND {x} <> '' AND ({test.format(x=x)}) "
+                       f"THEN '{label} in field {i} ({name})' END")
+        values.append(f"CASE WHEN len(p) = {n} AND {x} <> '' AND NOT ({test.format(x=x)}) "
+                      f"THEN CAST({x} AS {typ}) END AS {name}")
+    return f"""
+SELECT file_name, line_no, line, {', '.join(values)}, coalesce({', '.join(reasons)}) AS reason
+FROM (SELECT file_name, line_no, line, string_split(text, ',') AS p
+      FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM landing_lines
+            WHERE regexp_full_match(file_name, '{extract}_[0-9]{{3}}\\.csv') AND line_no > 1) t
+      WHERE text <> '') u"""
+
+
+for _extract, _name in (("cust_info", "csv_ingest_customers"), ("prd_info", "csv_ingest_products"),
+                        ("sales_details", "csv_ingest_sales"), ("cust_az12", "csv_ingest_demographics"),
+                        ("loc_a101", "csv_ingest_locations"), ("PX_CAT_G1V2", "csv_ingest_categories")):
+    _cols = ", ".join(c for c, _ in _EXTRACT_COLUMNS[_extract])
+    REFERENCE_SQL[_name] = f"SELECT {_cols} FROM ({_parsed(_extract)}) v WHERE reason IS NULL"
+
+REFERENCE_SQL["csv_rejects"] = "\nUNION ALL\n".join(
+    f"SELECT file_name, line_no, line, reason FROM ({_parsed(e)}) v WHERE reason IS NOT NULL"
+    for e in _EXTRACT_COLUMNS)
+
+REFERENCE_SQL["load_bronze"] = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{e}' AS extract, count(*) FILTER (WHERE reason IS NULL) AS rows, "
+    f"count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, "
+    f"CASE WHEN count(*) FILTER (WHERE reason IS NOT NULL) <= 10 THEN 'loaded' ELSE 'failed' END AS status "
+    f"FROM ({_parsed(e)}) v) w WHERE EXISTS (SELECT 1 FROM landing_lines "
+    f"WHERE regexp_full_match(file_name, '{e}_[0-9]{{3}}\\.csv'))"
+    for e in _EXTRACT_COLUMNS)
+
+# -- streams and incremental loads: same results as their batch counterparts ------------
+REFERENCE_SQL["stream_silver_sales"] = REFERENCE_SQL["silver_sales"]
+REFERENCE_SQL["stream_landing_sales"] = REFERENCE_SQL["csv_ingest_sales"]
+REFERENCE_SQL["merge_customer_updates"] = REFERENCE_SQL["silver_customers"]
+REFERENCE_SQL["stream_monthly_sales"] = compose("""
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, CAST(sum(sls_sales) AS BIGINT) AS revenue,
+  CAST(sum(sls_quantity) AS BIGINT) AS units, count(DISTINCT sls_ord_num) AS orders
+FROM silver_sales GROUP BY 1""", ("silver_sales",))
+REFERENCE_SQL["load_silver"] = compose("\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in (
+        "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
+        "silver_categories")), ("silver_customers", "silver_products", "silver_sales", "silver_demographics",
+                                "silver_locations", "silver_categories"))
+REFERENCE_SQL["build_gold"] = compose("\nUNION ALL\n".join(
+    f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in ("dim_customers", "dim_products", "fact_sales")),
+    _STAR)

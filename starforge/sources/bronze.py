@@ -25,3 +25,20 @@ def read_bronze(spark: SparkSession, root: str, table: str, with_row_id: bool =
         ident = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
         cols.append(F.to_json(ident).alias("_row_id"))
     return df.select(*cols)
+
+
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet under ``path`` as a stream of appended files.
+
+    ``path`` may be a folder (new files in it become new batches) or a single
+    file (streamed from its folder, restricted to that file name).
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.isDirectory(jpath):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
