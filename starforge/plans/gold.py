@@ -48,12 +48,17 @@ def customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations:
         F.col("_demo_key").isNotNull().alias("_erp_matched"))
 
 
+def number_customers(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
+    """Add ``customer_key`` 1..N by customer id, then the other columns (pass a materialised input)."""
+    order = [c for c in GOLD["dim_customers"].fieldNames() if c != "customer_key"]
+    return assign_surrogate_key(unkeyed.select(*order), order, "customer_key", rows_per_range=rows_per_range)
+
+
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
                   rows_per_range: int = 2_000_000) -> DataFrame:
     """The customer dimension keyed 1..N by customer id, then the other columns."""
     unkeyed = customers_unkeyed(customers, demographics, locations).drop("_crm_gender", "_erp_matched")
-    order = [c for c in GOLD["dim_customers"].fieldNames() if c != "customer_key"]
-    return assign_surrogate_key(unkeyed, order, "customer_key", rows_per_range=rows_per_range)
+    return number_customers(unkeyed, rows_per_range)
 
 
 def products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -76,13 +81,18 @@ def products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_start_dt").alias("start_date"))
 
 
-def dim_products(products: DataFrame, categories: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
-    """The product dimension keyed 1..N by start date, product number, then the rest."""
-    unkeyed = products_unkeyed(products, categories)
+def number_products(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
+    """Add ``product_key`` 1..N by start date, product number, then the rest (pass a materialised input)."""
     rest = [c for c in GOLD["dim_products"].fieldNames()
             if c not in ("product_key", "start_date", "product_number")]
-    return assign_surrogate_key(unkeyed, ["start_date", "product_number", *rest], "product_key",
-                                rows_per_range=rows_per_range)
+    keyed = assign_surrogate_key(unkeyed, ["start_date", "product_number", *rest], "product_key",
+                                 rows_per_range=rows_per_range)
+    return keyed.select(*GOLD["dim_products"].fieldNames())
+
+
+def dim_products(products: DataFrame, categories: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
+    """The product dimension keyed 1..N by start date, product number, then the rest."""
+    return number_products(products_unkeyed(products, categories), rows_per_range)
 
 
 def product_lookup(dim: DataFrame) -> DataFrame:

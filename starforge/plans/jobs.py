@@ -57,6 +57,7 @@ load_silver = _job(refresh.load_silver, "load_silver")
 build_gold = _job(refresh.build_gold, "build_gold")
 publish_star_views = _job(refresh.publish_star_views, "publish_star_views")
 refresh_warehouse = _job(refresh.refresh_warehouse, "refresh_warehouse")
+load_audit = _job(refresh.load_audit, "load_audit")
 
 check_customer_id = _job(checks.check_customer_id, "check_customer_id")
 check_product_id = _job(checks.check_product_id, "check_product_id")

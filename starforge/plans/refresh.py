@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,7 +36,13 @@ def _code_fingerprint() -> str:
 
 
 _CODE = _code_fingerprint()
+
+# Session setting naming the folder for warehouse snapshots; by default a
+# ``starforge`` folder under ``spark.checkpoint.dir``.
+WAREHOUSE_ROOT_CONF = "starforge.warehouse.root"
 _OPEN: dict[tuple, "Warehouse"] = {}
+_LOCKS: dict[tuple, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
 
 SILVER_ORDER = ["silver_customers", "silver_products", "silver_sales",
                 "silver_demographics", "silver_locations", "silver_categories"]
@@ -54,7 +62,8 @@ class Warehouse:
         self.source_dir = source_dir.rstrip("/")
         self.as_of = as_of
         self.rows_per_range = rows_per_range
-        base = root or f"{shared_dir(spark)}/starforge/{_slug(self.source_dir)}"
+        base = root or spark.conf.get(WAREHOUSE_ROOT_CONF, None) or f"{shared_dir(spark)}/starforge"
+        base = f"{base.rstrip('/')}/{_slug(self.source_dir)}"
         self.store = TableStore(spark, base, self._run_id())
 
     @classmethod
@@ -85,19 +94,33 @@ class Warehouse:
         table, build = silver.BUILDERS[name]
         return build(self.bronze(table), self.as_of)
 
+    def _lock(self, layer: str, name: str) -> threading.Lock:
+        with _LOCKS_GUARD:
+            return _LOCKS.setdefault((self.store.root, self.store.run_id, layer, name), threading.Lock())
+
     def silver(self, name: str) -> DataFrame:
         """The run's materialised silver table ``name`` (e.g. ``silver_sales``)."""
-        if not self.store.is_complete("silver", name):
-            self.store.write(self.build_silver(name), "silver", name)
+        with self._lock("silver", name):
+            if not self.store.is_complete("silver", name):
+                self.store.write(self.build_silver(name), "silver", name)
         return self.store.read("silver", name)
 
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the run's staging area and read it back (cuts the lineage)."""
+        if not self.store.is_complete("staging", name):
+            self.store.write(df, "staging", name)
+        return self.store.read("staging", name)
+
     def build_gold(self, name: str) -> DataFrame:
         if name == "dim_customers":
-            return gold.dim_customers(self.silver("silver_customers"), self.silver("silver_demographics"),
-                                      self.silver("silver_locations"), self.rows_per_range)
+            unkeyed = self._staged("customers_unkeyed", gold.customers_unkeyed(
+                self.silver("silver_customers"), self.silver("silver_demographics"),
+                self.silver("silver_locations")).drop("_crm_gender", "_erp_matched"))
+            return gold.number_customers(unkeyed, self.rows_per_range)
         if name == "dim_products":
-            return gold.dim_products(self.silver("silver_products"), self.silver("silver_categories"),
-                                     self.rows_per_range)
+            unkeyed = self._staged("products_unkeyed", gold.products_unkeyed(
+                self.silver("silver_products"), self.silver("silver_categories")))
+            return gold.number_products(unkeyed, self.rows_per_range)
         if name == "fact_sales":
             return gold.fact_sales(self.silver("silver_sales"), self.gold("dim_products"),
                                    self.gold("dim_customers"))
@@ -105,8 +128,9 @@ class Warehouse:
 
     def gold(self, name: str) -> DataFrame:
         """The run's materialised gold table ``name``; dimensions and fact share one run."""
-        if not self.store.is_complete("gold", name):
-            self.store.write(self.build_gold(name), "gold", name)
+        with self._lock("gold", name):
+            if not self.store.is_complete("gold", name):
+                self.store.write(self.build_gold(name), "gold", name)
         return self.store.read("gold", name)
 
 
@@ -115,17 +139,27 @@ def _slug(path: str) -> str:
     return f"{tail}-{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
+def _write_one(wh: Warehouse, layer: str, name: str) -> WriteResult:
+    start = time.time()
+    try:
+        df = wh.silver(name) if layer == "silver" else wh.gold(name)
+        return WriteResult(layer, name, df.count(), time.time() - start, "ok")
+    except Exception as exc:  # recorded in the audit, then raised by _write_all
+        return WriteResult(layer, name, 0, time.time() - start, "failed", f"{type(exc).__name__}: {exc}"[:500])
+
+
 def _write_all(wh: Warehouse, layer: str, names: list[str]) -> list[WriteResult]:
-    results = []
-    for name in names:
-        start = time.time()
-        try:
-            df = wh.silver(name) if layer == "silver" else wh.gold(name)
-            results.append(WriteResult(layer, name, df.count(), time.time() - start, "ok"))
-        except Exception as exc:  # record, then stop at the first error
-            results.append(WriteResult(layer, name, 0, time.time() - start, "failed", str(exc)[:500]))
-            wh.store.record_audit(results)
-            raise RefreshError(f"{layer} table {name} failed; previous tables stay published") from exc
+    """Write independent tables as concurrent Spark jobs; raise if any failed.
+
+    Nothing is published here, so a failure leaves the previous views in place.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        results = list(pool.map(lambda n: _write_one(wh, layer, n), names))
+    failed = [r for r in results if r.status != "ok"]
+    if failed:
+        wh.store.record_audit(results)
+        raise RefreshError(f"{layer} table {failed[0].table} failed ({failed[0].error}); "
+                           "previous tables stay published")
     return results
 
 
@@ -151,7 +185,7 @@ def build_gold(wh: Warehouse) -> DataFrame:
     Returns one row per view: ``view_name`` and ``rows``.
     """
     _write_all(wh, "silver", SILVER_ORDER)
-    results = _write_all(wh, "gold", GOLD_ORDER)
+    results = _write_all(wh, "gold", ["dim_customers", "dim_products"]) + _write_all(wh, "gold", ["fact_sales"])
     for name in GOLD_ORDER:
         wh.store.publish("gold", name, [(c, d) for c, _, d in GOLD_COLUMNS[name]])
     wh.store.record_audit(results)
@@ -185,3 +219,16 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
     return (silver_rows.select(F.lit("silver").alias("layer"), "table_name", "rows")
             .unionByName(gold_rows.select(F.lit("gold").alias("layer"),
                                           F.col("view_name").alias("table_name"), "rows")))
+
+
+def load_audit(wh: Warehouse) -> DataFrame:
+    """Refresh silver and gold, then return the audit rows recorded for this run.
+
+    One row per table write: ``layer, table_name, rows, seconds, status, error``
+    (the latest record per table when a run was resumed).
+    """
+    build_gold(wh)
+    audit = wh.spark.read.parquet(f"{wh.store.root}/audit").where(F.col("run_id") == wh.store.run_id)
+    from starforge.operators import latest_per_key
+    latest = latest_per_key(audit, ["layer", "table_name"], "recorded_at")
+    return latest.select("layer", "table_name", "rows", "seconds", "status", "error")
