@@ -370,11 +370,18 @@ def sales_wide(wh: Warehouse) -> DataFrame:
     return wh.store.read("marts", "sales_wide")
 
 
-def partition_fact_by_year(wh: Warehouse) -> DataFrame:
-    """Write the fact partitioned by order year; report rows and revenue per partition."""
+def partition_fact_by_year(wh: Warehouse, writers_per_year: int | None = None) -> DataFrame:
+    """Write the fact partitioned by order year; report rows and revenue per partition.
+
+    Rows are spread over ``writers_per_year`` tasks per year (default: a
+    quarter of the shuffle partitions), so one year is never written by a
+    single task; undated rows form their own partition.
+    """
+    spread = writers_per_year or max(1, int(wh.spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     fact = wh.gold("fact_sales").withColumn("order_year", F.year("order_date"))
+    writer_slot = F.pmod(F.xxhash64(*wh.gold("fact_sales").columns), F.lit(spread))
     if not wh.store.is_complete("marts", "fact_sales_by_year"):
-        wh.store.write(fact.repartition("order_year"), "marts", "fact_sales_by_year",
+        wh.store.write(fact.repartition(F.col("order_year"), writer_slot), "marts", "fact_sales_by_year",
                        partition_by=["order_year"])
     back = wh.store.read("marts", "fact_sales_by_year")
     return back.groupBy(F.col("order_year").cast("int").alias("order_year")).agg(

@@ -52,9 +52,9 @@ def monthly_sales_stream(lines: DataFrame, as_of: dt.datetime, folder: str, chec
     """Keep per-month revenue, units and distinct orders current as lines arrive.
 
     Each micro-batch is cleansed and pre-aggregated to one row per (month,
-    order), written to ``partials/batch_id=<id>``.  Then only the months the
-    batch touched are recomputed from all partials and replaced in the
-    month-partitioned ``monthly`` table, so a late line corrects its own month
+    order), written to ``partials/batch_id=<id>/month=<m>``.  Then only the
+    months the batch touched are recomputed from the partials of those months
+    (partition-pruned) and replaced in the month-partitioned ``monthly`` table, so a late line corrects its own month
     however old it is; no watermark drops anything.  A replayed batch rewrites
     the same partial folder, which keeps the result exactly-once.
     """
@@ -62,14 +62,18 @@ def monthly_sales_stream(lines: DataFrame, as_of: dt.datetime, folder: str, chec
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial = _month_partials(batch)
-        partial.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
-        written = spark.read.parquet(f"{partials_path}/batch_id={batch_id}")
-        touched = written.select("month").distinct()
+        batch_folder = f"{partials_path}/batch_id={batch_id}"
+        _month_partials(batch).write.mode("overwrite").partitionBy("month").parquet(batch_folder)
+        # The months a batch touches are bounded by the calendar.
+        touched = [r[0] for r in spark.read.parquet(batch_folder).select("month").distinct().collect()]
+        if not touched:
+            return
         everything = spark.read.parquet(partials_path)
-        affected = everything.join(touched, everything["month"].eqNullSafe(touched["month"]), "left_semi")
-        (_monthly(affected).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(monthly_path))
+        wanted = F.col("month").isin([m for m in touched if m is not None])
+        if None in touched:
+            wanted = wanted | F.col("month").isNull()
+        (_monthly(everything.where(wanted)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(monthly_path))
 
     cleansed = silver.sales(lines, as_of)
     writer = cleansed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
