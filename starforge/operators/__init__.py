@@ -5,13 +5,14 @@ from starforge.operators.validity import close_validity
 from starforge.operators.surrogate import assign_surrogate_key
 from starforge.operators.lookup import checked_broadcast, left_lookup, stamp_load_time
 from starforge.operators.quality import (
-    duplicate_or_null_keys, duplicated_values, rows_where, distinct_sorted, unpivot_strings,
+    drop_null_keys, group_count_having, duplicate_or_null_keys, duplicated_values, rows_where,
+    distinct_sorted, unpivot_strings,
 )
 from starforge.operators.profile import column_profile, value_counts
 
 __all__ = [
     "latest_per_key", "not_kept_rows", "with_row_identity", "close_validity",
     "assign_surrogate_key", "checked_broadcast", "left_lookup", "stamp_load_time",
-    "duplicate_or_null_keys", "duplicated_values", "rows_where", "distinct_sorted",
+    "drop_null_keys", "group_count_having", "duplicate_or_null_keys", "duplicated_values", "rows_where", "distinct_sorted",
     "unpivot_strings", "column_profile", "value_counts",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -19,9 +20,19 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def left_lookup(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Left outer join: unmatched rows stay once with NULLs, several matches multiply rows."""
-    return left.join(right, condition, "left")
+def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                columns: Sequence[str | Column], matched: str | None = None) -> DataFrame:
+    """Add ``columns`` of ``right`` to every row of ``left`` by an equi-join on the two keys.
+
+    Left outer semantics: an unmatched row stays once with NULLs, a key that
+    matches several right rows multiplies the left row, and NULL keys never
+    match.  ``matched`` names an optional boolean column telling whether a
+    right row was found.
+    """
+    extra = [F.lit(True).alias(matched)] if matched else []
+    r = right.select(right_key.alias("_lookup_key"), *columns, *extra)
+    out = left.join(r, left_key == F.col("_lookup_key"), "left").drop("_lookup_key")
+    return out.withColumn(matched, F.coalesce(F.col(matched), F.lit(False))) if matched else out
 
 
 def stamp_load_time(df: DataFrame, as_of: dt.datetime, name: str = "dwh_create_date") -> DataFrame:

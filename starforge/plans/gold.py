@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from starforge import functions as sf
-from starforge.operators import assign_surrogate_key, checked_broadcast
+from starforge.operators import assign_surrogate_key, checked_broadcast, left_lookup
 from starforge.schemas import GOLD
 
 # The category code list is small and does not grow with sales; it is
@@ -26,14 +26,25 @@ from starforge.schemas import GOLD
 CATEGORY_BROADCAST_ROWS = 100_000
 
 
+def enrich_demographics(customers: DataFrame, demographics: DataFrame, key_col: str = "_cust_key") -> DataFrame:
+    """Add ERP birth date and gender (``bdate``, ``gen``) and whether a record matched."""
+    return left_lookup(customers, demographics, F.col(key_col), sf.key("cid"), ["bdate", "gen"],
+                       matched="_erp_matched")
+
+
+def enrich_location(customers: DataFrame, locations: DataFrame, key_col: str = "_cust_key") -> DataFrame:
+    """Add the ERP country (``cntry``); NULL when no location matched, ``n/a`` for a blank one."""
+    return left_lookup(customers, locations, F.col(key_col), sf.key("cid"), ["cntry"])
+
+
 def customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customers enriched with ERP birth date, fallback gender and country (no key yet)."""
-    demo = demographics.select(sf.key("cid").alias("_demo_key"), "bdate", "gen")
-    loc = locations.select(sf.key("cid").alias("_loc_key"), "cntry")
-    cust_key = sf.key("cst_key")
-    joined = (customers.withColumn("_cust_key", cust_key)
-              .join(demo, F.col("_cust_key") == F.col("_demo_key"), "left")
-              .join(loc, F.col("_cust_key") == F.col("_loc_key"), "left"))
+    """Customers enriched with ERP birth date, fallback gender and country (no key yet).
+
+    Both lookups use the same normalised key column, so the second join reuses
+    the first one's partitioning instead of shuffling the customers again.
+    """
+    keyed = customers.withColumn("_cust_key", sf.key("cst_key"))
+    joined = enrich_location(enrich_demographics(keyed, demographics), locations)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -45,7 +56,7 @@ def customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations:
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
         F.col("cst_gndr").alias("_crm_gender"),
-        F.col("_demo_key").isNotNull().alias("_erp_matched"))
+        "_erp_matched")
 
 
 def number_customers(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
@@ -61,13 +72,17 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return number_customers(unkeyed, rows_per_range)
 
 
+def enrich_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add category, subcategory and maintenance; the code list is broadcast after a size check."""
+    cats = checked_broadcast(categories.select(sf.key("id").alias("_cat_key"), "cat", "subcat", "maintenance"),
+                             CATEGORY_BROADCAST_ROWS)
+    return left_lookup(products, cats, sf.key("cat_id"), F.col("_cat_key"), ["cat", "subcat", "maintenance"])
+
+
 def products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category (no key yet)."""
-    cats = checked_broadcast(
-        categories.select(sf.key("id").alias("_cat_key"), "cat", "subcat", "maintenance"),
-        CATEGORY_BROADCAST_ROWS)
     current = products.where(F.col("prd_end_dt").isNull())
-    joined = current.join(cats, sf.key("cat_id") == F.col("_cat_key"), "left")
+    joined = enrich_category(current, categories)
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -95,16 +110,23 @@ def dim_products(products: DataFrame, categories: DataFrame, rows_per_range: int
     return number_products(products_unkeyed(products, categories), rows_per_range)
 
 
-def product_lookup(dim: DataFrame) -> DataFrame:
-    """(normalised product number, product key) pairs of the product dimension."""
-    return dim.select(sf.key("product_number").alias("_prd_key"), "product_key")
+def lookup_product_key(sales: DataFrame, dim: DataFrame, columns=("product_key",)) -> DataFrame:
+    """Add the current product version's surrogate key (and other ``columns``) by product number.
+
+    Not an as-of join: the current version is used whatever the order date.
+    Two current versions sharing a product number give two rows.
+    """
+    return left_lookup(sales, dim, sf.key("sls_prd_key"), sf.key("product_number"), list(columns))
+
+
+def lookup_customer_key(sales: DataFrame, dim: DataFrame) -> DataFrame:
+    """Add the customer surrogate key by customer id."""
+    return left_lookup(sales, dim, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key"])
 
 
 def fact_sales(sales: DataFrame, dim_prd: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Order lines with surrogate keys in place of product and customer natural keys."""
-    cust = dim_cust.select(F.col("customer_id").alias("_cust_id"), "customer_key")
-    joined = (sales.join(product_lookup(dim_prd), sf.key("sls_prd_key") == F.col("_prd_key"), "left")
-              .join(cust, F.col("sls_cust_id") == F.col("_cust_id"), "left"))
+    joined = lookup_customer_key(lookup_product_key(sales, dim_prd), dim_cust)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -118,8 +140,7 @@ def fact_sales(sales: DataFrame, dim_prd: DataFrame, dim_cust: DataFrame) -> Dat
 
 def sales_with_category(sales: DataFrame, dim_prd: DataFrame) -> DataFrame:
     """Silver lines matched to current products exactly as the fact does, with category."""
-    lookup = dim_prd.select(sf.key("product_number").alias("_prd_key"), "category")
-    return sales.join(lookup, sf.key("sls_prd_key") == F.col("_prd_key"), "left")
+    return lookup_product_key(sales, dim_prd, columns=("category",))
 
 
 def revenue_by_category_year(sales: DataFrame, dim_prd: DataFrame) -> DataFrame:

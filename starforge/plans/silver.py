@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from starforge import functions as sf
-from starforge.operators import close_validity, latest_per_key, stamp_load_time
+from starforge.operators import close_validity, drop_null_keys, latest_per_key, stamp_load_time
 
 
 def customers(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -22,7 +22,7 @@ def customers(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     NULL ids are dropped; per id the newest ``cst_create_date`` wins (NULL
     lowest), remaining ties go to the row sorting first by the other columns.
     """
-    chosen = latest_per_key(bronze.where(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date")
+    chosen = latest_per_key(drop_null_keys(bronze, ["cst_id"]), ["cst_id"], "cst_create_date")
     out = chosen.select(
         "cst_id", "cst_key",
         sf.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -40,10 +40,8 @@ def products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     product key (compared as a key), ordered by start, then version id, then
     the other columns; the source end date is ignored.
     """
-    others = ["prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
-    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
-             F.col("prd_key").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
-    closed = close_validity(bronze, [sf.key("prd_key")], order, F.col("prd_start_dt"), "_end")
+    order = ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
+    closed = close_validity(bronze, [sf.key("prd_key")], order, "prd_start_dt", "_end")
     out = closed.select(
         "prd_id",
         sf.derive_category_id("prd_key").alias("cat_id"),

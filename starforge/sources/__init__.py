@@ -2,7 +2,7 @@
 
 from starforge.sources.bronze import read_bronze, read_table
 from starforge.sources.landing import parse_delivery, extract_of, REJECT_REASONS
-from starforge.sources.store import TableStore
+from starforge.sources.store import TableStore, table_scan
 
 __all__ = ["read_bronze", "read_table", "parse_delivery", "extract_of", "REJECT_REASONS",
-           "TableStore"]
+           "TableStore", "table_scan"]

@@ -106,3 +106,12 @@ class TableStore:
         audit = self.spark.createDataFrame(rows, AUDIT_SCHEMA).withColumn("recorded_at", now)
         audit.write.mode("append").parquet(f"{self.root}/audit")
         return audit
+
+
+def table_scan(spark: SparkSession, table: str, columns: Sequence[str] | dict[str, str]) -> DataFrame:
+    """Read a published table or view (``layer.table``), selecting and renaming columns.
+
+    ``columns`` is a list of names or a mapping from stored name to output name.
+    """
+    mapping = columns if isinstance(columns, dict) else {c: c for c in columns}
+    return spark.table(table).select(*[F.col(src).alias(dst) for src, dst in mapping.items()])

@@ -35,9 +35,12 @@ def test_close_validity(spark):
     rows = [("K", D(2020, 1, 1), 1), ("K", D(2020, 3, 1), 2), ("k ", D(2020, 5, 1), 3),
             ("J", D(2020, 1, 1), 4), ("J", D(2020, 1, 1), 5)]
     df = spark.createDataFrame(rows, "key string, start date, id int")
-    out = close_validity(df, [F.upper(F.rtrim("key"))], [F.col("start"), F.col("id")], F.col("start"), "end")
-    got = {r["id"]: r["end"] for r in out.collect()}
-    assert got == {1: D(2020, 2, 29), 2: D(2020, 4, 30), 3: None, 4: D(2019, 12, 31), 5: None}
+    want = {1: D(2020, 2, 29), 2: D(2020, 4, 30), 3: None, 4: D(2019, 12, 31), 5: None, 6: None, 7: None}
+    df = df.unionByName(spark.createDataFrame([(None, D(2020, 1, 1), 6), ("L", None, 7)], "key string, start date, id int"))
+    for per_range in (2, 1000):
+        out = close_validity(df.repartition(3), [F.upper(F.rtrim("key"))], ["start", "id"], "start", "end",
+                             rows_per_range=per_range)
+        assert {r["id"]: r["end"] for r in out.collect()} == want
 
 
 def test_surrogate_keys_match_a_global_row_number(spark):
