@@ -20,12 +20,21 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
 
     NULL, 0 and values whose text is not exactly eight characters give NULL.
     An eight-digit impossible date (30 February) gives NULL, or raises when
-    ``strict`` is set.
+    ``strict`` is set.  The date is built arithmetically from its digits,
+    with the day checked against the month's length, which avoids a text
+    round trip and a date-format parser per value.
     """
     c = _col(c)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((c != 0) & (F.length(text) == 8), parsed)
+    if strict:
+        text = c.cast("string")
+        return F.when((c != 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
+    year = F.call_function("div", c, F.lit(10000)).cast("int")
+    month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+    day = (c % 100).cast("int")
+    eight_digits = (c >= 10000000) & (c <= 99999999)
+    valid = (eight_digits & month.between(1, 12) & (day >= 1)
+             & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def timestamp_to_date(c: Column | str) -> Column:

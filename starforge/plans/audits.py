@@ -12,6 +12,7 @@ from starforge.operators import not_kept_rows, value_counts
 from starforge.plans import gold
 from starforge.plans.refresh import Warehouse
 from starforge.schemas import BRONZE
+from starforge.sources import read_bronze
 
 # (bronze table, column, silver table, cleansing rule) of every coded column.
 CODED_COLUMNS = [
@@ -47,7 +48,9 @@ def profile_code_domains(wh: Warehouse) -> DataFrame:
 
 def column_profile(wh: Warehouse) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every bronze column."""
-    return reduce(DataFrame.unionByName, [profile_columns(wh.bronze(t), t) for t in BRONZE])
+    # Every cell becomes a row here, so the scans are spread over the cluster first.
+    tables = [read_bronze(wh.spark, wh.source_dir, t, balance=True) for t in BRONZE]
+    return reduce(DataFrame.unionByName, [profile_columns(df, t) for df, t in zip(tables, BRONZE)])
 
 
 def _erp_keys(wh: Warehouse, name: str) -> DataFrame:

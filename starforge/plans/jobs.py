@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import audits, checks, estimates, ingest, refresh, reports
+from starforge.plans import audits, checks, estimates, ingest, models, refresh, reports
 from starforge.plans.refresh import Warehouse
 from starforge.sources.bronze import read_stream
 
@@ -125,6 +125,10 @@ approx_distinct_buyers_by_month = _job(estimates.approx_distinct_buyers_by_month
 approx_order_value_quantiles = _job(estimates.approx_order_value_quantiles, "approx_order_value_quantiles")
 approx_top_products = _job(estimates.approx_top_products, "approx_top_products")
 
+customer_clusters = _job(models.customer_clusters, "customer_clusters")
+revenue_forecast = _job(models.revenue_forecast, "revenue_forecast")
+customer_churn_model = _job(models.customer_churn_model, "customer_churn_model")
+
 
 # -- streaming and incremental loads ------------------------------------------------
 

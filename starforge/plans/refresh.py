@@ -92,7 +92,7 @@ class Warehouse:
 
     def build_silver(self, name: str) -> DataFrame:
         table, build = silver.BUILDERS[name]
-        return build(self.bronze(table), self.as_of)
+        return build(read_bronze(self.spark, self.source_dir, table, balance=True), self.as_of)
 
     def _lock(self, layer: str, name: str) -> threading.Lock:
         with _LOCKS_GUARD:

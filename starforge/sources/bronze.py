@@ -7,16 +7,43 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.schemas import BRONZE
 
 
+# Scans smaller than this stay as they are, however few their partitions.
+BALANCE_MIN_BYTES = 1 << 20
+
+
+def balanced(df: DataFrame, min_bytes: int = BALANCE_MIN_BYTES) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than cores.
+
+    A large table stored as one file with one row group is read by a single
+    task, and every projection after it stays single-threaded.  When the scan
+    has fewer partitions than the default parallelism and is not tiny, it is
+    redistributed by a hash of the whole row.  Inputs that already
+    arrive in many splits, as on a cluster, are left untouched, so they pay
+    no extra shuffle.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= parallelism:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Hash of the whole row: deterministic on retry without the sort that
+    # round-robin repartitioning needs for that.
+    return df.repartition(parallelism, *[F.col(c) for c in df.columns]) if size >= min_bytes else df
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read ``<root>/<table>.parquet`` (a file or a folder)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
-def read_bronze(spark: SparkSession, root: str, table: str, with_row_id: bool = False) -> DataFrame:
+def read_bronze(spark: SparkSession, root: str, table: str, with_row_id: bool = False,
+                balance: bool = False) -> DataFrame:
     """A bronze table with exactly its declared columns and types, in order.
 
     ``with_row_id`` adds ``_row_id`` (file path and row position), which tells
     apart exact copies and stays the same when a lost task is recomputed.
+    ``balance`` spreads a scan with too few splits (see :func:`balanced`);
+    use it before heavy per-row work, not for light filters.
     """
     df = read_table(spark, root, table)
     schema = BRONZE[table]
@@ -24,7 +51,8 @@ def read_bronze(spark: SparkSession, root: str, table: str, with_row_id: bool =
     if with_row_id:
         ident = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
         cols.append(F.to_json(ident).alias("_row_id"))
-    return df.select(*cols)
+    out = df.select(*cols)
+    return balanced(out) if balance else out
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
