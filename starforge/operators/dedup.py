@@ -53,15 +53,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], latest: str,
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Add ``_row_id``, a value that tells apart rows even when they are exact copies.
 
-    For a file scan it is the file path and row position, which stay the same
-    when a lost task is recomputed; otherwise the position within the partition.
+    For a file scan it is a hash of the file path and row position, which
+    stays the same when a lost task is recomputed; otherwise the position
+    within the partition.
     """
     try:
-        ident = F.struct(F.col("_metadata.file_path").alias("f"),
-                         F.col("_metadata.row_index").alias("i"))
-        return df.withColumn(ROW_ID, F.to_json(ident))
+        return df.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     except Exception:  # not a file scan: no _metadata column
-        return df.withColumn(ROW_ID, F.monotonically_increasing_id().cast("string"))
+        return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def not_kept_rows(df: DataFrame, keys: Sequence[str], latest: str) -> DataFrame:

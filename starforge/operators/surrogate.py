@@ -43,13 +43,19 @@ def _range_of(sort_key: Column, bounds: list[Column], lo: int, hi: int) -> Colum
 
 def assign_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
                          rows_per_range: int = 2_000_000, samples_per_range: int = 100,
-                         seed: int = 7) -> DataFrame:
+                         seed: int = 7, tiebreak: str | None = None) -> DataFrame:
     """Prepend ``name``: 1..N without gaps, ascending by ``order``, NULL first.
 
     ``order`` should make the order total (list every column) so that the
-    numbering does not depend on partitioning.  The input is evaluated a few
-    times; pass a materialised DataFrame.
+    numbering does not depend on partitioning.  ``tiebreak`` names a column
+    that tells apart rows equal in ``order`` (a stable per-row identity); it
+    only orders interchangeable copies, but lets range boundaries fall inside
+    a large group of copies so that no range is oversized.  It is dropped
+    from the result.  The input is evaluated a few times; pass a
+    materialised DataFrame.
     """
+    out_cols = [c for c in df.columns if c != tiebreak]
+    order = [*order, tiebreak] if tiebreak else list(order)
     fields = [df.schema[c] for c in order]
     sort_key = F.struct(*[F.col(c) for c in order])
     total = df.count()
@@ -79,4 +85,4 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
         if offsets else F.lit(0).cast("long")
     w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     numbered = ranged.withColumn(name, (offset + F.row_number().over(w)).cast("long"))
-    return numbered.select(name, *df.columns)
+    return numbered.select(name, *out_cols)

@@ -59,10 +59,21 @@ def customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations:
         "_erp_matched")
 
 
+def _copy_tiebreak(df: DataFrame) -> tuple[DataFrame, str | None]:
+    """Add a per-row identity when ``df`` is a file scan (it is when materialised)."""
+    try:
+        return df.withColumn("_copy", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))), "_copy"
+    except Exception:  # not a file scan
+        return df, None
+
+
 def number_customers(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
     """Add ``customer_key`` 1..N by customer id, then the other columns (pass a materialised input)."""
     order = [c for c in GOLD["dim_customers"].fieldNames() if c != "customer_key"]
-    return assign_surrogate_key(unkeyed.select(*order), order, "customer_key", rows_per_range=rows_per_range)
+    tagged, tiebreak = _copy_tiebreak(unkeyed)
+    cols = order + ([tiebreak] if tiebreak else [])
+    return assign_surrogate_key(tagged.select(*cols), order, "customer_key", rows_per_range=rows_per_range,
+                                tiebreak=tiebreak)
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
@@ -100,8 +111,9 @@ def number_products(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> Data
     """Add ``product_key`` 1..N by start date, product number, then the rest (pass a materialised input)."""
     rest = [c for c in GOLD["dim_products"].fieldNames()
             if c not in ("product_key", "start_date", "product_number")]
-    keyed = assign_surrogate_key(unkeyed, ["start_date", "product_number", *rest], "product_key",
-                                 rows_per_range=rows_per_range)
+    tagged, tiebreak = _copy_tiebreak(unkeyed)
+    keyed = assign_surrogate_key(tagged, ["start_date", "product_number", *rest], "product_key",
+                                 rows_per_range=rows_per_range, tiebreak=tiebreak)
     return keyed.select(*GOLD["dim_products"].fieldNames())
 
 

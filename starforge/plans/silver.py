@@ -41,7 +41,8 @@ def products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     the other columns; the source end date is ignored.
     """
     order = ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
-    closed = close_validity(bronze, [sf.key("prd_key")], order, "prd_start_dt", "_end")
+    tiebreak = "_row_id" if "_row_id" in bronze.columns else None
+    closed = close_validity(bronze, [sf.key("prd_key")], order, "prd_start_dt", "_end", tiebreak=tiebreak)
     out = closed.select(
         "prd_id",
         sf.derive_category_id("prd_key").alias("cat_id"),

@@ -65,3 +65,18 @@ def test_checked_broadcast_only_hints_small_sides(spark):
     assert "broadcast" in checked_broadcast(small, 100)._jdf.queryExecution().logical().toString().lower()
     big = spark.range(1000)
     assert checked_broadcast(big, 100) is big
+
+
+def test_surrogate_keys_split_a_large_group_of_copies(spark, tmp_path):
+    # 600 identical rows and 100 others, materialised so each row has a stable identity.
+    rows = [(1, "same")] * 600 + [(i, f"v{i}") for i in range(100)]
+    path = str(tmp_path / "copies")
+    spark.createDataFrame(rows, "a int, b string").repartition(3).write.parquet(path)
+    scan = spark.read.parquet(path)
+    tagged = scan.withColumn("_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    keyed = assign_surrogate_key(tagged, ["a", "b"], "k", rows_per_range=50, tiebreak="_id")
+    assert keyed.columns == ["k", "a", "b"]
+    got = sorted((r["k"], r["a"], r["b"]) for r in keyed.collect())
+    assert [g[0] for g in got] == list(range(1, 701))
+    want = sorted(rows, key=lambda r: (r[0], r[1]))
+    assert [g[1:] for g in got] == want
