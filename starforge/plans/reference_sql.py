@@ -510,3 +510,97 @@ REFERENCE_SQL["load_silver"] = compose("\nUNION ALL\n".join(
 REFERENCE_SQL["build_gold"] = compose("\nUNION ALL\n".join(
     f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in ("dim_customers", "dim_products", "fact_sales")),
     _STAR)
+
+
+# -- profiles and audits ----------------------------------------------------------------
+
+def _decode_sql(c: str, mapping: dict[str, str]) -> str:
+    arms = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {_code(c)} {arms} ELSE 'n/a' END"
+
+
+_MARITAL = {"S": "Single", "M": "Married"}
+_GENDER_CODE = {"F": "Female", "M": "Male"}
+_PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
+_GENDER_TEXT = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
+_COUNTRY_SQL = ("CASE WHEN coalesce({c}, '') = '' THEN 'n/a' WHEN {c} = 'DE' THEN 'Germany' "
+                "WHEN {c} IN ('US', 'USA') THEN 'United States' ELSE trim(cntry, ' ') END").format(c=_code("cntry"))
+
+_CODED = [
+    ("crm_cust_info", "cst_marital_status", _decode_sql("cst_marital_status", _MARITAL)),
+    ("crm_cust_info", "cst_gndr", _decode_sql("cst_gndr", _GENDER_CODE)),
+    ("crm_prd_info", "prd_line", _decode_sql("prd_line", _PRODUCT_LINE)),
+    ("erp_cust_az12", "gen", _decode_sql("gen", _GENDER_TEXT)),
+    ("erp_loc_a101", "cntry", _COUNTRY_SQL),
+]
+
+REFERENCE_SQL["code_mapping_audit"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, {rule} AS clean_value, count(*) AS rows "
+    f"FROM {t} GROUP BY {c}" for t, c, rule in _CODED)
+
+REFERENCE_SQL["profile_code_domains"] = compose("\nUNION ALL\n".join(
+    f"SELECT '{s}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS rows FROM {s} GROUP BY {c}"
+    for s, c in (("silver_customers", "cst_marital_status"), ("silver_customers", "cst_gndr"),
+                 ("silver_products", "prd_line"), ("silver_demographics", "gen"), ("silver_locations", "cntry"))),
+    ("silver_customers", "silver_products", "silver_demographics", "silver_locations"))
+
+_BRONZE_COLUMNS = {
+    "crm_cust_info": ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
+                      "cst_create_date"],
+    "crm_prd_info": ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"],
+    "crm_sales_details": ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+                          "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"],
+    "erp_cust_az12": ["cid", "bdate", "gen"],
+    "erp_loc_a101": ["cid", "cntry"],
+    "erp_px_cat_g1v2": ["id", "cat", "subcat", "maintenance"],
+}
+
+REFERENCE_SQL["column_profile"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, cols in _BRONZE_COLUMNS.items() for c in cols)
+
+_CUSTOMER_COLS = ", ".join(_BRONZE_COLUMNS["crm_cust_info"])
+REFERENCE_SQL["superseded_customer_records"] = f"""
+SELECT {_CUSTOMER_COLS}, 'null_id' AS reason FROM crm_cust_info WHERE cst_id IS NULL
+UNION ALL
+SELECT {_CUSTOMER_COLS}, 'superseded' FROM (
+  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
+    cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
+    cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
+  FROM crm_cust_info WHERE cst_id IS NOT NULL) t
+WHERE rn > 1"""
+
+_CHECKS = ["check_customer_id", "check_product_id", "check_name_whitespace", "check_product_cost",
+           "check_validity_order", "check_int_dates", "check_date_sequence", "check_sales_consistency",
+           "check_future_birthdates", "check_surrogate_unique", "check_fact_orphans", "check_lookup_fanout",
+           "check_missing_categories"]
+REFERENCE_SQL["quality_scorecard"] = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS check_name, violations, violations = 0 AS passed FROM "
+    f"(SELECT count(*) AS violations FROM ({REFERENCE_SQL[c]}) q) n" for c in _CHECKS)
+
+REFERENCE_SQL["refresh_warehouse"] = compose("\nUNION ALL\n".join(
+    [f"SELECT 'silver' AS layer, '{n}' AS table_name, count(*) AS rows FROM {n}" for n in (
+        "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
+        "silver_categories")]
+    + [f"SELECT 'gold', '{n}', count(*) FROM {n}" for n in ("dim_customers", "dim_products", "fact_sales")]),
+    ("silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
+     "silver_categories", "dim_customers", "dim_products", "fact_sales"))
+
+
+def _published_columns() -> str:
+    from starforge.schemas import GOLD_COLUMNS
+
+    rows = [f"('{view}', '{name}', {pos}, '{dtype.simpleString()}')"
+            for view, cols in GOLD_COLUMNS.items() for pos, (name, dtype, _) in enumerate(cols, start=1)]
+    return ("SELECT view_name, column_name, CAST(position AS INTEGER) AS position, data_type FROM (VALUES "
+            + ", ".join(rows) + ") v(view_name, column_name, position, data_type)")
+
+
+REFERENCE_SQL["publish_star_views"] = _published_columns()
+
+REFERENCE_SQL["approx_top_products"] = compose(f"""
+SELECT product, count(*) AS lines_estimate
+FROM (SELECT {_key('sls_prd_key')} AS product FROM silver_sales WHERE sls_prd_key IS NOT NULL) p
+GROUP BY product
+HAVING count(*) * 100 >= (SELECT count(*) FROM silver_sales WHERE sls_prd_key IS NOT NULL)""", ("silver_sales",))
