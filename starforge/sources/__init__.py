@@ -3,6 +3,7 @@
 from starforge.sources.bronze import read_bronze, read_table
 from starforge.sources.landing import parse_delivery, extract_of, REJECT_REASONS
 from starforge.sources.store import TableStore, table_scan
+from starforge.sources.files import read_delivery_files
 
 __all__ = ["read_bronze", "read_table", "parse_delivery", "extract_of", "REJECT_REASONS",
-           "TableStore", "table_scan"]
+           "TableStore", "table_scan", "read_delivery_files"]
