@@ -342,18 +342,33 @@ def _fact_with(wh: Warehouse, customer_cols=(), product_cols=()) -> DataFrame:
 
 
 def sales_by_country_month(wh: Warehouse) -> DataFrame:
-    """Revenue, orders and active customers per customer country and order month."""
-    rows = _fact_with(wh, customer_cols=["country"])
-    return rows.groupBy("country", sf.month_start("order_date").alias("month")).agg(
-        _sum("sales_amount").alias("revenue"), F.count_distinct("order_number").alias("orders"),
+    """Revenue, orders and active customers per customer country and order month.
+
+    The fact is first reduced to one row per (customer, month, order), then
+    joined to the customer's country.
+    """
+    fact = wh.gold("fact_sales")
+    per = fact.groupBy("customer_key", sf.month_start("order_date").alias("month"), "order_number") \
+        .agg(_sum("sales_amount").alias("revenue"))
+    countries = wh.gold("dim_customers").select("customer_key", "country")
+    rows = per.join(countries, "customer_key", "left")
+    return rows.groupBy("country", "month").agg(
+        _sum("revenue").alias("revenue"), F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"))
 
 
 def category_by_country(wh: Warehouse) -> DataFrame:
-    """Revenue, units and buying customers per customer country and product category."""
-    rows = _fact_with(wh, customer_cols=["country"], product_cols=["category"])
+    """Revenue, units and buying customers per customer country and product category.
+
+    The fact is first reduced to one row per (customer, product), then joined
+    to the customer's country and the product's category.
+    """
+    per = wh.gold("fact_sales").groupBy("customer_key", "product_key").agg(
+        _sum("sales_amount").alias("revenue"), _sum("quantity").alias("units"))
+    rows = per.join(wh.gold("dim_customers").select("customer_key", "country"), "customer_key", "left") \
+        .join(wh.gold("dim_products").select("product_key", "category"), "product_key", "left")
     return rows.groupBy("country", "category").agg(
-        _sum("sales_amount").alias("revenue"), _sum("quantity").alias("units"),
+        _sum("revenue").alias("revenue"), _sum("units").alias("units"),
         F.count_distinct("customer_key").alias("customers"))
 
 
