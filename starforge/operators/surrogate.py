@@ -41,8 +41,15 @@ def _range_of(sort_key: Column, bounds: list[Column], lo: int, hi: int) -> Colum
         .otherwise(_range_of(sort_key, bounds, mid, hi))
 
 
+# At most this many ranges: the boundary search is a tree of this many
+# literals, and the sample sent to the driver is ``samples_per_range`` times
+# larger.  Beyond it ranges grow instead (a range's rows are sorted in one
+# task, which spills to disk if needed).
+MAX_RANGES = 1024
+
+
 def assign_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
-                         rows_per_range: int = 2_000_000, samples_per_range: int = 100,
+                         rows_per_range: int = 2_000_000, samples_per_range: int = 32,
                          seed: int = 7, tiebreak: str | None = None) -> DataFrame:
     """Prepend ``name``: 1..N without gaps, ascending by ``order``, NULL first.
 
@@ -59,7 +66,7 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
     fields = [df.schema[c] for c in order]
     sort_key = F.struct(*[F.col(c) for c in order])
     total = df.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
+    ranges = min(MAX_RANGES, max(1, math.ceil(total / rows_per_range)))
     if ranges > 1:
         fraction = min(1.0, ranges * samples_per_range / total)
         sample = [r[0] for r in df.select(sort_key.alias("k")).sample(False, fraction, seed)
