@@ -2,7 +2,7 @@
 
 from starforge.operators.dedup import latest_per_key, not_kept_rows, with_row_identity
 from starforge.operators.validity import close_validity
-from starforge.operators.surrogate import assign_surrogate_key
+from starforge.operators.surrogate import assign_surrogate_key, rank_within
 from starforge.operators.lookup import checked_broadcast, left_lookup, stamp_load_time
 from starforge.operators.quality import (
     drop_null_keys, group_count_having, duplicate_or_null_keys, duplicated_values, rows_where,
@@ -12,7 +12,7 @@ from starforge.operators.profile import column_profile, value_counts
 
 __all__ = [
     "latest_per_key", "not_kept_rows", "with_row_identity", "close_validity",
-    "assign_surrogate_key", "checked_broadcast", "left_lookup", "stamp_load_time",
+    "assign_surrogate_key", "rank_within", "checked_broadcast", "left_lookup", "stamp_load_time",
     "drop_null_keys", "group_count_having", "duplicate_or_null_keys", "duplicated_values", "rows_where", "distinct_sorted",
     "unpivot_strings", "column_profile", "value_counts",
 ]

@@ -93,3 +93,38 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
     w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     numbered = ranged.withColumn(name, (offset + F.row_number().over(w)).cast("long"))
     return numbered.select(name, *out_cols)
+
+
+def rank_within(df: DataFrame, group: Sequence[str], value: str, name: str, descending: bool = True,
+                tiebreak: str | None = None, rows_per_range: int = 2_000_000) -> DataFrame:
+    """Add ``name``: the SQL ``rank()`` of ``value`` within each ``group`` (ties share a rank, gaps follow).
+
+    NULL values rank last; NULL groups form one group.  Rows are numbered in
+    (group, value) order in parallel; a row's rank is the first position of
+    its (group, value) tie group minus the group's first position, plus one.
+    Both first positions are aggregates combined map-side, so a group holding
+    a large share of all rows is never sorted in one task.  ``tiebreak``
+    names a column that makes the order total (for example a unique key).
+    The input is evaluated several times; pass a materialised DataFrame.
+    """
+    missing = F.col(value).isNull().alias("_rank_missing")
+    ordered = (-F.col(value) if descending else F.col(value)).alias("_rank_value")
+    tagged = df.select(*df.columns, missing, ordered)
+    order = [*group, "_rank_missing", "_rank_value", *([tiebreak] if tiebreak else [])]
+    numbered = assign_surrogate_key(tagged, order, "_rank_pos", rows_per_range=rows_per_range)
+    group_start = numbered.groupBy(*[F.col(c).alias(f"_gs_{c}") for c in group]) \
+        .agg(F.min("_rank_pos").alias("_group_start"))
+    tie_cols = [*group, "_rank_value"]
+    tie_start = numbered.groupBy(*[F.col(c).alias(f"_ts_{c}") for c in tie_cols]) \
+        .agg(F.min("_rank_pos").alias("_tie_start"))
+
+    def same(prefix: str, cols: Sequence[str]) -> Column:
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+        return cond
+
+    with_tie = (numbered.join(group_start, same("_gs_", group), "left")
+                .join(tie_start, same("_ts_", tie_cols), "left"))
+    rank = (F.col("_tie_start") - F.col("_group_start") + 1).cast("int")
+    return with_tie.select(*df.columns, rank.alias(name))

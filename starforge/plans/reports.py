@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starforge import functions as sf
-from starforge.operators import assign_surrogate_key
+from starforge.operators import assign_surrogate_key, rank_within
 from starforge.plans import gold
 from starforge.plans.refresh import Warehouse
 
@@ -232,17 +232,25 @@ def repurchase_intervals(wh: Warehouse) -> DataFrame:
 # -- product reports --------------------------------------------------------------
 
 def product_performance(wh: Warehouse) -> DataFrame:
-    """Per dimension product: revenue, units, buyers and revenue rank within its category."""
+    """Per dimension product: revenue, units, buyers and revenue rank within its category.
+
+    The per-product aggregates are materialised, then ranked with the
+    parallel ``rank_within`` (highest revenue first, NULL last, ties share a
+    rank) rather than a window that would sort a whole category in one task.
+    """
     fact = wh.gold("fact_sales").where(F.col("product_key").isNotNull())
     per = fact.groupBy("product_key").agg(
         _sum("sales_amount").alias("revenue"), _sum("quantity").alias("units"),
         F.count_distinct("customer_key").alias("buyers"))
     dim = wh.gold("dim_products").select("product_key", "product_number", "category")
-    joined = dim.join(per, "product_key", "left")
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last())
-    return joined.select("product_key", "product_number", "category", "revenue", "units",
-                         F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"),
-                         F.rank().over(w).alias("category_rank"))
+    joined = dim.join(per, "product_key", "left").select(
+        "product_key", "product_number", "category", "revenue", "units",
+        F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"))
+    staged = wh._staged("product_performance_base", joined)
+    ranked = rank_within(staged, ["category"], "revenue", "category_rank", tiebreak="product_key",
+                         rows_per_range=wh.rows_per_range)
+    return ranked.select("product_key", "product_number", "category", "revenue", "units", "buyers",
+                         "category_rank")
 
 
 def top_products_per_category(wh: Warehouse, limit: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window, functions as F
 
 from starforge.operators import (
-    assign_surrogate_key, checked_broadcast, close_validity, latest_per_key, not_kept_rows,
+    assign_surrogate_key, checked_broadcast, close_validity, latest_per_key, not_kept_rows, rank_within,
 )
 
 D = dt.date
@@ -80,3 +80,16 @@ def test_surrogate_keys_split_a_large_group_of_copies(spark, tmp_path):
     assert [g[0] for g in got] == list(range(1, 701))
     want = sorted(rows, key=lambda r: (r[0], r[1]))
     assert [g[1:] for g in got] == want
+
+
+def test_rank_within_matches_sql_rank(spark, tmp_path):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, "a", "b", "c"]), rnd.choice([None, 1, 2, 2, 3, 5, 8])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    path = str(tmp_path / "rank")
+    df.write.parquet(path)
+    want = {r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(
+        Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()))).collect()}
+    for per_range in (1000, 17):
+        got = rank_within(spark.read.parquet(path), ["g"], "v", "rk", tiebreak="id", rows_per_range=per_range)
+        assert {r["id"]: r["rk"] for r in got.collect()} == want
