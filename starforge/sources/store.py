@@ -75,7 +75,9 @@ class TableStore:
         start = time.time()
         path = self.path(layer, table)
         if force or not self.is_complete(layer, table):
-            writer = df.write.mode("overwrite")
+            # Static overwrite: the snapshot folder belongs to this run, and only a
+            # static overwrite leaves the _SUCCESS marker that completes a table.
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)

@@ -7,9 +7,13 @@ plus the batch, which is associative, commutative and idempotent: the
 result is the same whatever the split or order of the batches, and merging
 a batch again changes nothing.
 
-Each merge writes a new version folder ``v=<batch id>`` (the previous
-version stays readable until the new one is complete); readers take the
-highest complete version.
+Records are spread over a fixed number of hash buckets of the customer id.
+A merge reads only the buckets its batch touches and writes their new
+content as ``v=<batch id>/bucket=<b>``; untouched buckets are not rewritten,
+so the cost of a batch follows the batch, not the table.  A version counts
+once its ``_SUCCESS`` marker exists; readers take, per bucket, the newest
+complete version, so earlier content stays readable while a merge runs and
+a replayed batch simply rewrites its own version.
 """
 
 from __future__ import annotations
@@ -25,6 +29,13 @@ from starforge.schemas import BRONZE
 
 _COLUMNS = BRONZE["crm_cust_info"].fieldNames()
 
+# Hash buckets of the customer id; fixed for the life of a table.
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("cst_id"), F.lit(BUCKETS)).cast("int")
+
 
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,14 +55,33 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(found)
 
 
+def _bucket_paths(spark: SparkSession, folder: str, before: int | None = None) -> dict[int, str]:
+    """Per bucket, the folder of its newest complete version (below ``before`` if given)."""
+    latest: dict[int, str] = {}
+    for v in _versions(spark, folder):
+        if before is not None and v >= before:
+            continue
+        fs, vpath = _hadoop(spark, f"{folder}/v={v}")
+        for status in fs.listStatus(vpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                latest[int(name[len("bucket="):])] = f"{folder}/v={v}/{name}"
+    return latest
+
+
 def merge_batch(spark: SparkSession, folder: str, batch: DataFrame, version: int) -> None:
-    """Merge ``batch`` (raw bronze records) into the newest version below ``version``."""
-    incoming = batch.select(*_COLUMNS).where(F.col("cst_id").isNotNull())
-    earlier = [v for v in _versions(spark, folder) if v < version]
-    if earlier:
-        incoming = spark.read.parquet(f"{folder}/v={earlier[-1]}").select(*_COLUMNS).unionByName(incoming)
+    """Merge ``batch`` (raw bronze records) into the table, as version ``version``."""
+    incoming = batch.select(*_COLUMNS).where(F.col("cst_id").isNotNull()).withColumn("bucket", _bucket())
+    # The touched buckets are at most BUCKETS values.
+    touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
+    earlier = _bucket_paths(spark, folder, before=version)
+    paths = [earlier[b] for b in sorted(touched) if b in earlier]
+    if paths:
+        stored = spark.read.parquet(*paths).select(*_COLUMNS).withColumn("bucket", _bucket())
+        incoming = stored.unionByName(incoming)
     merged = latest_per_key(incoming, ["cst_id"], "cst_create_date")
-    merged.write.mode("overwrite").parquet(f"{folder}/v={version}")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("bucket").parquet(f"{folder}/v={version}"))
 
 
 def merge_customer_batches(records: DataFrame, folder: str, checkpoint: str,
@@ -67,8 +97,10 @@ def merge_customer_batches(records: DataFrame, folder: str, checkpoint: str,
 
 def read_merged_customers(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
     """The current customers, cleansed as the silver customer table."""
-    versions = _versions(spark, folder)
-    if not versions:
+    paths = _bucket_paths(spark, folder)
+    if not paths:
+        if _versions(spark, folder):
+            return silver.customers(spark.createDataFrame([], BRONZE["crm_cust_info"]), as_of)
         raise FileNotFoundError(f"no merged customer version under {folder}")
-    raw = spark.read.parquet(f"{folder}/v={versions[-1]}").select(*_COLUMNS)
+    raw = spark.read.parquet(*paths.values()).select(*_COLUMNS)
     return silver.customers(raw, as_of)

@@ -94,3 +94,20 @@ def test_customer_merge_stream(spark):
                            f"{scratch}/progress").awaitTermination()
     want = silver.customers(bronze.where(F.col("cst_id").isNotNull()), AS_OF)
     assert normalised(read_merged_customers(spark, f"{scratch}/table", AS_OF).collect()) == normalised(want.collect())
+
+
+def test_customer_merge_rewrites_only_touched_buckets(spark):
+    from starforge.streaming.customers import BUCKETS, _bucket_paths
+
+    bronze = read_bronze(spark, data_dir("odd"), "crm_cust_info")
+    folder = tempfile.mkdtemp(prefix="merge-") + "/table"
+    merge_batch(spark, folder, bronze, 0)
+    first = _bucket_paths(spark, folder)
+    assert len(first) == BUCKETS
+    one = bronze.where(F.col("cst_id") == bronze.where(F.col("cst_id").isNotNull()).first()["cst_id"])
+    merge_batch(spark, folder, one, 1)
+    second = _bucket_paths(spark, folder)
+    changed = [b for b in second if second[b] != first[b]]
+    assert len(changed) == 1
+    want = silver.customers(bronze.where(F.col("cst_id").isNotNull()), AS_OF)
+    assert normalised(read_merged_customers(spark, folder, AS_OF).collect()) == normalised(want.collect())
