@@ -11,7 +11,6 @@ window.
 
 from __future__ import annotations
 
-import datetime as dt
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
