@@ -88,10 +88,14 @@ class TableStore:
         return self.spark.read.parquet(self.path(layer, table))
 
     # -- catalog ---------------------------------------------------------------
-    def publish(self, layer: str, table: str, columns: Sequence[tuple[str, str]] | None = None) -> str:
-        """Point view ``layer.table`` at this run's table; ``columns`` adds descriptions."""
+    def publish(self, layer: str, table: str, columns: Sequence[tuple[str, str]] | None = None,
+                source_layer: str | None = None) -> str:
+        """Point view ``layer.table`` at this run's table; ``columns`` adds descriptions.
+
+        ``source_layer`` names the snapshot folder when it differs from the view's schema.
+        """
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        path = self.path(layer, table).replace("`", "``")
+        path = self.path(source_layer or layer, table).replace("`", "``")
         column_list = ""
         if columns:
             parts = [f"`{c}` COMMENT '{d.replace(chr(39), chr(39) * 2)}'" for c, d in columns]

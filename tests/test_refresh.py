@@ -67,3 +67,22 @@ def test_every_job_runs_on_odd_rows(spark):
                  "approx_distinct_buyers_by_month", "approx_order_value_quantiles", "approx_top_products",
                  "publish_star_views", "refresh_warehouse", "load_audit"):
         getattr(jobs, name)(spark, data_dir("odd")).collect()
+
+
+def test_refresh_resumes_after_a_stop(spark):
+    from starforge.plans.refresh import refresh_warehouse
+
+    root = tempfile.mkdtemp(prefix="wh-")
+    stopped = Warehouse(spark, data_dir("odd"), AS_OF, root=root)
+    stopped.silver("silver_customers")
+    stopped.silver("silver_sales")
+    # A write killed half-way leaves files but no completion marker.
+    partial = stopped.store.path("silver", "silver_products")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    resumed = refresh_warehouse(Warehouse(spark, data_dir("odd"), AS_OF, root=root)).collect()
+    clean = refresh_warehouse(Warehouse(spark, data_dir("odd"), AS_OF, root=tempfile.mkdtemp(prefix="wh-"))).collect()
+    assert sorted(resumed) == sorted(clean)
+    for name in ("fact_sales", "dim_customers", "dim_products"):
+        assert spark.table(f"gold.{name}").count() == {r["table_name"]: r["rows"] for r in clean}[name]
