@@ -20,18 +20,58 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+# A right-side key is hot when it holds more than this share of the right rows
+# (and at least HOT_MIN_ROWS rows); there can be at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
+HOT_MIN_ROWS = 10_000
+SALTS = 32
+
+
+def hot_keys(right: DataFrame, key: Column, share: float | None = None, min_rows: int | None = None) -> list:
+    """Key values holding more than ``share`` of the rows (and at least ``min_rows``).
+
+    The count per key combines map-side; at most ``1 / share`` keys can
+    qualify, so the list returned to the driver is bounded.  Defaults are
+    the module settings ``HOT_SHARE`` and ``HOT_MIN_ROWS``.
+    """
+    share = HOT_SHARE if share is None else share
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
+    counted = right.select(key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
+    total = right.count()
+    limit = max(min_rows, int(share * total))
+    return [r["_k"] for r in counted.where(F.col("count") > limit).select("_k").collect()]
+
+
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                columns: Sequence[str | Column], matched: str | None = None) -> DataFrame:
+                columns: Sequence[str | Column], matched: str | None = None,
+                salt_hot_keys: bool = True) -> DataFrame:
     """Add ``columns`` of ``right`` to every row of ``left`` by an equi-join on the two keys.
 
     Left outer semantics: an unmatched row stays once with NULLs, a key that
     matches several right rows multiplies the left row, and NULL keys never
     match.  ``matched`` names an optional boolean column telling whether a
     right row was found.
+
+    Skew: adaptive execution splits a hot key on the left side, but in a left
+    outer join it cannot split the right side.  With ``salt_hot_keys``, keys
+    holding a large share of the right rows are found first (a bounded list);
+    their right rows are spread over ``SALTS`` salts by a hash of the row and
+    only the left rows with those keys are replicated once per salt, so each
+    (left, right) pair is still produced exactly once.
     """
     extra = [F.lit(True).alias(matched)] if matched else []
     r = right.select(right_key.alias("_lookup_key"), *columns, *extra)
-    out = left.join(r, left_key == F.col("_lookup_key"), "left").drop("_lookup_key")
+    hot = hot_keys(r, F.col("_lookup_key")) if salt_hot_keys else []
+    if not hot:
+        out = left.join(r, left_key == F.col("_lookup_key"), "left").drop("_lookup_key")
+    else:
+        is_hot_r = F.col("_lookup_key").isin(hot)
+        r = r.withColumn("_salt", F.when(is_hot_r, F.pmod(F.xxhash64(*r.columns), F.lit(SALTS)))
+                         .otherwise(F.lit(0)).cast("int"))
+        salts = F.when(left_key.isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+        l = left.withColumn("_left_key", left_key).withColumn("_salt", F.explode(salts))
+        cond = (F.col("_left_key") == F.col("_lookup_key")) & (l["_salt"] == r["_salt"])
+        out = l.join(r, cond, "left").drop("_lookup_key", "_left_key").drop(l["_salt"]).drop(r["_salt"])
     return out.withColumn(matched, F.coalesce(F.col(matched), F.lit(False))) if matched else out
 
 

@@ -87,7 +87,9 @@ def enrich_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add category, subcategory and maintenance; the code list is broadcast after a size check."""
     cats = checked_broadcast(categories.select(sf.key("id").alias("_cat_key"), "cat", "subcat", "maintenance"),
                              CATEGORY_BROADCAST_ROWS)
-    return left_lookup(products, cats, sf.key("cat_id"), F.col("_cat_key"), ["cat", "subcat", "maintenance"])
+    # A broadcast side is never skewed, so no hot-key salting is needed.
+    return left_lookup(products, cats, sf.key("cat_id"), F.col("_cat_key"), ["cat", "subcat", "maintenance"],
+                       salt_hot_keys=False)
 
 
 def products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:

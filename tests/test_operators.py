@@ -93,3 +93,20 @@ def test_rank_within_matches_sql_rank(spark, tmp_path):
     for per_range in (1000, 17):
         got = rank_within(spark.read.parquet(path), ["g"], "v", "rk", tiebreak="id", rows_per_range=per_range)
         assert {r["id"]: r["rk"] for r in got.collect()} == want
+
+
+def test_left_lookup_salts_hot_right_keys_without_changing_the_result(spark, monkeypatch):
+    from starforge.operators import lookup
+
+    # One right key holds most right rows; one left key has no match; NULL keys never match.
+    right = spark.createDataFrame([("H", i) for i in range(300)] + [("a", 1), ("a", 2), ("b", 3), (None, 4)],
+                                  "k string, v int")
+    left = spark.createDataFrame([("H", "x"), ("H", "y"), ("a", "z"), ("c", "w"), (None, "n")], "k string, tag string")
+    plain = lookup.left_lookup(left, right, F.col("k"), F.col("k"), ["v"], matched="hit", salt_hot_keys=False)
+    monkeypatch.setattr(lookup, "HOT_MIN_ROWS", 10)
+    assert lookup.hot_keys(right, F.col("k"), min_rows=10) == ["H"]
+    salted = lookup.left_lookup(left, right, F.col("k"), F.col("k"), ["v"], matched="hit")
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert salted.count() == 2 * 300 + 2 + 1 + 1
