@@ -65,6 +65,8 @@ class Warehouse:
         base = root or spark.conf.get(WAREHOUSE_ROOT_CONF, None) or f"{shared_dir(spark)}/starforge"
         base = f"{base.rstrip('/')}/{_slug(self.source_dir)}"
         self.store = TableStore(spark, base, self._run_id())
+        # Rows written per (layer, table) in this process, observed during the writes.
+        self.rows: dict[tuple[str, str], int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, as_of: dt.datetime) -> "Warehouse":
@@ -102,7 +104,7 @@ class Warehouse:
         """The run's materialised silver table ``name`` (e.g. ``silver_sales``)."""
         with self._lock("silver", name):
             if not self.store.is_complete("silver", name):
-                self.store.write(self.build_silver(name), "silver", name)
+                self.rows[("silver", name)] = self.store.write(self.build_silver(name), "silver", name).rows
         return self.store.read("silver", name)
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ class Warehouse:
         """The run's materialised gold table ``name``; dimensions and fact share one run."""
         with self._lock("gold", name):
             if not self.store.is_complete("gold", name):
-                self.store.write(self.build_gold(name), "gold", name)
+                self.rows[("gold", name)] = self.store.write(self.build_gold(name), "gold", name).rows
         return self.store.read("gold", name)
 
 
@@ -143,7 +145,8 @@ def _write_one(wh: Warehouse, layer: str, name: str) -> WriteResult:
     start = time.time()
     try:
         df = wh.silver(name) if layer == "silver" else wh.gold(name)
-        return WriteResult(layer, name, df.count(), time.time() - start, "ok")
+        rows = wh.rows[(layer, name)] if (layer, name) in wh.rows else df.count()
+        return WriteResult(layer, name, rows, time.time() - start, "ok")
     except Exception as exc:  # recorded in the audit, then raised by _write_all
         return WriteResult(layer, name, 0, time.time() - start, "failed", f"{type(exc).__name__}: {exc}"[:500])
 
