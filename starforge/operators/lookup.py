@@ -42,6 +42,13 @@ def hot_keys(right: DataFrame, key: Column, share: float | None = None, min_rows
     return [r["_k"] for r in counted.where(F.col("count") > limit).select("_k").collect()]
 
 
+def will_broadcast(df: DataFrame) -> bool:
+    """True when the planner's size estimate is under the broadcast-join threshold."""
+    threshold = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return 0 < threshold and size <= threshold
+
+
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                 columns: Sequence[str | Column], matched: str | None = None,
                 salt_hot_keys: bool = True) -> DataFrame:
@@ -61,7 +68,8 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     """
     extra = [F.lit(True).alias(matched)] if matched else []
     r = right.select(right_key.alias("_lookup_key"), *columns, *extra)
-    hot = hot_keys(r, F.col("_lookup_key")) if salt_hot_keys else []
+    # A side small enough to be broadcast is never skewed; only larger ones are checked.
+    hot = hot_keys(r, F.col("_lookup_key")) if salt_hot_keys and not will_broadcast(r) else []
     if not hot:
         out = left.join(r, left_key == F.col("_lookup_key"), "left").drop("_lookup_key")
     else:
