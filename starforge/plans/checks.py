@@ -144,8 +144,8 @@ CHECKS = {
 }
 
 
-def quality_scorecard(wh: Warehouse) -> DataFrame:
-    """One row per check: its violation count and whether it passed.
+def scorecard_rows(wh: Warehouse) -> DataFrame:
+    """One row per check: its violation count and whether it passed (computed, not recorded).
 
     All counts are computed in one job: each check contributes a one-row
     count and the rows are unioned.
@@ -155,3 +155,17 @@ def quality_scorecard(wh: Warehouse) -> DataFrame:
     union = reduce(DataFrame.unionByName, counts)
     return union.select("check_name", F.col("violations").cast("long"),
                         (F.col("violations") == 0).alias("passed"))
+
+
+def quality_scorecard(wh: Warehouse) -> DataFrame:
+    """The post-load gate: one row per check with its violation count and whether it passed.
+
+    The scorecard is recorded once per run under ``checks/quality_scorecard``
+    together with the run's ``as_of``.
+    """
+    if not wh.store.is_complete("checks", "quality_scorecard"):
+        recorded = scorecard_rows(wh).withColumn(
+            "as_of", F.lit(wh.as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+        wh.store.write(recorded, "checks", "quality_scorecard")
+        wh.store.publish("checks", "quality_scorecard")
+    return wh.store.read("checks", "quality_scorecard").select("check_name", "violations", "passed")

@@ -216,9 +216,7 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
 
     silver_rows = load_silver(wh)
     gold_rows = build_gold(wh)
-    scorecard = checks.quality_scorecard(wh)
-    if not wh.store.is_complete("checks", "quality_scorecard"):
-        wh.store.write(scorecard, "checks", "quality_scorecard")
+    checks.quality_scorecard(wh)
     return (silver_rows.select(F.lit("silver").alias("layer"), "table_name", "rows")
             .unionByName(gold_rows.select(F.lit("gold").alias("layer"),
                                           F.col("view_name").alias("table_name"), "rows")))

@@ -86,3 +86,27 @@ def test_refresh_resumes_after_a_stop(spark):
     assert sorted(resumed) == sorted(clean)
     for name in ("fact_sales", "dim_customers", "dim_products"):
         assert spark.table(f"gold.{name}").count() == {r["table_name"]: r["rows"] for r in clean}[name]
+
+
+def test_year_partitioned_fact_reads_back_as_the_fact(spark):
+    from conftest import normalised
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, data_dir("odd"), AS_OF, root=tempfile.mkdtemp(prefix="wh-"))
+    summary = reports.partition_fact_by_year(wh).collect()
+    back = wh.store.read("marts", "fact_sales_by_year")
+    fact = wh.gold("fact_sales")
+    assert normalised(back.select(*fact.columns).collect()) == normalised(fact.collect())
+    assert sum(r["rows"] for r in summary) == fact.count()
+    years = {r["order_year"] for r in back.select("order_year").distinct().collect()}
+    assert years == {r[0] for r in fact.select(F.year("order_date")).distinct().collect()}
+
+
+def test_scorecard_is_recorded_with_the_load_time(spark):
+    from starforge.plans import checks
+
+    wh = Warehouse(spark, data_dir("odd"), AS_OF, root=tempfile.mkdtemp(prefix="wh-"))
+    card = checks.quality_scorecard(wh).collect()
+    assert len(card) == len(checks.CHECKS)
+    recorded = spark.table("checks.quality_scorecard").collect()
+    assert {r["as_of"] for r in recorded} == {AS_OF}
