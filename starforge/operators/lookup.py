@@ -73,13 +73,18 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     if not hot:
         out = left.join(r, left_key == F.col("_lookup_key"), "left").drop("_lookup_key")
     else:
-        is_hot_r = F.col("_lookup_key").isin(hot)
-        r = r.withColumn("_salt", F.when(is_hot_r, F.pmod(F.xxhash64(*r.columns), F.lit(SALTS)))
-                         .otherwise(F.lit(0)).cast("int"))
-        salts = F.when(left_key.isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-        l = left.withColumn("_left_key", left_key).withColumn("_salt", F.explode(salts))
-        cond = (F.col("_left_key") == F.col("_lookup_key")) & (l["_salt"] == r["_salt"])
-        out = l.join(r, cond, "left").drop("_lookup_key", "_left_key").drop(l["_salt"]).drop(r["_salt"])
+        # Rows of hot keys: every right row goes to one salt, every left row to all salts, and an
+        # inner join yields each pair once (a hot key always has right rows, so no left row is lost).
+        left_hot = F.coalesce(left_key.isin(hot), F.lit(False))
+        right_hot = F.col("_lookup_key").isin(hot)
+        cold = left.where(~left_hot).join(r.where(~right_hot), left_key == F.col("_lookup_key"), "left") \
+            .drop("_lookup_key")
+        r_hot = r.where(right_hot).withColumn("_rsalt", F.pmod(F.xxhash64(*r.columns), F.lit(SALTS)).cast("int"))
+        l_hot = left.where(left_hot).withColumn("_left_key", left_key) \
+            .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        pair = (F.col("_left_key") == F.col("_lookup_key")) & (F.col("_lsalt") == F.col("_rsalt"))
+        hot_rows = l_hot.join(r_hot, pair, "inner").drop("_lsalt", "_rsalt", "_left_key", "_lookup_key")
+        out = cold.unionByName(hot_rows.select(*cold.columns))
     return out.withColumn(matched, F.coalesce(F.col(matched), F.lit(False))) if matched else out
 
 

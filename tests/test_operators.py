@@ -106,7 +106,7 @@ def test_left_lookup_salts_hot_right_keys_without_changing_the_result(spark, mon
     monkeypatch.setattr(lookup, "HOT_MIN_ROWS", 10)
     assert lookup.hot_keys(right, F.col("k"), min_rows=10) == ["H"]
     salted = lookup.left_lookup(left, right, F.col("k"), F.col("k"), ["v"], matched="hit")
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_lsalt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert salted.count() == 2 * 300 + 2 + 1 + 1
