@@ -65,7 +65,7 @@ class Warehouse:
         base = root or spark.conf.get(WAREHOUSE_ROOT_CONF, None) or f"{shared_dir(spark)}/starforge"
         base = f"{base.rstrip('/')}/{_slug(self.source_dir)}"
         self.store = TableStore(spark, base, self._run_id())
-        # Rows written per (layer, table) in this process, observed during the writes.
+        # Rows written per (layer, table) in this process, counted after each write.
         self.rows: dict[tuple[str, str], int] = {}
 
     @classmethod

@@ -15,11 +15,10 @@ old and one new table.)
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 
@@ -74,22 +73,20 @@ class TableStore:
               partition_by: Sequence[str] = (), force: bool = False) -> WriteResult:
         """Write ``df`` as this run's ``layer/table``; skip when already complete.
 
-        The row count is observed while writing, so it costs no extra job.
+        The row count is read back from the written Parquet files.  (Counting
+        with ``DataFrame.observe`` would save that job, but once a session has
+        observed a query some Spark ML evaluators fail to serialise their tasks.)
         """
         start = time.time()
         path = self.path(layer, table)
         if force or not self.is_complete(layer, table):
-            observation = Observation(f"rows_{uuid.uuid4().hex}")
-            observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
             # Static overwrite: the snapshot folder belongs to this run, and only a
             # static overwrite leaves the _SUCCESS marker that completes a table.
-            writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            rows = int(observation.get["rows"])
-        else:
-            rows = self.read(layer, table).count()
+        rows = self.read(layer, table).count()
         return WriteResult(layer, table, rows, time.time() - start, "ok")
 
     def read(self, layer: str, table: str) -> DataFrame:
