@@ -143,6 +143,10 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = _stream_folder(warehouse(spark, source_dir), "silver_sales")
     lines = read_sales_stream(spark, f"{source_dir}/crm_sales_details.parquet")
     silver_sales_stream(lines, AS_OF, f"{folder}/data", f"{folder}/_progress").awaitTermination()
+    # The file sink's own log decides which files belong to the table, also for SQL readers.
+    spark.sql("CREATE SCHEMA IF NOT EXISTS silver")
+    path = f"{folder}/data".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW silver.silver_sales_stream AS SELECT * FROM parquet.`{path}`")
     return spark.read.parquet(f"{folder}/data")
 
 
