@@ -110,3 +110,25 @@ def test_left_lookup_salts_hot_right_keys_without_changing_the_result(spark, mon
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert salted.count() == 2 * 300 + 2 + 1 + 1
+
+
+def test_small_operators(spark, tmp_path):
+    from starforge.operators import drop_null_keys, group_count_having, stamp_load_time, value_counts
+    from starforge.sources import table_scan
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "c"), (2, None)], "k int, v string")
+    assert drop_null_keys(df, ["k"]).count() == 3
+    groups = group_count_having(df, ["k"], F.col("count") > 1)
+    # NULL keys form one group.
+    assert sorted((r["k"] if r["k"] is not None else -1, r["count"]) for r in groups.collect()) == [(-1, 2), (1, 2)]
+    stamped = stamp_load_time(df, dt.datetime(2025, 1, 1, 6, 30))
+    assert stamped.schema["dwh_create_date"].dataType.simpleString() == "timestamp_ntz"
+    assert {r["dwh_create_date"] for r in stamped.collect()} == {dt.datetime(2025, 1, 1, 6, 30)}
+    counts = value_counts(df, "t", ["v"], clean=lambda name, c: F.upper(c))
+    assert sorted((r["value"], r["clean_value"], r["rows"]) for r in counts.collect() if r["value"]) == \
+        [("a", "A", 1), ("b", "B", 1), ("c", "C", 2)]
+    spark.sql("CREATE SCHEMA IF NOT EXISTS scan_test")
+    df.write.mode("overwrite").parquet(str(tmp_path / "t"))
+    spark.sql(f"CREATE OR REPLACE VIEW scan_test.t AS SELECT * FROM parquet.`{tmp_path / 't'}`")
+    scanned = table_scan(spark, "scan_test.t", {"k": "key", "v": "value"})
+    assert scanned.columns == ["key", "value"] and scanned.count() == 5
