@@ -6,11 +6,12 @@ time, so memory stays the same however long a batch or a document is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Bytes that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.zeros(256, bool)
@@ -41,6 +42,16 @@ def row_slices(batch: pa.RecordBatch, text: str, limit: int = 1 << 20) -> Iterat
             yield batch.slice(a, b - a)
 
 
+def keep_texts(docs: DataFrame, text: str, judge: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for whose texts ``judge`` gives true, in one pass; a null text is judged as empty."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch, text, 1 << 18):
+                yield rows.filter(pa.array(judge([t or "" for t in rows.column(text).to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes end to end, and where each row starts (one more than rows); null is empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -54,7 +65,7 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of the words of each text, with A-Z lower-cased.
 
     Returns the hashes of all words in order, where each row's words start
-    (one more than rows), and the last byte of each word.  Words are runs of
+    (one more than rows), and the last two bytes of each word as one number.  Words are runs of
     bytes other than blanks and the control characters 9 to 13.
     """
     data, rows = utf8_bytes(column)
@@ -66,7 +77,7 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.flatnonzero(first)
     bounds = np.searchsorted(starts, rows)
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds, np.zeros(0, np.uint8)
+        return np.zeros(0, np.uint64), bounds, np.zeros(0, np.uint16)
     chars = LOWER[data[word]]
     ordinal = np.cumsum(word, dtype=np.int64)
     begin = ordinal[starts] - 1
@@ -74,7 +85,9 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     powers = np.cumprod(np.full(int(lengths.max()), BASE))
     within = np.arange(len(chars)) - np.repeat(begin, lengths)
     sums = np.add.reduceat(BYTE_VALUES[chars] * powers[within], begin)
-    return mix64(sums + lengths.astype(np.uint64)), bounds, chars[begin + lengths - 1]
+    last = chars[begin + lengths - 1].astype(np.uint16)
+    last += np.where(lengths > 1, chars[begin + lengths - 2], 0).astype(np.uint16) << np.uint16(8)
+    return mix64(sums + lengths.astype(np.uint64)), bounds, last
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from starforge.llm.arrow_text import BASE, mix64, row_slices
+from starforge.llm.arrow_text import BASE, keep_texts, mix64, row_slices
 from starforge.llm.samples import balanced_texts
 
 ORDER = 4
@@ -108,7 +108,7 @@ class LanguageModels:
     def identify(self, texts: list[str]) -> list[tuple[str, float, float | None, bool]]:
         """Language, its probability against the others, cross-entropy, and whether the text is rejected."""
         if not self.languages:
-            return [(UNKNOWN, 0.0, None, True)] * len(texts)
+            return [(UNKNOWN, 0.0, None, not n) for n in np.diff(characters(texts)[1])]
         total, n = self.score(texts)
         best = total.argmax(axis=1)
         rows = np.arange(len(texts))
@@ -185,7 +185,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, key: str = "doc_
     """The language of every whole text: ``key``, ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
     ``score`` is the language's probability against the other languages.  Null
-    texts and texts without letters are ``und`` with score 0, and rejected.
+    texts and texts without letters are ``und`` with score 0, and rejected.  If no language
+    was learned, all texts are ``und``, and only those without letters rejected.
     Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the sample it was fitted on
@@ -202,3 +203,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels, key: str = "doc_
     return (docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
             .mapInArrow(run, f"key {kind}, lang_pred string, score double, cross_entropy double, rejected boolean")
             .withColumnRenamed("key", key))
+
+
+def keep_identified(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
+    """The documents that are not rejected, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    return keep_texts(docs, text, lambda texts: np.array([not found[3] for found in shared.value.identify(texts)], bool))

@@ -88,6 +88,25 @@ def _key(id_column: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), id_column).bitwiseAND(F.lit((1 << KEY_BITS) - 1))
 
 
+def _with_passes(docs: DataFrame, share: float, weights: tuple[float, ...], epochs: int,
+                 key: str, text: str, source: str, seed: int) -> DataFrame:
+    """``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__passes``, how often each one is taken."""
+    drawn = _key(docs[key], seed)
+    sizes = docs.select(docs[key].alias("id"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
+                        drawn.alias("key")).checkpoint()
+    targets = source_targets(sizes, share, weights, epochs).checkpoint()
+    per_source = (targets.join(source_cuts(sizes, targets), _same("source", "of"), "left")
+                  .select(F.col("source").alias("__source"), F.col("source_size").alias("__source_size"),
+                          F.col("target").alias("__target"), F.col("cut_key").alias("__cut_key"),
+                          F.col("cut_id").alias("__cut_id"), F.col("cut_taken").alias("__cut_taken")).checkpoint())
+    early = (drawn < F.col("__cut_key")) | ((drawn == F.col("__cut_key")) & (
+        (docs[key] < F.col("__cut_id")) | ((docs[key] == F.col("__cut_id")) & F.col("__cut_taken"))))
+    passes = F.floor(F.col("__target") / F.col("__source_size")) + F.coalesce(early, F.lit(False)).cast("int")
+    return (docs.join(checked_broadcast(per_source, 100_000), docs[source].eqNullSafe(F.col("__source")))
+            .withColumn("__size", word_count(docs[text]))
+            .withColumn("__passes", F.when(F.col("__size") > 0, passes).otherwise(0).cast("int")))
+
+
 def plan_mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = WEIGHTS, epochs: int = MAX_EPOCHS,
              key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
     """How many words the mix takes of every document.
@@ -98,28 +117,17 @@ def plan_mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = W
     less than a document.  Null texts have no words and null sources form one
     source; ``key`` must be unique.  The same rows and seed give the same mix.
     """
-    sizes = docs.select(docs[key].alias("id"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
-                        _key(docs[key], seed).alias("key")).checkpoint()
-    targets = source_targets(sizes, share, weights, epochs).checkpoint()
-    cuts = source_cuts(sizes, targets)
-    per_source = (targets.join(cuts, _same("source", "of"), "left").drop("of", "whole")
-                  .withColumnRenamed("source", "of").checkpoint())
-    passes = F.floor(F.col("target") / F.col("source_size"))
-    early = (F.col("key") < F.col("cut_key")) | ((F.col("key") == F.col("cut_key")) & (
-        (F.col("id") < F.col("cut_id")) | ((F.col("id") == F.col("cut_id")) & F.col("cut_taken"))))
-    taken = F.when(F.col("size") > 0, F.col("size") * (passes + F.coalesce(early, F.lit(False)).cast("int"))) \
-        .otherwise(0)
-    return (sizes.join(checked_broadcast(per_source, 100_000), _same("source", "of"))
-            .select(F.col("id").alias(key), "size", "source_size", "target", taken.cast("long").alias("taken")))
-
-
-def mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
-
-    Takes the options of :func:`plan_mix`.  Documents without words are left out.
+    rows = docs.select(docs[key].alias("id"), docs[source].alias("source"), docs[text].alias("text"))
+    return _with_passes(rows, share, weights, epochs, "id", "text", "source", seed).select(
+        F.col("id").alias(key), F.col("__size").alias("size"), F.col("__source_size").alias("source_size"),
+        F.col("__target").alias("target"), (F.col("__size") * F.col("__passes")).alias("taken"))
+
+
+def mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = WEIGHTS, epochs: int = MAX_EPOCHS,
+        key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
+    """The documents of the mix, each as often as :func:`plan_mix` takes it, with the columns of ``docs``.
+
+    Documents without words are left out.
     """
-    times = plan_mix(docs, key=key, **options).where("taken > 0") \
-        .select(F.col(key).alias("__key"), (F.col("taken") / F.col("size")).cast("int").alias("__times"))
-    return (docs.join(times, docs[key] == F.col("__key"))
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
-            .select(*[docs[c] for c in docs.columns]))
+    return (_with_passes(docs, share, weights, epochs, key, text, source, seed).where("__passes > 0")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__passes")))).select(*docs.columns))

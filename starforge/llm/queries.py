@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import byte_bpe, fingerprints, language_id, mixing, token_counts, toxicity, warc
+from starforge.llm import byte_bpe, embedding_dedup, fingerprints, language_id, language_model, minhash, mixing, token_counts, toxicity, warc
 from starforge.llm.samples import fold
 from starforge.session import shared_dir
 
@@ -76,3 +76,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose sets of word pairs agree to 80 per cent or more."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), words=2)
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document under a word model that learns from six sevenths of the documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return language_model.score_documents(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all vectors of equal label whose cosine is 0.98 or more."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starforge.llm.arrow_text import row_slices
+from starforge.llm.arrow_text import keep_texts, row_slices
 from starforge.llm.samples import balanced_texts
 
 # Letters that digits and signs are written for.
@@ -174,7 +174,7 @@ def fit(texts: dict[int, list[str]], clean_share: float) -> ToxicityModel:
     """Learn the lexicon from two thirds of the texts and the curve from the rest.
 
     ``clean_share`` is the share of label 0 among all labelled texts, by which
-    the curve is weighted.
+    the curve is weighted.  A model that has seen no texts finds nothing toxic.
     """
     texts = {label: one_of_each(texts.get(label, [])) for label in (0, 1)}
     part = lambda keep: {label: [t for i, t in enumerate(texts[label]) if keep(i % 3)] for label in texts}
@@ -190,7 +190,7 @@ def fit(texts: dict[int, list[str]], clean_share: float) -> ToxicityModel:
         p = 1 / (1 + np.exp(-x @ curve))
         slope = x.T @ (weight * (p - y)) + 1e-4 * curve
         curve -= np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + 1e-4 * np.eye(3), slope)
-    model.curve = curve
+    model.curve = curve if len(y) else np.array([-5.0, 0.0, 0.0])
     model.found.clear()
     return model
 
@@ -229,3 +229,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     return (docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
             .mapInArrow(run, f"key {kind}, score double, predicted int").withColumnRenamed("key", key))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """The documents that are not predicted to be toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, text, lambda texts: shared.value.score(texts) < 0.5)
