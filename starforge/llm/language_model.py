@@ -112,7 +112,7 @@ def histories(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def count_classes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each class follows each two others, one row for each first class."""
+    """How often each class follows each two others, one row for each three that occur."""
     cube = np.zeros(CLASSES**3, np.int64)
     for batch in batches:
         for rows in row_slices(batch, "text"):
@@ -120,14 +120,8 @@ def count_classes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> It
             own, _ = classes(keys, bounds, frequent)
             codes, n = np.unique(histories(own, bounds) * CLASSES + own, return_counts=True)
             cube[codes] += n
-    rows = cube.reshape(CLASSES, -1)
-    yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int64()), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                     ["first", "counts"])
-
-
-def add_up(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist())
-    return pa.table({"first": table.column("first")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    codes = np.flatnonzero(cube)
+    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(cube[codes])], ["code", "n"])
 
 
 def train_network(counts: np.ndarray, steps: int = 400, noise: float = 10.0, rate: float = 0.03) -> np.ndarray:
@@ -201,12 +195,11 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
         types[r["word"] % ENDINGS] -= 1
     inside = np.log10(tokens + types + 1)
 
-    cube = (rows.where("learn").select("text").mapInArrow(lambda b: count_classes(b, frequent), "first long, counts binary")
-            .groupBy("first").applyInArrow(add_up, "first long, counts binary").collect())
-    counts = np.zeros((CLASSES, CLASSES**2), np.int64)
-    for r in cube:
-        counts[r["first"]] = np.frombuffer(r["counts"], np.int64)
-    # One entry for each three classes.
+    # One row for each three classes at most.
+    cube = (rows.where("learn").select("text").mapInArrow(lambda b: count_classes(b, frequent), "code long, n long")
+            .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(CLASSES**3, np.int64)
+    counts[cube.column("code").to_numpy()] = cube.column("n").to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(train_network(counts) / np.float32(np.log(10)))
 
     def score(texts: pa.Table, answer: pa.Table) -> pa.Table:
