@@ -10,6 +10,19 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string")) % folds
 
 
+def _chosen(rows: DataFrame, chances: dict) -> Column:
+    """Whether a row of ``key`` and ``label`` belongs to its label's share, drawn by a hash of the key."""
+    draw = F.pmod(F.xxhash64(F.lit(5), "key"), F.lit(1 << 30)) / (1 << 30)
+    return draw < F.create_map(*[F.lit(x) for pair in chances.items() for x in pair])[F.col("label")]
+
+
+def _by_label(rows: DataFrame, labels: list) -> dict[object, list[str]]:
+    texts: dict[object, list[str]] = {label: [] for label in sorted(labels)}
+    for r in rows.select("key", "label", "text").orderBy("key").collect():
+        texts[r["label"]].append(r["text"])
+    return texts
+
+
 def balanced_texts(rows: DataFrame, characters: int) -> dict[object, list[str]]:
     """Texts by label, from rows of ``key``, ``label`` and ``text``, of about ``characters`` in all.
 
@@ -19,11 +32,18 @@ def balanced_texts(rows: DataFrame, characters: int) -> dict[object, list[str]]:
     """
     rows = rows.where("label is not null and text is not null")
     totals = {r[0]: r[1] for r in rows.groupBy("label").agg(F.sum(F.length("text"))).collect()}
-    chance = F.create_map(*[F.lit(x) for label, n in totals.items()
-                            for x in (label, characters / len(totals) / max(n, 1))]) if totals else None
-    texts: dict[object, list[str]] = {label: [] for label in sorted(totals)}
-    if totals:
-        draw = F.pmod(F.xxhash64(F.lit(5), "key"), F.lit(1 << 30)) / (1 << 30)
-        for r in rows.where(draw < chance[F.col("label")]).select("key", "label", "text").orderBy("key").collect():
-            texts[r["label"]].append(r["text"])
-    return texts
+    chances = {label: characters / len(totals) / max(n, 1) for label, n in totals.items()}
+    return _by_label(rows.where(_chosen(rows, chances)), list(totals)) if totals else {}
+
+
+def labelled_texts(texts: DataFrame, labels: DataFrame, documents: int) -> dict[object, list[str]]:
+    """Texts by label for about ``documents`` rows of ``labels`` (``key``, ``label``), an equal number of each label.
+
+    The rows are chosen before the join, so only their texts are looked up.
+    """
+    totals = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
+    if not totals:
+        return {}
+    chances = {label: documents / len(totals) / n for label, n in totals.items()}
+    few = F.broadcast(labels.where(_chosen(labels, chances)))  # about ``documents`` rows
+    return _by_label(texts.where("text is not null").join(few, "key"), list(totals))

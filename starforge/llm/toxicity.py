@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starforge.llm.arrow_text import keep_texts, row_slices
-from starforge.llm.samples import balanced_texts
+from starforge.llm.samples import labelled_texts
 
 # Letters that digits and signs are written for.
 STAND_INS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -32,7 +32,7 @@ SIGNS = string.punctuation + "¡¿«»„“”‘’…–—"
 PLAIN_SIGNS = "".join(set(SIGNS) - set(STAND_INS))
 PREFIXES = (4, 5, 6)
 LEAST_PREFIX = PREFIXES[0]
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 class CharacterModel:
@@ -196,8 +196,8 @@ def fit(texts: dict[int, list[str]], clean_share: float) -> ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          characters: int = 24_000_000) -> ToxicityModel:
-    """Fit a model on about ``characters`` characters of labelled texts, half of them toxic if there are enough.
+          documents: int = 7200) -> ToxicityModel:
+    """Fit a model on about ``documents`` labelled documents, half of them toxic if there are enough.
 
     ``labels`` holds 1 for toxic and 0 for other documents; other labels and
     rows without a document are ignored.
@@ -206,8 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     share = marks.groupBy("label").count().collect()
     total = sum(r["count"] for r in share)
     clean = next((r["count"] for r in share if r["label"] == 0), 0) / max(total, 1)
-    return fit(balanced_texts(docs.select(docs[key].alias("key"), docs[text].alias("text")).join(marks, "key"),
-                              characters), clean)
+    return fit(labelled_texts(docs.select(docs[key].alias("key"), docs[text].alias("text")), marks, documents), clean)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
