@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, with a digest of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(docs, ranks)
-    return byte_bpe.decode(encoded, ranks, ["doc_id", "n_tokens", "ids"]) \
+    return byte_bpe.encode(docs, ranks, decoded=True) \
         .select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -36,7 +36,7 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, JOINING, IN_SPACE, ONE_LEFT, TWO_LEFT =
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-CACHED_SLICES = 400_000
+CACHED_SLICES = 150_000
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -172,20 +172,34 @@ def encode_texts(texts: list[str], content: bytes) -> list[tuple[bytes, np.ndarr
     return out
 
 
+def decode_ids(values: list[bytes | None], content: bytes) -> list[bytes]:
+    """The bytes of each row of ids, copied from the vocabulary by the offsets of all its tokens at once."""
+    data, starts = token_bytes(content)
+    lengths, out = np.diff(starts), []
+    for value in values:
+        own = np.frombuffer(value or b"", "<u4")
+        n = lengths[own]
+        shift = np.repeat(starts[own] - (np.cumsum(n) - n), n)
+        out.append(data[shift + np.arange(len(shift))].tobytes())
+    return out
+
+
 def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text",
-           offsets: bool = False) -> DataFrame:
+           offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
     Returns ``key``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit
     integers, one after the other).  With ``offsets`` also ``slice_chars`` and
     ``slice_ids``: for each slice of the text its first code point and its
-    first id, with which any part can be decoded by itself.  A null text counts
-    as empty and has no ids.  Other columns are ignored.  ``rank_file`` holds
+    first id, with which any part can be decoded by itself.  With ``decoded``
+    also the bytes that the ids decode to, as :func:`decode` gives them, in the
+    same pass.  A null text counts as empty and has no ids.  Other columns are ignored.  ``rank_file`` holds
     lines of a base64 token and its rank; it is read once by the caller.
     """
     content = Path(rank_file).read_bytes()
     kind = docs.schema[key].dataType.simpleString()
     more = ", slice_chars array<int>, slice_ids array<int>" if offsets else ""
+    more += ", decoded binary" if decoded else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,6 +211,8 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
                 if offsets:
                     columns["slice_chars"] = pa.array([f[1] for f in found], pa.list_(pa.int32()))
                     columns["slice_ids"] = pa.array([f[2] for f in found], pa.list_(pa.int32()))
+                if decoded:
+                    columns["decoded"] = pa.array(decode_ids([f[0] for f in found], content), pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     return (docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
@@ -214,16 +230,9 @@ def decode(encoded: DataFrame, rank_file: str, keep: list[str], ids: str = "ids"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows_in.schema.fields[:-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, starts = token_bytes(content)
-        lengths = np.diff(starts)
         for batch in batches:
             for rows in row_slices(batch, "__ids"):
-                decoded = []
-                for value in rows.column("__ids").to_pylist():
-                    own = np.frombuffer(value or b"", "<u4")
-                    n = lengths[own]
-                    shift = np.repeat(starts[own] - (np.cumsum(n) - n), n)
-                    decoded.append(data[shift + np.arange(len(shift))].tobytes())
+                decoded = decode_ids(rows.column("__ids").to_pylist(), content)
                 columns = [rows.column(name) for name in keep]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(decoded, pa.binary())], [*keep, out])
 

@@ -45,10 +45,8 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to byte-level BPE tokens and decode them, with digests of both."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
-    digests = encoded.select("doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"))
-    return byte_bpe.decode(digests, ranks, ["doc_id", "n_tokens", "ids_sha256"]).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.encode(_table(spark, folder, "documents"), ranks, decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from starforge.llm.arrow_text import row_slices
 
 BLANK = "▁"  # stands for a blank inside pieces
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 WORD_WITH_BLANKS = re.compile(" *[^ ]+| +$")
 
 
