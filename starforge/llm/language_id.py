@@ -24,6 +24,9 @@ from starforge.llm.samples import balanced_texts
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
+# Accepted cross-entropy against that of held-back texts.  Texts with long foreign or random
+# passages stay below; texts without any words of the language are well above.
+TOLERANCE = 2.0
 
 
 @lru_cache(1)
@@ -170,7 +173,7 @@ def fit(texts: dict[str, list[str]]) -> LanguageModels:
         total, n = out.score(held)
         entropy = -total[:, i][n > 0] / n[n > 0]
         if len(entropy):
-            out.limits[i] = 1.25 * np.quantile(entropy, 0.99)
+            out.limits[i] = TOLERANCE * np.quantile(entropy, 0.99)
     return out
 
 

@@ -13,7 +13,7 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from starforge.llm.samples import labelled_texts
 STAND_INS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SWAP_COST, SKIP_COST, REPEAT_COST = 1.0, 0.7, 0.7
+LOSE_COST = 6.0  # skipping a sign that may stand for a letter
 SPACED_OUT = re.compile(r" \S(?: \S){2,}(?!\S)")
 TRIPLE = re.compile(r"(.)\1\1")
 SIGNS = string.punctuation + "¡¿«»„“”‘’…–—"
@@ -72,7 +73,7 @@ class CharacterModel:
                 for out in sign if letter else STAND_INS.get(sign, ""):
                     offer(state[1] + out, cost + self.cost(state, out) + (0 if letter else SWAP_COST), (path, out))
                 if not letter:
-                    offer(state, cost + SKIP_COST + (2 if sign.isdigit() else 0), path)
+                    offer(state, cost + (LOSE_COST if sign in STAND_INS else SKIP_COST), path)
                 elif i and sign == state[1]:
                     offer(state, cost + REPEAT_COST, path)
             best = step
@@ -131,15 +132,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.array([self.features(t) for t in texts]).reshape(-1, 3) @ self.curve))
 
 
-def telling(texts: dict[int, list[set[str]]], least: int) -> dict[str, float]:
-    """Members that toxic sets hold far more often than others, with their log-odds.
+def telling(texts: dict[int, list[str]], members: Callable[[str], set[str]], least: int) -> dict[str, float]:
+    """Members that toxic texts have far more often than others, with their log-odds.
 
     The log-odds are lowered by twice their standard error, so chance finds stay out.
     """
-    toxic_sets, clean_sets = (Counter(e for own in texts[label] for e in own) for label in (1, 0))
+    toxic_texts, clean_texts = (Counter(e for t in texts[label] for e in members(t)) for label in (1, 0))
     n, found = {label: len(texts[label]) for label in (0, 1)}, {}
-    for entry, toxic in toxic_sets.items():
-        clean = clean_sets[entry]
+    for entry, toxic in toxic_texts.items():
+        clean = clean_texts[entry]
         if entry and toxic >= least:
             odds = math.log((toxic + 0.5) / (n[1] - toxic + 0.5)) - math.log((clean + 0.5) / (n[0] - clean + 0.5))
             weight = odds - 2 * math.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
@@ -150,11 +151,10 @@ def telling(texts: dict[int, list[set[str]]], least: int) -> dict[str, float]:
 
 def learn_lexicon(texts: dict[int, list[str]], least: int = 4) -> dict[str, float]:
     """Telling words, then telling beginnings of the words that are not telling by themselves."""
-    words = {label: [{w.strip(SIGNS) for w in t.lower().split()} for t in texts[label]] for label in (0, 1)}
-    whole = telling(words, least)
+    words = lambda text: {w.strip(SIGNS) for w in text.lower().split()}
+    whole = telling(texts, words, least)
     strong = {w for w, weight in whole.items() if weight > 2}
-    return whole | telling({label: [set().union(*[entries(w) - {w} for w in own - strong]) for own in words[label]]
-                            for label in (0, 1)}, least)
+    return whole | telling(texts, lambda t: {e for w in words(t) - strong for e in entries(w) if e != w}, least)
 
 
 def one_of_each(texts: list[str]) -> list[str]:
