@@ -26,7 +26,7 @@ from starforge.llm.samples import labelled_texts
 STAND_INS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SWAP_COST, SKIP_COST, REPEAT_COST = 1.0, 0.7, 0.7
-LOSE_COST = 6.0  # skipping a sign that may stand for a letter
+LOSE_COST = 12.0  # skipping a sign that may stand for a letter
 SPACED_OUT = re.compile(r" \S(?: \S){2,}(?!\S)")
 TRIPLE = re.compile(r"(.)\1\1")
 SIGNS = string.punctuation + "¡¿«»„“”‘’…–—"
