@@ -24,11 +24,11 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.count("value").alias("distinct_values"))
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return stats.select(F.lit(table_name).alias("table_name"), "column_name",
-                        F.col("rows").cast("long"), F.col("nulls").cast("long"),
-                        F.col("distinct_values").cast("long"), order.alias("_pos")) \
-        .orderBy("_pos").drop("_pos")
+    # One row per column, also for a table without rows.
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "_pos int, column_name string")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return names.join(stats, "column_name", "left").orderBy("_pos").select(
+        F.lit(table_name).alias("table_name"), "column_name", count("rows"), count("nulls"), count("distinct_values"))
 
 
 def value_counts(df: DataFrame, table_name: str, columns: Sequence[str],

@@ -1,98 +1,45 @@
 """Gap-free surrogate keys 1..N in a given order, computed in parallel.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
-task.  Instead the rows are cut into ordered ranges:
-
-1. a small seeded sample of the sort keys gives range boundaries, which are
-   frozen as literals (the sample is bounded by the number of ranges);
-2. each row finds its range with a binary search over those literals;
-3. the per-range row counts (one row per range) give each range's offset;
-4. each range numbers its rows with ``row_number()`` and adds its offset.
-
-Every step is deterministic, so a recomputed task gives the same keys.
+task.  Instead the rows are partitioned by ranges of the sort columns, sorted
+inside each partition and written once with their partition and position.  A
+row's key is its position plus the number of rows in the partitions before it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql import types as T
-
-_BUCKET = "_key_range"
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return F.lit(value.isoformat()).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _range_of(sort_key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Binary search: the number of boundaries not above ``sort_key``, in [lo, hi]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(sort_key < bounds[mid - 1], _range_of(sort_key, bounds, lo, mid - 1)) \
-        .otherwise(_range_of(sort_key, bounds, mid, hi))
-
+from pyspark.sql import Column, DataFrame, functions as F
 
-# At most this many ranges: the boundary search is a tree of this many
-# literals, and the sample sent to the driver is ``samples_per_range`` times
-# larger.  Beyond it ranges grow instead (a range's rows are sorted in one
-# task, which spills to disk if needed).
-MAX_RANGES = 1024
+# ``monotonically_increasing_id`` holds the position in its low bits and the partition above them.
+POSITION_BITS = 33
 
 
 def assign_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
-                         rows_per_range: int = 2_000_000, samples_per_range: int = 32,
-                         seed: int = 7, tiebreak: str | None = None) -> DataFrame:
+                         rows_per_range: int = 2_000_000, tiebreak: str | None = None) -> DataFrame:
     """Prepend ``name``: 1..N without gaps, ascending by ``order``, NULL first.
 
     ``order`` should make the order total (list every column) so that the
     numbering does not depend on partitioning.  ``tiebreak`` names a column
     that tells apart rows equal in ``order`` (a stable per-row identity); it
-    only orders interchangeable copies, but lets range boundaries fall inside
-    a large group of copies so that no range is oversized.  It is dropped
-    from the result.  The input is evaluated a few times; pass a
-    materialised DataFrame.
+    only orders interchangeable copies, but lets a large group of copies spread
+    over several partitions.  It is dropped from the result.  The numbered rows
+    are checkpointed.
     """
-    out_cols = [c for c in df.columns if c != tiebreak]
-    order = [*order, tiebreak] if tiebreak else list(order)
-    fields = [df.schema[c] for c in order]
-    sort_key = F.struct(*[F.col(c) for c in order])
-    total = df.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(total / rows_per_range)))
-    if ranges > 1:
-        fraction = min(1.0, ranges * samples_per_range / total)
-        sample = [r[0] for r in df.select(sort_key.alias("k")).sample(False, fraction, seed)
-                  .orderBy(*[F.col(f"k.{c}").asc_nulls_first() for c in order]).collect()]
-        picks = sorted({min(len(sample) - 1, (i * len(sample)) // ranges) for i in range(1, ranges)})
-        bounds, seen = [], set()
-        for i in picks:
-            row = tuple(sample[i])
-            if row not in seen:
-                seen.add(row)
-                bounds.append(F.struct(*[_literal(v, f.dataType).alias(f.name)
-                                         for v, f in zip(row, fields)]))
-        range_id = _range_of(sort_key, bounds, 0, len(bounds))
-    else:
-        range_id = F.lit(0)
-    ranged = df.withColumn(_BUCKET, range_id)
-    counts = {r[_BUCKET]: r["count"] for r in ranged.groupBy(_BUCKET).count().collect()}
-    offsets, running = [], 0
-    for b in range(max(counts, default=0) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1) \
-        if offsets else F.lit(0).cast("long")
-    w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = ranged.withColumn(name, (offset + F.row_number().over(w)).cast("long"))
-    return numbered.select(name, *out_cols)
+    columns = [F.col(c).asc_nulls_first() for c in [*order, *([tiebreak] if tiebreak else [])]]
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    placed = (df.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part, position = F.shiftright("_place", POSITION_BITS), F.col("_place").bitwiseAND((1 << POSITION_BITS) - 1)
+    # One row per partition.
+    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
+    before = accumulate((n for _, n in sizes), initial=0)
+    offsets = df.sparkSession.createDataFrame([(p, n) for (p, _), n in zip(sizes, before)], "_part long, _offset long")
+    return (placed.join(F.broadcast(offsets), part == F.col("_part"))
+            .select((F.col("_offset") + position + 1).cast("long").alias(name), *[c for c in df.columns if c != tiebreak]))
 
 
 def rank_within(df: DataFrame, group: Sequence[str], value: str, name: str, descending: bool = True,

@@ -49,7 +49,7 @@ def profile_code_domains(wh: Warehouse) -> DataFrame:
 def column_profile(wh: Warehouse) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every bronze column."""
     # Every cell becomes a row here, so the scans are spread over the cluster first.
-    tables = [read_bronze(wh.spark, wh.source_dir, t, balance=True).drop("_row_id") for t in BRONZE]
+    tables = [read_bronze(wh.spark, wh.source_dir, t) for t in BRONZE]
     return reduce(DataFrame.unionByName, [profile_columns(df, t) for df, t in zip(tables, BRONZE)])
 
 

@@ -32,11 +32,11 @@ def _job(fn, name):
 
 
 def _silver(name):
-    return _job(lambda wh: wh.silver(name), name)
+    return _job(lambda wh: wh.publish("silver", name), name)
 
 
 def _gold(name):
-    return _job(lambda wh: wh.gold(name), name)
+    return _job(lambda wh: wh.publish("gold", name), name)
 
 
 def _ingest(extract, name):

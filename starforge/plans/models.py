@@ -77,13 +77,13 @@ def monthly_category_revenue(wh: Warehouse) -> DataFrame:
         .select("category", "month", F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue"))
 
 
-def forecast_revenue(monthly: DataFrame, horizon: int = 12, max_growth: float = 2.0) -> DataFrame:
+def forecast_revenue(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Seasonal naive forecast with drift, per category.
 
-    The forecast for a month is the revenue of the same month a year earlier
-    (the latest observed year) times the category's growth: the last twelve
-    months' revenue over the twelve before, clipped to
-    [1/max_growth, max_growth], and 1 when the earlier total is not positive.
+    The forecast for a month is the revenue of the same month of the latest
+    observed year times the category's growth, once for every year between
+    them.  Growth is the last twelve months' revenue over the twelve before,
+    and 1 when the earlier total is not positive.
     """
     last = monthly.agg(F.max("month")).first()[0]
     recent = monthly.where(F.col("month") > F.add_months(F.lit(last), -12))
@@ -91,14 +91,14 @@ def forecast_revenue(monthly: DataFrame, horizon: int = 12, max_growth: float =
                            & (F.col("month") > F.add_months(F.lit(last), -24)))
     growth = recent.groupBy("category").agg(F.sum("revenue").alias("_recent")) \
         .join(before.groupBy("category").agg(F.sum("revenue").alias("_before")), "category", "left") \
-        .select("category", F.when(F.col("_before") > 0, F.least(F.lit(max_growth), F.greatest(
-            F.lit(1 / max_growth), F.col("_recent") / F.col("_before")))).otherwise(F.lit(1.0)).alias("growth"))
-    # The last observed year of each category, shifted one year ahead, is the seasonal base.
-    base = recent.select("category", F.add_months("month", 12).alias("month"), "revenue")
+        .select("category", F.when(F.col("_before") > 0, F.col("_recent") / F.col("_before")).otherwise(F.lit(1.0)).alias("growth"))
+    years = F.explode(F.sequence(F.lit(1), F.lit(max(1, -(-horizon // 12))))).alias("_years")
+    base = recent.select("category", "month", "revenue", years).withColumn("month", F.add_months("month", F.col("_years") * 12))
     future = base.where(F.col("month") <= F.add_months(F.lit(last), horizon))
-    return future.join(growth, "category", "left").select(
-        "category", "month", (F.col("revenue") * F.coalesce("growth", F.lit(1.0))).cast("double")
-        .alias("forecast_revenue"), F.coalesce("growth", F.lit(1.0)).alias("growth"))
+    # Categories may be NULL.
+    rates = growth.withColumnRenamed("category", "_category")
+    return future.join(rates, F.col("category").eqNullSafe(F.col("_category"))).select(
+        "category", "month", (F.col("revenue") * F.pow("growth", "_years")).alias("forecast_revenue"), "growth")
 
 
 def revenue_forecast(wh: Warehouse, horizon: int = 12) -> DataFrame:

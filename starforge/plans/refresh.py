@@ -15,7 +15,8 @@ import datetime as dt
 import hashlib
 import threading
 import time
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -70,21 +71,24 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, as_of: dt.datetime) -> "Warehouse":
-        """The session's warehouse for this source and load time (created once)."""
+        """The session's warehouse for this source and load time; a new one once any source file has changed."""
         ident = (id(spark), source_dir.rstrip("/"), as_of)
-        if ident not in _OPEN:
+        if ident not in _OPEN or _OPEN[ident].store.run_id != _OPEN[ident]._run_id():
             _OPEN[ident] = cls(spark, source_dir, as_of)
         return _OPEN[ident]
 
     def _run_id(self) -> str:
         digest = hashlib.sha256(f"{self.as_of.isoformat()}|{_CODE}".encode())
         store = TableStore(self.spark, self.source_dir, "")
-        for table in BRONZE:
+        for table in [*BRONZE, "landing_lines"]:
             fs, jpath = store._fs(f"{self.source_dir}/{table}.parquet")
             if fs.exists(jpath):
-                for status in fs.listStatus(jpath):
-                    digest.update(f"{status.getPath().getName()}|{status.getLen()}|"
-                                  f"{status.getModificationTime()}".encode())
+                files = fs.listFiles(jpath, True)  # also inside partition folders
+                found = []
+                while files.hasNext():
+                    status = files.next()
+                    found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+                digest.update("\n".join([table, *sorted(found)]).encode())
         return self.as_of.strftime("%Y%m%dT%H%M%S") + "-" + digest.hexdigest()[:12]
 
     # -- layers ----------------------------------------------------------------
@@ -94,7 +98,7 @@ class Warehouse:
 
     def build_silver(self, name: str) -> DataFrame:
         table, build = silver.BUILDERS[name]
-        return build(read_bronze(self.spark, self.source_dir, table, balance=True), self.as_of)
+        return build(read_bronze(self.spark, self.source_dir, table, with_row_id=True), self.as_of)
 
     def _lock(self, layer: str, name: str) -> threading.Lock:
         with _LOCKS_GUARD:
@@ -104,9 +108,22 @@ class Warehouse:
         """The run's materialised silver table ``name`` (e.g. ``silver_sales``)."""
         with self._lock("silver", name):
             if not self.store.is_complete("silver", name):
-                self.rows[("silver", name)] = self.store.write(self.build_silver(name), "silver", name).rows
+                self._write(self.build_silver(name), "silver", name)
         return self.store.read("silver", name)
 
+    def _write(self, df: DataFrame, layer: str, name: str) -> None:
+        """Write a table of this run and record the write in the audit."""
+        result = self.store.write(df, layer, name)
+        self.rows[(layer, name)] = result.rows
+        with self._lock("audit", "audit"):  # appends to one folder exclude each other
+            self.store.record_audit([result])
+
+    def publish(self, layer: str, name: str) -> DataFrame:
+        """Build ``name`` if needed, point the view ``layer.name`` at it, and return it."""
+        df = self.silver(name) if layer == "silver" else self.gold(name)
+        self.store.publish(layer, name, [(c, d) for c, _, d in GOLD_COLUMNS[name]] if layer == "gold" else None)
+        return df
+
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the run's staging area and read it back (cuts the lineage)."""
         if not self.store.is_complete("staging", name):
@@ -132,7 +149,7 @@ class Warehouse:
         """The run's materialised gold table ``name``; dimensions and fact share one run."""
         with self._lock("gold", name):
             if not self.store.is_complete("gold", name):
-                self.rows[("gold", name)] = self.store.write(self.build_gold(name), "gold", name).rows
+                self._write(self.build_gold(name), "gold", name)
         return self.store.read("gold", name)
 
 
@@ -141,29 +158,35 @@ def _slug(path: str) -> str:
     return f"{tail}-{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
-def _write_one(wh: Warehouse, layer: str, name: str) -> WriteResult:
+def _write_one(wh: Warehouse, layer: str, name: str, tag: str) -> WriteResult:
     start = time.time()
     try:
+        wh.spark.sparkContext.addJobTag(tag)
         df = wh.silver(name) if layer == "silver" else wh.gold(name)
         rows = wh.rows[(layer, name)] if (layer, name) in wh.rows else df.count()
         return WriteResult(layer, name, rows, time.time() - start, "ok")
     except Exception as exc:  # recorded in the audit, then raised by _write_all
-        return WriteResult(layer, name, 0, time.time() - start, "failed", f"{type(exc).__name__}: {exc}"[:500])
+        return WriteResult(layer, name, 0, time.time() - start, "failed", f"{type(exc).__name__}: {exc}")
 
 
 def _write_all(wh: Warehouse, layer: str, names: list[str]) -> list[WriteResult]:
-    """Write independent tables as concurrent Spark jobs; raise if any failed.
+    """Write independent tables as concurrent Spark jobs; the first failure cancels the others and is raised.
 
     Nothing is published here, so a failure leaves the previous views in place.
     """
+    tag, results, failed = f"refresh-{uuid.uuid4().hex}", {}, []
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        results = list(pool.map(lambda n: _write_one(wh, layer, n), names))
-    failed = [r for r in results if r.status != "ok"]
+        for future in as_completed([pool.submit(_write_one, wh, layer, n, tag) for n in names]):
+            result = future.result()
+            results[result.table] = result
+            if result.status != "ok":
+                failed.append(result)
+                wh.spark.sparkContext.cancelJobsWithTag(tag)
     if failed:
-        wh.store.record_audit(results)
+        wh.store.record_audit(failed)
         raise RefreshError(f"{layer} table {failed[0].table} failed ({failed[0].error}); "
                            "previous tables stay published")
-    return results
+    return [results[name] for name in names]
 
 
 _ROWS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -178,7 +201,6 @@ def load_silver(wh: Warehouse) -> DataFrame:
     results = _write_all(wh, "silver", SILVER_ORDER)
     for name in SILVER_ORDER:
         wh.store.publish("silver", name)
-    wh.store.record_audit(results)
     return wh.spark.createDataFrame([(r.table, r.rows) for r in results], _ROWS_SCHEMA)
 
 
@@ -191,7 +213,6 @@ def build_gold(wh: Warehouse) -> DataFrame:
     results = _write_all(wh, "gold", ["dim_customers", "dim_products"]) + _write_all(wh, "gold", ["fact_sales"])
     for name in GOLD_ORDER:
         wh.store.publish("gold", name, [(c, d) for c, _, d in GOLD_COLUMNS[name]])
-    wh.store.record_audit(results)
     schema = T.StructType([T.StructField("view_name", T.StringType()), T.StructField("rows", T.LongType())])
     return wh.spark.createDataFrame([(r.table, r.rows) for r in results], schema)
 

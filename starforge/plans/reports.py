@@ -389,6 +389,7 @@ def sales_wide(wh: Warehouse) -> DataFrame:
                        "category", "subcategory", "product_line")
     if not wh.store.is_complete("marts", "sales_wide"):
         wh.store.write(wide, "marts", "sales_wide")
+    wh.store.publish("marts", "sales_wide")
     return wh.store.read("marts", "sales_wide")
 
 

@@ -7,32 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from starforge.schemas import BRONZE
 
 
-# Scans smaller than this stay as they are, however few their partitions.
-BALANCE_MIN_BYTES = 1 << 20
-
-
-def balanced(df: DataFrame, min_bytes: int = BALANCE_MIN_BYTES, by: str | None = None) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer splits than cores.
-
-    A large table stored as one file with one row group is read by a single
-    task, and every projection after it stays single-threaded.  When the scan
-    has fewer partitions than the default parallelism and is not tiny, it is
-    redistributed by a hash of ``by`` (a per-row identity, so even a huge
-    group of identical rows is spread) or, without it, of the whole row.
-    Both are deterministic on retry.  Inputs that already arrive in many
-    splits, as on a cluster, are left untouched and pay no extra shuffle.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= parallelism:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < min_bytes:
-        return df
-    keys = [F.col(by)] if by else [F.col(c) for c in df.columns]
-    return df.repartition(parallelism, *keys)
-
-
 def row_identity() -> Column:
     """A per-row identity of a Parquet scan: a hash of the file path and row position.
 
@@ -47,22 +21,18 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
-def read_bronze(spark: SparkSession, root: str, table: str, with_row_id: bool = False,
-                balance: bool = False) -> DataFrame:
+def read_bronze(spark: SparkSession, root: str, table: str, with_row_id: bool = False) -> DataFrame:
     """A bronze table with exactly its declared columns and types, in order.
 
     ``with_row_id`` adds ``_row_id``, a per-row identity (see
-    :func:`row_identity`).  ``balance`` spreads a scan with too few splits
-    (see :func:`balanced`) and also adds ``_row_id``, by which it spreads; use
-    it before heavy per-row work, not for light filters.
+    :func:`row_identity`).
     """
     df = read_table(spark, root, table)
     schema = BRONZE[table]
     cols = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-    if with_row_id or balance:
+    if with_row_id:
         cols.append(row_identity().alias("_row_id"))
-    out = df.select(*cols)
-    return balanced(out, by="_row_id") if balance else out
+    return df.select(*cols)
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

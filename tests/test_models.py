@@ -42,7 +42,7 @@ def test_forecast_matches_its_definition(spark):
         before = g[(g["month"] <= last - pd.DateOffset(months=12)) & (g["month"] > last - pd.DateOffset(months=24))]
         growth = 1.0
         if before["revenue"].sum() > 0:
-            growth = min(2.0, max(0.5, recent["revenue"].sum() / before["revenue"].sum()))
+            growth = recent["revenue"].sum() / before["revenue"].sum()
         for _, r in recent.iterrows():
             month = (r["month"] + pd.DateOffset(months=12)).to_pydatetime().date()
             want[(cat, month)] = r["revenue"] * growth
