@@ -99,10 +99,8 @@ def sales_reconciliation(wh: Warehouse) -> DataFrame:
     fact = wh.gold("fact_sales").agg(F.count(F.lit(1)).alias("fact_rows"),
                                      F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("fact_revenue"))
     # Three one-row aggregates, stacked as (metric, value) and folded into one row.
-    metrics = []
-    for agg in (bronze, silver_agg, fact):
-        for name in agg.columns:
-            metrics.append(agg.select(F.lit(name).alias("metric"), F.col(name).cast("long").alias("value")))
+    metrics = [agg.select(F.explode(F.create_map(*[c for name in agg.columns for c in (F.lit(name), F.col(name).cast("long"))]))
+                          .alias("metric", "value")) for agg in (bronze, silver_agg, fact)]
     stacked = reduce(DataFrame.unionByName, metrics)
     names = ("bronze_lines", "silver_lines", "fact_rows", "raw_revenue", "silver_revenue",
              "fact_revenue", "fanned_out_lines")

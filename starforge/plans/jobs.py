@@ -12,9 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import audits, checks, estimates, ingest, models, refresh, reports
+from starforge.plans import audits, checks, estimates, ingest, models, refresh, reports, versions
 from starforge.plans.refresh import Warehouse
+from starforge.schemas import BRONZE
 from starforge.sources.bronze import read_stream
+from starforge.streaming import (
+    landing_sales_stream, merge_customer_batches, monthly_sales_stream, read_merged_customers, read_monthly_sales,
+    silver_sales_stream,
+)
+from starforge.streaming.sales import read_sales_stream
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -120,6 +126,11 @@ csv_ingest_locations = _ingest("loc_a101", "csv_ingest_locations")
 csv_ingest_categories = _ingest("PX_CAT_G1V2", "csv_ingest_categories")
 csv_rejects = _job(ingest.csv_rejects, "csv_rejects")
 load_bronze = _job(ingest.load_bronze, "load_bronze")
+refresh_from_delivery = _job(ingest.refresh_from_delivery, "refresh_from_delivery")
+compare_delivery = _job(ingest.compare_delivery, "compare_delivery")
+
+slowly_changing_products = _job(versions.slowly_changing_products, "slowly_changing_products")
+gross_margin = _job(versions.gross_margin, "gross_margin")
 
 approx_distinct_buyers_by_month = _job(estimates.approx_distinct_buyers_by_month, "approx_distinct_buyers_by_month")
 approx_order_value_quantiles = _job(estimates.approx_order_value_quantiles, "approx_order_value_quantiles")
@@ -132,52 +143,55 @@ customer_churn_model = _job(models.customer_churn_model, "customer_churn_model")
 
 # -- streaming and incremental loads ------------------------------------------------
 
-def _stream_folder(wh: Warehouse, name: str) -> str:
-    return f"{wh.store.root}/streams/{wh.store.run_id}/{name}"
+def _stream_folder(wh: Warehouse, table: str, name: str) -> str:
+    """The lasting home of a streamed table and its progress, whatever the session, run or code.
+
+    New files in a folder continue its stream.  A table that is one file can
+    only be replaced as a whole, and a replaced file starts a new stream.
+    """
+    fs, path = wh.store._fs(f"{wh.source_dir}/{table}.parquet")
+    home = f"{wh.store.root}/streams/{name}"
+    if fs.isDirectory(path):
+        return home
+    status = fs.getFileStatus(path)
+    return f"{home}-{status.getLen()}-{status.getModificationTime()}"
 
 
 def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanse order lines as a stream into the silver sales table (exactly once); return the table."""
-    from starforge.streaming.sales import read_sales_stream, silver_sales_stream
-
-    folder = _stream_folder(warehouse(spark, source_dir), "silver_sales")
-    lines = read_sales_stream(spark, f"{source_dir}/crm_sales_details.parquet")
+    wh = warehouse(spark, source_dir)
+    folder = _stream_folder(wh, "crm_sales_details", "silver_sales")
+    lines = read_sales_stream(spark, f"{wh.source_dir}/crm_sales_details.parquet")
     silver_sales_stream(lines, AS_OF, f"{folder}/data", f"{folder}/_progress").awaitTermination()
     # The file sink's own log decides which files belong to the table, also for SQL readers.
-    spark.sql("CREATE SCHEMA IF NOT EXISTS silver")
-    path = f"{folder}/data".replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW silver.silver_sales_stream AS SELECT * FROM parquet.`{path}`")
+    wh.store.publish("silver", "silver_sales", path=f"{folder}/data")
     return spark.read.parquet(f"{folder}/data")
 
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain monthly revenue, units and orders from the order-line stream; return the table."""
-    from starforge.streaming.sales import monthly_sales_stream, read_monthly_sales, read_sales_stream
-
-    folder = _stream_folder(warehouse(spark, source_dir), "monthly_sales")
-    lines = read_sales_stream(spark, f"{source_dir}/crm_sales_details.parquet")
+    wh = warehouse(spark, source_dir)
+    folder = _stream_folder(wh, "crm_sales_details", "monthly_sales")
+    lines = read_sales_stream(spark, f"{wh.source_dir}/crm_sales_details.parquet")
     monthly_sales_stream(lines, AS_OF, folder, f"{folder}/_progress").awaitTermination()
     return read_monthly_sales(spark, folder)
 
 
 def stream_landing_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest delivered sales CSV lines as a stream into bronze rows and a quarantine; return the rows."""
-    from starforge.streaming.landing import landing_sales_stream
-
-    folder = _stream_folder(warehouse(spark, source_dir), "landing_sales")
-    path = f"{source_dir}/landing_lines.parquet"
-    lines = read_stream(spark, path)
+    """Ingest delivered sales CSV lines as a stream into the bronze sales table and a quarantine; return the table."""
+    wh = warehouse(spark, source_dir)
+    folder = _stream_folder(wh, "landing_lines", "landing_sales")
+    lines = read_stream(spark, f"{wh.source_dir}/landing_lines.parquet")
     landing_sales_stream(lines, "sales_details", folder, f"{folder}/_progress").awaitTermination()
-    from starforge.schemas import BRONZE
-    return spark.read.parquet(f"{folder}/rows").select(*BRONZE["crm_sales_details"].fieldNames())
+    columns = BRONZE["crm_sales_details"].fieldNames()
+    wh.store.publish("bronze", "crm_sales_details", path=f"{folder}/rows", select=columns)
+    return spark.read.parquet(f"{folder}/rows").select(*columns)
 
 
 def merge_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the raw customer records, read as a stream of batches, into the current-customer table."""
-    from starforge.streaming.customers import merge_customer_batches, read_merged_customers
-
-    folder = _stream_folder(warehouse(spark, source_dir), "customers")
-    path = f"{source_dir}/crm_cust_info.parquet"
-    records = read_stream(spark, path)
+    wh = warehouse(spark, source_dir)
+    folder = _stream_folder(wh, "crm_cust_info", "customers")
+    records = read_stream(spark, f"{wh.source_dir}/crm_cust_info.parquet")
     merge_customer_batches(records, f"{folder}/table", f"{folder}/_progress").awaitTermination()
     return read_merged_customers(spark, f"{folder}/table", AS_OF)

@@ -48,7 +48,7 @@ def customer_clusters(wh: Warehouse, k: int = 4, seed: int = 7) -> DataFrame:
     Returns ``customer_key, recency_days, frequency, monetary, cluster`` and the
     cluster's mean recency, frequency and spend.
     """
-    rfm = reports.customer_rfm(wh)
+    rfm = wh.staged("cluster_features", reports.customer_rfm(wh))
     model = fit_customer_clusters(rfm, k, seed)
     assigned = model.transform(_rfm_features(rfm))
     profile = assigned.groupBy("_cluster").agg(
@@ -103,7 +103,7 @@ def forecast_revenue(monthly: DataFrame, horizon: int = 12) -> DataFrame:
 
 def revenue_forecast(wh: Warehouse, horizon: int = 12) -> DataFrame:
     """Monthly revenue per category for the ``horizon`` months after the last sales month."""
-    return forecast_revenue(monthly_category_revenue(wh), horizon)
+    return forecast_revenue(wh.staged("monthly_category_revenue", monthly_category_revenue(wh)), horizon)
 
 
 def backtest_revenue_forecast(monthly: DataFrame, holdout: int = 12) -> DataFrame:
@@ -177,7 +177,7 @@ def train_churn_model(wh: Warehouse) -> tuple[PipelineModel, float]:
     """Train on customers as they were a year before the load date; return the model and held-out AUC."""
     as_of = wh.as_of.date()
     cutoff = as_of - dt.timedelta(days=CHURN_DAYS)
-    labelled = churn_labels(wh, cutoff, as_of)
+    labelled = wh.staged("churn_labels", churn_labels(wh, cutoff, as_of))
     train, test = _holdout(labelled)
     model = _churn_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction",

@@ -604,3 +604,57 @@ SELECT product, count(*) AS lines_estimate
 FROM (SELECT {_key('sls_prd_key')} AS product FROM silver_sales WHERE sls_prd_key IS NOT NULL) p
 GROUP BY product
 HAVING count(*) * 100 >= (SELECT count(*) FROM silver_sales WHERE sls_prd_key IS NOT NULL)""", ("silver_sales",))
+
+# -- product versions valid on the order date -------------------------------------------
+_IN_VERSION = (f"{_key('p.prd_key')} = {_key('s.sls_prd_key')} AND s.sls_order_dt >= p.prd_start_dt "
+               "AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)")
+
+REFERENCE_SQL["slowly_changing_products"] = compose(f"""
+SELECT prd_id AS product_id, cat_id AS category_id, prd_key AS product_number, prd_nm AS product_name, prd_cost AS cost,
+  prd_start_dt AS valid_from, prd_end_dt AS valid_to, count(sold) AS lines,
+  CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
+FROM (SELECT row_number() OVER () AS version, * FROM silver_products) p
+LEFT JOIN (SELECT true AS sold, * FROM silver_sales) s ON {_IN_VERSION}
+GROUP BY version, 1, 2, 3, 4, 5, 6, 7
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*), CAST(coalesce(sum(sls_quantity), 0) AS BIGINT),
+  CAST(coalesce(sum(sls_sales), 0) AS BIGINT)
+FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE {_IN_VERSION})""",
+    ("silver_products", "silver_sales"))
+
+REFERENCE_SQL["gross_margin"] = compose(f"""
+SELECT category, month, revenue, cost, revenue - cost AS margin,
+  CASE WHEN revenue <> 0 THEN (revenue - cost) / revenue END AS margin_share
+FROM (SELECT c.cat AS category, CAST(date_trunc('month', sls_order_dt) AS DATE) AS month,
+        CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(CAST(sls_quantity AS BIGINT) * prd_cost) AS BIGINT) AS cost
+      FROM silver_sales s JOIN silver_products p ON {_IN_VERSION}
+      LEFT JOIN silver_categories c ON {_key('p.cat_id')} = {_key('c.id')}
+      WHERE sls_sales IS NOT NULL AND sls_quantity IS NOT NULL GROUP BY 1, 2) m""",
+    ("silver_products", "silver_sales", "silver_categories"))
+
+# -- whole deliveries ---------------------------------------------------------------------
+_LOADED = {"crm_cust_info": "csv_ingest_customers", "crm_prd_info": "csv_ingest_products",
+           "crm_sales_details": "csv_ingest_sales", "erp_cust_az12": "csv_ingest_demographics",
+           "erp_loc_a101": "csv_ingest_locations", "erp_px_cat_g1v2": "csv_ingest_categories"}
+
+REFERENCE_SQL["refresh_from_delivery"] = (
+    "WITH " + ",\n".join(f"{table} AS ({REFERENCE_SQL[name]})" for table, name in _LOADED.items())
+    + f"\nSELECT * FROM ({REFERENCE_SQL['sales_wide']}) w")
+
+
+def _compared(extract: str, table: str) -> str:
+    key, columns = _EXTRACT_COLUMNS[extract][0][0], ", ".join(c for c, _ in _EXTRACT_COLUMNS[extract])
+    new, old = f"({REFERENCE_SQL[_LOADED[table]]})", f"(SELECT {columns} FROM {table})"
+    keys = "SELECT DISTINCT {0} FROM {1} k WHERE {0} IS NOT NULL"
+    new_keys, old_keys = keys.format(key, new), keys.format(key, old)
+    return f"""
+SELECT '{extract}' AS extract, (SELECT count(*) FROM {new} a) AS new_rows, (SELECT count(*) FROM {old} a) AS old_rows,
+  (SELECT count(*) FROM ({new} INTERSECT ALL {old}) a) AS unchanged_rows,
+  (SELECT count(*) FROM ({new_keys} EXCEPT {old_keys}) a) AS added_keys,
+  (SELECT count(*) FROM ({old_keys} EXCEPT {new_keys}) a) AS missing_keys,
+  (SELECT count(*) FROM (({new_keys} INTERSECT {old_keys}) INTERSECT
+     (SELECT {key} FROM ({new} EXCEPT ALL {old}) a UNION SELECT {key} FROM ({old} EXCEPT ALL {new}) b)) c) AS changed_keys"""
+
+
+REFERENCE_SQL["compare_delivery"] = "\nUNION ALL\n".join(
+    _compared(e, t) for e, t in zip(_EXTRACT_COLUMNS, _LOADED))

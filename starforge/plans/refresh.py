@@ -115,8 +115,12 @@ class Warehouse:
         """Write a table of this run and record the write in the audit."""
         result = self.store.write(df, layer, name)
         self.rows[(layer, name)] = result.rows
+        self.record(result)
+
+    def record(self, *results: WriteResult) -> None:
+        """Add writes to the audit."""
         with self._lock("audit", "audit"):  # appends to one folder exclude each other
-            self.store.record_audit([result])
+            self.store.record_audit(results)
 
     def publish(self, layer: str, name: str) -> DataFrame:
         """Build ``name`` if needed, point the view ``layer.name`` at it, and return it."""
@@ -124,7 +128,7 @@ class Warehouse:
         self.store.publish(layer, name, [(c, d) for c, _, d in GOLD_COLUMNS[name]] if layer == "gold" else None)
         return df
 
-    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the run's staging area and read it back (cuts the lineage)."""
         if not self.store.is_complete("staging", name):
             self.store.write(df, "staging", name)
@@ -132,12 +136,12 @@ class Warehouse:
 
     def build_gold(self, name: str) -> DataFrame:
         if name == "dim_customers":
-            unkeyed = self._staged("customers_unkeyed", gold.customers_unkeyed(
+            unkeyed = self.staged("customers_unkeyed", gold.customers_unkeyed(
                 self.silver("silver_customers"), self.silver("silver_demographics"),
                 self.silver("silver_locations")).drop("_crm_gender", "_erp_matched"))
             return gold.number_customers(unkeyed, self.rows_per_range)
         if name == "dim_products":
-            unkeyed = self._staged("products_unkeyed", gold.products_unkeyed(
+            unkeyed = self.staged("products_unkeyed", gold.products_unkeyed(
                 self.silver("silver_products"), self.silver("silver_categories")))
             return gold.number_products(unkeyed, self.rows_per_range)
         if name == "fact_sales":
@@ -183,7 +187,7 @@ def _write_all(wh: Warehouse, layer: str, names: list[str]) -> list[WriteResult]
                 failed.append(result)
                 wh.spark.sparkContext.cancelJobsWithTag(tag)
     if failed:
-        wh.store.record_audit(failed)
+        wh.record(*failed)
         raise RefreshError(f"{layer} table {failed[0].table} failed ({failed[0].error}); "
                            "previous tables stay published")
     return [results[name] for name in names]
@@ -246,11 +250,11 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
 def load_audit(wh: Warehouse) -> DataFrame:
     """Refresh silver and gold, then return the audit rows recorded for this run.
 
-    One row per table write: ``layer, table_name, rows, seconds, status, error``
+    One row per table write: ``layer, table_name, rows, rejected, seconds, status, error``
     (the latest record per table when a run was resumed).
     """
     build_gold(wh)
-    audit = wh.spark.read.parquet(f"{wh.store.root}/audit").where(F.col("run_id") == wh.store.run_id)
+    audit = wh.store.audit().where(F.col("run_id") == wh.store.run_id)
     from starforge.operators import latest_per_key
     latest = latest_per_key(audit, ["layer", "table_name"], "recorded_at")
-    return latest.select("layer", "table_name", "rows", "seconds", "status", "error")
+    return latest.select("layer", "table_name", "rows", F.coalesce("rejected", F.lit(0)).alias("rejected"), "seconds", "status", "error")

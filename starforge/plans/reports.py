@@ -245,7 +245,7 @@ def product_performance(wh: Warehouse) -> DataFrame:
     joined = dim.join(per, "product_key", "left").select(
         "product_key", "product_number", "category", "revenue", "units",
         F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"))
-    staged = wh._staged("product_performance_base", joined)
+    staged = wh.staged("product_performance_base", joined)
     ranked = rank_within(staged, ["category"], "revenue", "category_rank", tiebreak="product_key",
                          rows_per_range=wh.rows_per_range)
     return ranked.select("product_key", "product_number", "category", "revenue", "units", "buyers",

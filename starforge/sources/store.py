@@ -30,6 +30,7 @@ class WriteResult:
     seconds: float
     status: str
     error: str | None = None
+    rejected: int = 0
 
 
 AUDIT_SCHEMA = T.StructType([
@@ -41,6 +42,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    T.StructField("rejected", T.LongType()),
 ])
 
 
@@ -51,6 +53,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
+        self.audit_path = f"{self.root}/audit"
 
     # -- paths -----------------------------------------------------------------
     def path(self, layer: str, table: str, run_id: str | None = None) -> str:
@@ -94,30 +97,35 @@ class TableStore:
 
     # -- catalog ---------------------------------------------------------------
     def publish(self, layer: str, table: str, columns: Sequence[tuple[str, str]] | None = None,
-                source_layer: str | None = None) -> str:
+                path: str | None = None, select: Sequence[str] = ()) -> str:
         """Point view ``layer.table`` at this run's table; ``columns`` adds descriptions.
 
-        ``source_layer`` names the snapshot folder when it differs from the view's schema.
+        ``path`` names the Parquet folder when it is not this run's copy of the table,
+        ``select`` the columns to show when the folder holds more.
         """
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        path = self.path(source_layer or layer, table).replace("`", "``")
+        path = (path or self.path(layer, table)).replace("`", "``")
         column_list = ""
         if columns:
             parts = [f"`{c}` COMMENT '{d.replace(chr(39), chr(39) * 2)}'" for c, d in columns]
             column_list = " (" + ", ".join(parts) + ")"
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table}{column_list} AS "
-                       f"SELECT * FROM parquet.`{path}`")
+                       f"SELECT {', '.join(select) or '*'} FROM parquet.`{path}`")
         return f"{layer}.{table}"
 
     def record_audit(self, results: Sequence[WriteResult]) -> DataFrame:
-        """Append one audit row per write to ``<root>/audit`` and return them."""
+        """Append one audit row per write to the audit and return them."""
         now = F.current_timestamp().cast("timestamp_ntz")
-        rows = [(self.run_id, r.layer, r.table, r.rows, float(r.seconds), r.status, r.error, None)
+        rows = [(self.run_id, r.layer, r.table, r.rows, float(r.seconds), r.status, r.error, None, r.rejected)
                 for r in results]
         audit = self.spark.createDataFrame(rows, AUDIT_SCHEMA).withColumn("recorded_at", now)
-        audit.write.mode("append").parquet(f"{self.root}/audit")
+        audit.write.mode("append").parquet(self.audit_path)
         return audit
 
+    def audit(self) -> DataFrame:
+        """Every recorded write, with the columns of ``AUDIT_SCHEMA``."""
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+
 
 def table_scan(spark: SparkSession, table: str, columns: Sequence[str] | dict[str, str]) -> DataFrame:
     """Read a published table or view (``layer.table``), selecting and renaming columns.

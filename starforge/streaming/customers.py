@@ -7,13 +7,13 @@ plus the batch, which is associative, commutative and idempotent: the
 result is the same whatever the split or order of the batches, and merging
 a batch again changes nothing.
 
-Records are spread over a fixed number of hash buckets of the customer id.
-A merge reads only the buckets its batch touches and writes their new
-content as ``v=<batch id>/bucket=<b>``; untouched buckets are not rewritten,
-so the cost of a batch follows the batch, not the table.  A version counts
-once its ``_SUCCESS`` marker exists; readers take, per bucket, the newest
-complete version, so earlier content stays readable while a merge runs and
-a replayed batch simply rewrites its own version.
+Batches are numbered from 0 without gaps.  Batch ``n`` is written to
+``v=<n>/from=<m>``, which holds the winners of batches ``m`` to ``n``: the
+batch absorbs the folders just before it as long as they are not much larger
+than itself.  So a small batch leaves a large table alone, every record is
+rewritten a logarithmic number of times, and a reader finds all records in a
+logarithmic number of folders, following ``from`` back to the first batch.
+Finished folders never change; a replayed batch rewrites only its own.
 """
 
 from __future__ import annotations
@@ -29,59 +29,63 @@ from starforge.schemas import BRONZE
 
 _COLUMNS = BRONZE["crm_cust_info"].fieldNames()
 
-# Hash buckets of the customer id; fixed for the life of a table.
-BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("cst_id"), F.lit(BUCKETS)).cast("int")
+# A batch absorbs an earlier folder with at most this many times its own records.
+GROWTH = 2
 
 
 def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    fs, jpath = _hadoop(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def _bucket_paths(spark: SparkSession, folder: str, before: int | None = None) -> dict[int, str]:
-    """Per bucket, the folder of its newest complete version (below ``before`` if given)."""
-    latest: dict[int, str] = {}
-    for v in _versions(spark, folder):
-        if before is not None and v >= before:
-            continue
-        fs, vpath = _hadoop(spark, f"{folder}/v={v}")
-        for status in fs.listStatus(vpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                latest[int(name[len("bucket="):])] = f"{folder}/v={v}/{name}"
-    return latest
+def _first_batch(spark: SparkSession, folder: str, version: int) -> int | None:
+    """The first batch that ``version`` holds, or None while it is missing or unfinished."""
+    fs, jpath = _hadoop(spark, f"{folder}/v={version}")
+    if fs.exists(jpath):
+        for status in fs.listStatus(jpath):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                return int(status.getPath().getName().removeprefix("from="))
+    return None
+
+
+def _latest(spark: SparkSession, folder: str) -> int:
+    """The newest finished version (-1 without any), found by doubling and halving steps."""
+    def done(version: int) -> bool:
+        return _first_batch(spark, folder, version) is not None
+
+    low, high = -1, 0
+    while done(high):
+        low, high = high, high * 2 + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if done(middle) else (low, middle)
+    return low
+
+
+def stored_parts(spark: SparkSession, folder: str, version: int | None = None) -> list[tuple[int, str]]:
+    """First batch and path of the folders that hold all batches up to ``version``, newest first."""
+    last, parts = _latest(spark, folder) if version is None else version, []
+    while last >= 0:
+        first = _first_batch(spark, folder, last)
+        if first is None:
+            raise FileNotFoundError(f"batch {last} is missing under {folder}")
+        parts.append((first, f"{folder}/v={last}/from={first}"))
+        last = first - 1
+    return parts
 
 
 def merge_batch(spark: SparkSession, folder: str, batch: DataFrame, version: int) -> None:
     """Merge ``batch`` (raw bronze records) into the table, as version ``version``."""
-    incoming = batch.select(*_COLUMNS).where(F.col("cst_id").isNotNull()).withColumn("bucket", _bucket())
-    # The touched buckets are at most BUCKETS values.
-    touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
-    earlier = _bucket_paths(spark, folder, before=version)
-    paths = [earlier[b] for b in sorted(touched) if b in earlier]
-    if paths:
-        stored = spark.read.parquet(*paths).select(*_COLUMNS).withColumn("bucket", _bucket())
-        incoming = stored.unionByName(incoming)
-    merged = latest_per_key(incoming, ["cst_id"], "cst_create_date")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("bucket").parquet(f"{folder}/v={version}"))
+    merged = batch.select(*_COLUMNS).where(F.col("cst_id").isNotNull())
+    rows, first = merged.count(), version
+    for start, path in stored_parts(spark, folder, version - 1):
+        stored = spark.read.schema(BRONZE["crm_cust_info"]).parquet(path)
+        size = stored.count()
+        if size > GROWTH * rows:
+            break
+        merged, rows, first = merged.unionByName(stored), rows + size, start
+    latest_per_key(merged, ["cst_id"], "cst_create_date") \
+        .write.mode("overwrite").parquet(f"{folder}/v={version}/from={first}")
 
 
 def merge_customer_batches(records: DataFrame, folder: str, checkpoint: str,
@@ -97,10 +101,7 @@ def merge_customer_batches(records: DataFrame, folder: str, checkpoint: str,
 
 def read_merged_customers(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
     """The current customers, cleansed as the silver customer table."""
-    paths = _bucket_paths(spark, folder)
+    paths = [path for _, path in stored_parts(spark, folder)]
     if not paths:
-        if _versions(spark, folder):
-            return silver.customers(spark.createDataFrame([], BRONZE["crm_cust_info"]), as_of)
         raise FileNotFoundError(f"no merged customer version under {folder}")
-    raw = spark.read.parquet(*paths.values()).select(*_COLUMNS)
-    return silver.customers(raw, as_of)
+    return silver.customers(spark.read.schema(BRONZE["crm_cust_info"]).parquet(*paths), as_of)

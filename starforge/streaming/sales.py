@@ -34,6 +34,10 @@ def silver_sales_stream(lines: DataFrame, as_of: dt.datetime, output: str, check
     return writer.start(output)
 
 
+_PARTIALS = "sls_ord_num string, revenue long, units long, month date"
+_MONTHLY = "revenue long, units long, orders long, month date"
+
+
 def _month_partials(batch: DataFrame) -> DataFrame:
     """Per (month, order): lines, and sums of sales and units (NULL when all NULL)."""
     return batch.groupBy(sf.month_start("sls_order_dt").alias("month"), "sls_ord_num").agg(
@@ -65,10 +69,8 @@ def monthly_sales_stream(lines: DataFrame, as_of: dt.datetime, folder: str, chec
         batch_folder = f"{partials_path}/batch_id={batch_id}"
         _month_partials(batch).write.mode("overwrite").partitionBy("month").parquet(batch_folder)
         # The months a batch touches are bounded by the calendar.
-        touched = [r[0] for r in spark.read.parquet(batch_folder).select("month").distinct().collect()]
-        if not touched:
-            return
-        everything = spark.read.parquet(partials_path)
+        touched = [r[0] for r in spark.read.schema(_PARTIALS).parquet(batch_folder).select("month").distinct().collect()]
+        everything = spark.read.schema(_PARTIALS).parquet(partials_path)
         wanted = F.col("month").isin([m for m in touched if m is not None])
         if None in touched:
             wanted = wanted | F.col("month").isNull()
@@ -83,5 +85,4 @@ def monthly_sales_stream(lines: DataFrame, as_of: dt.datetime, folder: str, chec
 
 def read_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The current monthly table: ``month, revenue, units, orders``."""
-    monthly = spark.read.parquet(f"{folder}/monthly")
-    return monthly.select(F.col("month").cast("date").alias("month"), "revenue", "units", "orders")
+    return spark.read.schema(_MONTHLY).parquet(f"{folder}/monthly").select("month", "revenue", "units", "orders")

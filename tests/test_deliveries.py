@@ -48,3 +48,23 @@ def test_forecasts_reach_past_a_year_and_keep_the_growth(spark):
     monthly = spark.createDataFrame([("Bikes", m, r) for m, r in months], "category string, month date, revenue long")
     rows = {r.month: r.forecast_revenue for r in forecast_revenue(monthly, 18).collect()}
     assert len(rows) == 18 and rows[dt.date(2022, 1, 1)] == 900 and rows[dt.date(2023, 6, 1)] == 2700
+
+
+def test_a_delivery_reaches_the_published_star(spark, tmp_path):
+    folder = copy_tables(tmp_path / "in", ["landing_lines"])
+    assert jobs.refresh_from_delivery(spark, folder).count() == spark.table("gold.fact_sales").count() > 2
+    # A delivery made up for the test: one sale of a delivered product to an unknown customer, and a bad line.
+    header = "header"
+    files = {"sales_details_001.csv": [header, "SO1,BK-1,7,20240105,20240106,20240107,10,2,5", "SO2,BK-1"],
+             "prd_info_001.csv": [header, "1,AB-CD-BK-1,Bike,3,R,2020-01-01 00:00:00,"]}
+    lines = [(name, i + 1, line) for name, texts in files.items() for i, line in enumerate(texts)]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string") \
+        .write.mode("overwrite").parquet(f"{folder}/landing_lines.parquet")
+    row = jobs.refresh_from_delivery(spark, folder).collect()
+    assert [(r.order_number, r.product_name, r.sales_amount, r.customer_number) for r in row] == [("SO1", "Bike", 10, None)]
+    assert spark.table("gold.fact_sales").count() == 1 and spark.table("silver.silver_customers").count() == 0
+    store = jobs.warehouse(spark, folder).store
+    loads = {r.table_name: (r.rows, r.rejected) for r in store.audit().where(f"run_id = '{store.run_id}'").collect()}
+    assert loads["crm_sales_details"] == (1, 1) and loads["erp_loc_a101"] == (0, 0)
+    written = {r.table_name for r in store.audit().collect()}
+    assert {"silver_sales", "dim_products", "fact_sales"} <= written

@@ -79,7 +79,7 @@ def test_customer_merge_is_order_independent_and_idempotent(spark):
             merge_batch(spark, folder, spark.read.parquet(slices[i]), version)
         assert normalised(read_merged_customers(spark, folder, AS_OF).collect()) == want
     # Re-applying a batch changes nothing.
-    merge_batch(spark, f"{scratch}/forward", spark.read.parquet(slices[1]), 10)
+    merge_batch(spark, f"{scratch}/forward", spark.read.parquet(slices[1]), 4)
     assert normalised(read_merged_customers(spark, f"{scratch}/forward", AS_OF).collect()) == want
 
 
@@ -96,18 +96,47 @@ def test_customer_merge_stream(spark):
     assert normalised(read_merged_customers(spark, f"{scratch}/table", AS_OF).collect()) == normalised(want.collect())
 
 
-def test_customer_merge_rewrites_only_touched_buckets(spark):
-    from starforge.streaming.customers import BUCKETS, _bucket_paths
+def test_small_customer_batches_leave_the_stored_table_alone(spark):
+    from starforge.streaming.customers import stored_parts
 
     bronze = read_bronze(spark, data_dir("odd"), "crm_cust_info")
     folder = tempfile.mkdtemp(prefix="merge-") + "/table"
     merge_batch(spark, folder, bronze, 0)
-    first = _bucket_paths(spark, folder)
-    assert len(first) == BUCKETS
+    first = stored_parts(spark, folder)
     one = bronze.where(F.col("cst_id") == bronze.where(F.col("cst_id").isNotNull()).first()["cst_id"])
-    merge_batch(spark, folder, one, 1)
-    second = _bucket_paths(spark, folder)
-    changed = [b for b in second if second[b] != first[b]]
-    assert len(changed) == 1
+    for version in range(1, 6):
+        merge_batch(spark, folder, one, version)
+    parts = stored_parts(spark, folder)
+    assert parts[-1] == first[0] and len(parts) <= 3
     want = silver.customers(bronze.where(F.col("cst_id").isNotNull()), AS_OF)
     assert normalised(read_merged_customers(spark, folder, AS_OF).collect()) == normalised(want.collect())
+
+
+def _append(df, folder, name):
+    """Add ``df`` to a folder table as one more file."""
+    df.coalesce(1).write.parquet(f"{folder}-{name}")
+    os.makedirs(folder, exist_ok=True)
+    part = next(n for n in os.listdir(f"{folder}-{name}") if n.endswith(".parquet"))
+    os.replace(f"{folder}-{name}/{part}", f"{folder}/{name}.parquet")
+
+
+def test_streamed_tables_continue_with_appended_files(spark, tmp_path):
+    """Opened anew, each registered stream takes up only the new file, and a file without rows does no harm."""
+    from starforge.plans import jobs, refresh
+
+    source = str(tmp_path / "source")
+    sales = read_bronze(spark, data_dir("odd"), "crm_sales_details")
+    people = read_bronze(spark, data_dir("odd"), "crm_cust_info")
+    for i, part in enumerate((sales.where("false"), sales.where("sls_quantity = 1"),
+                              sales.where("sls_quantity IS NULL OR sls_quantity <> 1"))):
+        _append(part, f"{source}/crm_sales_details.parquet", f"f{i}")
+        _append(people.where(F.pmod(F.xxhash64("cst_id"), F.lit(3)) == i), f"{source}/crm_cust_info.parquet", f"f{i}")
+        refresh._OPEN.clear()  # as in a new session
+        lines = jobs.stream_silver_sales(spark, source)
+        months = jobs.stream_monthly_sales(spark, source)
+        merged = jobs.merge_customer_updates(spark, source)
+    wanted = silver.sales(sales, AS_OF)
+    assert normalised(lines.collect()) == normalised(wanted.collect())
+    assert spark.table("silver.silver_sales").count() == lines.count()
+    assert sum(r["revenue"] or 0 for r in months.collect()) == wanted.agg(F.sum("sls_sales")).first()[0]
+    assert normalised(merged.collect()) == normalised(silver.customers(people, AS_OF).collect())
