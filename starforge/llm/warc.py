@@ -40,8 +40,9 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     Of rows with equal payloads of at least ``least_bytes`` bytes, that with the
     largest ``key`` becomes a response and the others revisits that refer to it;
     smaller payloads are responses all.  Null payloads count as empty, a null
-    ``url`` leaves out its header line, and other columns are ignored.  ``key``
-    must be unique.  ``date`` is the capture time that the headers state.
+    ``url`` or ``key`` leaves out its header line, and other columns are ignored.
+    Rows that repeat a key get a record each; those that also repeat its payload
+    are alike in type.  ``date`` is the capture time that the headers state.
     """
     rows = pages.select(pages[key].alias("key"), pages[url].cast("string").alias("url"),
                         F.coalesce(pages[payload].cast("binary"), F.lit(b"")).alias("payload"))
@@ -63,7 +64,8 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
         F.lit(END), F.col("http"))
     (facts.join(first, "digest").withColumn("revisit", revisit).withColumn("http", http)
      .select("key", "digest", header.cast("binary").alias("header")).write.parquet(f"{folder}/headers"))
-    (rows.join(first.select(F.col("original").alias("key"), "digest"), "key")
+    stored = rows.select("key", "payload", F.sha2("payload", 256).alias("digest"))
+    (stored.join(first, (stored["digest"] == first["digest"]) & stored["key"].eqNullSafe(first["original"]), "left_semi")
      .select("digest", "payload").write.parquet(f"{folder}/payloads"))
 
 
@@ -91,7 +93,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     key = lambda name: F.regexp_extract(_line(name), "^<urn:record:(.*)>$", 1)
     measured = _verified(spark, folder).select(
         "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"))
+        base32_sha1(F.col("payload")).alias("payload_digest")).dropDuplicates(["digest"])  # of repeated rows
     headers = spark.read.parquet(f"{folder}/headers").select(
         "digest", key("WARC-Record-ID").alias("key"), key("WARC-Refers-To").alias("refers_to"),
         _line("WARC-Target-URI").alias("url"), _line("WARC-Type").alias("record_type"))
@@ -101,7 +103,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record's original bytes: ``key``, ``header``, ``payload`` and the whole WARC ``record``."""
     body = F.when(_line("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return (spark.read.parquet(f"{folder}/headers").join(_verified(spark, folder), "digest")
+    payloads = _verified(spark, folder).dropDuplicates(["digest"])  # of repeated rows
+    return (spark.read.parquet(f"{folder}/headers").join(payloads, "digest")
             .select("key", "header", "payload", F.concat("header", body).alias("record")))
 
 
