@@ -77,6 +77,7 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                         (F.col("upto") - F.col("size")).alias("before"))).checkpoint()
     last = rows.join(checked_broadcast(cuts, 100_000), _same("source", "of")
                      & (F.shiftright("key", shift) == F.col("prefix")))
+    last = last.groupBy("of", "whole", "rest", "before", "key", "id").agg(F.sum("size").alias("size"))
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("key", "id"))
     return (last.withColumn("upto", upto)
             .where((F.col("rest") < F.col("upto")) & (F.col("rest") >= F.col("upto") - F.col("size")))
@@ -115,7 +116,9 @@ def plan_mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = W
     its source) and ``taken`` (its size times the passes that take it).
     Documents are taken whole, so a source's total differs from its target by
     less than a document.  Null texts have no words and null sources form one
-    source; ``key`` must be unique.  The same rows and seed give the same mix.
+    source.  Rows of a source that share a ``key`` are taken or left together,
+    and so count as one document; rows without a key are taken by whole passes
+    only.  The same rows and seed give the same mix.
     """
     rows = docs.select(docs[key].alias("id"), docs[source].alias("source"), docs[text].alias("text"))
     return _with_passes(rows, share, weights, epochs, "id", "text", "source", seed).select(
