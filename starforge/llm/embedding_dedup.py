@@ -118,7 +118,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, key: str
     that is its own).  Vectors without a label, null vectors, zero vectors and
     vectors with a null or non-finite component are linked with nothing, and
     vectors of different length are never linked.  ``key`` must be a unique
-    integer; other columns are ignored.
+    integer; a vector without one is linked only with its exact copies, and kept
+    unless one of them has a key.  Other columns are ignored.
     """
     rows = vectors.select(vectors[key].cast("long").alias("key"), vectors[vector].cast("array<double>").alias("vector"),
                           vectors[label].alias("label"))
@@ -164,4 +165,4 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, key: str
     return (rows.join(known, (rows["label"] == known["of"]) & (rows["vector"] == known["same"]), "left")
             .select(F.col("key").cast(kind).alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "key").cast(kind).alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.col("component_id").isNull())))

@@ -113,8 +113,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     members of both sets together.  Returns ``key``, ``n_shingles``,
     ``component_id`` (the smallest key that links reach, its own included) and
     ``kept`` (whether that is its own).  Null and blank texts have an empty set
-    and are linked with nothing.  ``key`` must be a unique integer; other
-    columns are ignored.
+    and are linked with nothing.  ``key`` must be a unique integer; rows without
+    one are kept unless they repeat a row that has one.  Other columns are ignored.
     """
     rows = docs.select(docs[key].cast("long").alias("key"), docs[text].cast("string").alias("text"))
 
@@ -164,7 +164,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     return (signed.join(component, "digest", "left")
             .select(F.col("key").cast(docs.schema[key].dataType).alias(key), "n_shingles",
                     F.coalesce("component", "key").cast(docs.schema[key].dataType).alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.col("component_id").isNull())))
+
+
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """The documents of ``docs`` without near duplicates, with all their columns.
+
+    Of each group that :func:`near_duplicates` finds, the document with the
+    smallest ``key`` stays.  Of rows that repeat both key and text one stays.
+    Documents without a key and blank documents all stay.
+    """
+    ids = (near_duplicates(docs, key, text, words, percent).where("n_shingles > 0")
+           .groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+           .where(F.col(key).isNotNull() & (~F.col("kept") | (F.col("n") > 1))).checkpoint())
+    kept = docs.join(ids.where(~F.col("kept")).select(key), key, "left_anti").select(*docs.columns)
+    repeated = ids.where("kept").select(key)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key, text]).select(*docs.columns)
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionByName(once)
 
 
 def _remaining_links(near: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

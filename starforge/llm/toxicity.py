@@ -174,7 +174,8 @@ def fit(texts: dict[int, list[str]], clean_share: float) -> ToxicityModel:
     """Learn the lexicon from two thirds of the texts and the curve from the rest.
 
     ``clean_share`` is the share of label 0 among all labelled texts, by which
-    the curve is weighted.  A model that has seen no texts finds nothing toxic.
+    the curve is weighted.  A text without any lexicon entry is never called
+    toxic, so a model that has seen few texts or none keeps them all.
     """
     texts = {label: one_of_each(texts.get(label, [])) for label in (0, 1)}
     part = lambda keep: {label: [t for i, t in enumerate(texts[label]) if keep(i % 3)] for label in texts}
@@ -191,6 +192,7 @@ def fit(texts: dict[int, list[str]], clean_share: float) -> ToxicityModel:
         slope = x.T @ (weight * (p - y)) + 1e-4 * curve
         curve -= np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + 1e-4 * np.eye(3), slope)
     model.curve = curve if len(y) else np.array([-5.0, 0.0, 0.0])
+    model.curve[0] = min(model.curve[0], -0.1)
     model.found.clear()
     return model
 
