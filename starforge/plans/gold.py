@@ -158,8 +158,12 @@ def sales_with_category(sales: DataFrame, dim_prd: DataFrame) -> DataFrame:
 
 
 def revenue_by_category_year(sales: DataFrame, dim_prd: DataFrame) -> DataFrame:
-    """Revenue and units per product category and order year (NULL groups kept)."""
-    rows = sales_with_category(sales, dim_prd)
-    return rows.groupBy(F.col("category"), F.year("sls_order_dt").alias("order_year")).agg(
+    """Revenue and units per product category and order year (NULL groups kept).
+
+    Lines are summed per product and year before the lookup, so only those sums are joined.
+    """
+    sums = sales.groupBy("sls_prd_key", F.year("sls_order_dt").alias("order_year")).agg(
+        F.sum("sls_sales").alias("sls_sales"), F.sum("sls_quantity").alias("sls_quantity"))
+    return sales_with_category(sums, dim_prd).groupBy("category", "order_year").agg(
         F.sum("sls_sales").cast("long").alias("revenue"),
         F.sum("sls_quantity").cast("long").alias("units"))
