@@ -3,7 +3,8 @@
 Digits and signs in place of letters, signs or blanks between letters and
 repeated letters are undone first: a disguised word is a lattice of letters it
 may stand for, and the path that a character language model finds likeliest is
-taken.  The restored words are then looked up in a lexicon of words and word
+taken.  Letters written one by one may be several words, so there the lattice
+also has word breaks.  The restored words are then looked up in a lexicon of words and word
 beginnings learned from labelled texts.
 """
 
@@ -27,41 +28,56 @@ STAND_INS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SWAP_COST, SKIP_COST, REPEAT_COST = 1.0, 0.7, 0.7
 LOSE_COST = 12.0  # skipping a sign that may stand for a letter
-SPACED_OUT = re.compile(r" \S(?: \S){2,}(?!\S)")
 TRIPLE = re.compile(r"(.)\1\1")
 SIGNS = string.punctuation + "¡¿«»„“”‘’…–—"
 PLAIN_SIGNS = "".join(set(SIGNS) - set(STAND_INS))
+# Three or more characters in a row that stand alone, each with any signs around it.
+_SIGN = f"[{re.escape(SIGNS)}]"
+_ALONE = rf"(?:{_SIGN}*+[^\s{re.escape(SIGNS)}]{_SIGN}*+|{_SIGN}++)(?!\S)"
+SPACED_OUT = re.compile(rf"(?<!\S){_ALONE}(?:\s++{_ALONE}){{2,}}+")
+HISTORY = 4
 PREFIXES = (4, 5, 6)
 LEAST_PREFIX = PREFIXES[0]
 CACHED_WORDS = 150_000
+CACHED_COSTS = 300_000
 
 
 class CharacterModel:
-    """Probability of a letter after the two before it, smoothed by shorter histories."""
+    """Probability of a letter after up to ``HISTORY`` characters before it, smoothed by shorter histories.
+
+    A blank stands before and after every word.
+    """
 
     def __init__(self, words: Counter):
         self.counts, self.totals = defaultdict(float), defaultdict(float)
         for word, n in words.items():
-            padded = f"  {word} "
-            for i in range(2, len(padded)):
-                for history in (padded[i - 2:i], padded[i - 1], ""):
-                    self.counts[history, padded[i]] += n
-                    self.totals[history] += n
+            padded = f" {word} "
+            for i in range(1, len(padded)):
+                for start in range(max(i - HISTORY, 0), i + 1):
+                    self.counts[padded[start:i + 1]] += n
+                    self.totals[padded[start:i]] += n
         self.known: dict[tuple[str, str], float] = {}
 
     def cost(self, history: str, letter: str) -> float:
         """Negative log-probability."""
         if (history, letter) not in self.known:
             p = 1e-4
-            for h in ("", history[1:], history):
-                p = (self.counts.get((h, letter), 0.0) + 3 * p) / (self.totals.get(h, 0.0) + 3)
+            for start in range(len(history), -1, -1):
+                h = history[start:]
+                p = (self.counts.get(h + letter, 0.0) + 3 * p) / (self.totals.get(h, 0.0) + 3)
+            if len(self.known) >= CACHED_COSTS:
+                self.known.clear()
             self.known[history, letter] = -math.log(p)
         return self.known[history, letter]
 
     def restore(self, token: str) -> str:
-        """The likeliest letters that ``token`` stands for, by Viterbi decoding."""
-        best: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}  # by the last two letters: cost and path
-        for i, sign in enumerate(token):
+        """The likeliest letters that ``token`` stands for, by Viterbi decoding.
+
+        A blank in it is left out or ends a word; where there are blanks, signs may end words too.
+        """
+        breaks = f" {SIGNS}" if " " in token else ""
+        best: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}  # by the last characters: cost and path
+        for sign in token:
             step: dict[str, tuple[float, tuple]] = {}
 
             def offer(state: str, cost: float, path: tuple) -> None:
@@ -70,20 +86,30 @@ class CharacterModel:
 
             letter = sign.isalpha()
             for state, (cost, path) in best.items():
+                if sign in breaks and state != " ":
+                    offer(" ", cost + self.cost(state, " ") + (0 if sign == " " else SKIP_COST), (path, " "))
+                if sign == " ":
+                    offer(state, cost, path)
+                    continue
                 for out in sign if letter else STAND_INS.get(sign, ""):
-                    offer(state[1] + out, cost + self.cost(state, out) + (0 if letter else SWAP_COST), (path, out))
+                    offer((state + out)[-HISTORY:], cost + self.cost(state, out) + (0 if letter else SWAP_COST), (path, out))
                 if not letter:
                     offer(state, cost + (LOSE_COST if sign in STAND_INS else SKIP_COST), path)
-                elif i and sign == state[1]:
+                elif sign == state[-1]:
                     offer(state, cost + REPEAT_COST, path)
             best = step
-        path = min((cost + self.cost(state, " "), path) for state, (cost, path) in best.items())[1]
+        path = min((cost + (self.cost(state, " ") if state != " " else 0), i, path)
+                   for i, (state, (cost, path)) in enumerate(best.items()))[2]
         letters = []
         while path:
             path, letter = path
             letters.append(letter)
         return "".join(reversed(letters))
 
+    def restore_spaced(self, stretch: str) -> list[str]:
+        """The likeliest words that characters written one by one stand for."""
+        return self.restore(" ".join(t.strip(SIGNS) or t for t in stretch.split())).split()
+
 
 def disguised(word: str) -> bool:
     """Whether a word, without signs around it, holds anything but single and double letters."""
@@ -121,7 +147,8 @@ class ToxicityModel:
         """1, the strongest weight, and the sum of the weights of all distinct entries, damped."""
         text = text.lower()
         tokens = set(text.split())
-        tokens.update(m.replace(" ", "") for m in SPACED_OUT.findall(" " + text))
+        for stretch in SPACED_OUT.findall(text):
+            tokens.update(self.characters.restore_spaced(stretch))
         found = self.found
         hits = {found[t] if t in found else self.look_up(t) for t in tokens} - {None}
         weights = [w for _, w in hits]

@@ -129,6 +129,23 @@ def test_toxicity_of_held_out_and_disguised_texts(spark, table):
     assert toxicity.fit({}, 0.0).score(["anything", ""]).max() < 0.5
 
 
+@pytest.fixture(scope="module")
+def insults():
+    # A small vocabulary and lexicon, made up for the test.
+    known = Counter("you are a an the this what of and is it no one but all hello butter letter".split() * 50)
+    lexicon = dict.fromkeys(["idiot", "moron", "worthless"], 4.0)
+    return toxicity.ToxicityModel(toxicity.CharacterModel(known + Counter({w: 50 for w in lexicon})), lexicon, np.array([-5.0, 1, 2]))
+
+
+@pytest.mark.parametrize("text, found", [
+    ("you are a i d i o t and", 1), ("an i d i o t m o r o n", 2), ("what a m o r o n.", 1), ("(i d i o t), you", 1),
+    ("y o u a r e a n i d i o t !", 1), ("i d i o t ! y o u", 1), ("w 0 r t h l e s s", 1), ("m\no\nr\no\nn", 1),
+    ("i t i s a l l o f i t", 0), ("- - - | | | 1 2 3", 0)])
+def test_insults_in_stretches_of_single_letters(insults, text, found):
+    # Insults in disguise, made up for the test.
+    assert insults.features(text)[2] == pytest.approx(math.log1p(4.0 * found))
+
+
 def test_word_model_counts_and_improves_on_frequencies(spark, table):
     docs = table("documents").select("doc_id", "text").union(
         spark.createDataFrame([(-1, None), (-2, ""), (-3, "neverseenword")], "doc_id long, text string"))
