@@ -28,7 +28,7 @@ STAND_INS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SWAP_COST, SKIP_COST, REPEAT_COST = 1.0, 0.7, 0.7
 LOSE_COST = 12.0  # skipping a sign that may stand for a letter
-TRIPLE = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1+")
 SIGNS = string.punctuation + "¡¿«»„“”‘’…–—"
 PLAIN_SIGNS = "".join(set(SIGNS) - set(STAND_INS))
 # Three or more characters in a row that stand alone, each with any signs around it.
@@ -112,8 +112,8 @@ class CharacterModel:
 
 
 def disguised(word: str) -> bool:
-    """Whether a word, without signs around it, holds anything but single and double letters."""
-    return not word.isalpha() or TRIPLE.search(word) is not None
+    """Whether a word, without signs around it, holds anything but letters, or a letter twice in a row."""
+    return not word.isalpha() or REPEATED.search(word) is not None
 
 
 def entries(word: str) -> set[str]:
@@ -127,13 +127,20 @@ class ToxicityModel:
     def __init__(self, characters: CharacterModel, lexicon: dict[str, float], curve: np.ndarray):
         self.characters, self.lexicon, self.curve = characters, lexicon, curve
         self.beginnings = {e[:LEAST_PREFIX].rstrip("-") for e in lexicon}
+        self.single = {REPEATED.sub(r"\1", b) for b in self.beginnings}
         self.found: dict[str, tuple[str, float] | None] = {}
 
+    def may_hold(self, word: str) -> bool:
+        """Whether the lexicon has a beginning like the word's, apart from repeated letters."""
+        single = REPEATED.sub(r"\1", word)
+        return not word.isalpha() or any(single[:n] in self.single for n in range(1, LEAST_PREFIX + 1))
+
     def look_up(self, token: str) -> tuple[str, float] | None:
         """The strongest lexicon entry for a token as written or restored."""
         core = token.rstrip(SIGNS).lstrip(PLAIN_SIGNS)  # a sign in front may stand for a letter
         bare = core.lstrip(SIGNS)
-        forms = [self.characters.restore(core)] if core and disguised(core) else []
+        hidden = core and core not in self.lexicon and disguised(core) and self.may_hold(core)
+        forms = [self.characters.restore(core)] if hidden else []
         hits = [(self.lexicon[e], e) for form in {bare, *forms} if form[:LEAST_PREFIX] in self.beginnings
                 for e in entries(form) if e in self.lexicon]
         found = (max(hits)[1], max(hits)[0]) if hits else None

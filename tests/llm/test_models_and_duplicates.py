@@ -146,6 +146,14 @@ def test_insults_in_stretches_of_single_letters(insults, text, found):
     assert insults.features(text)[2] == pytest.approx(math.log1p(4.0 * found))
 
 
+@pytest.mark.parametrize("text, found", [
+    ("you idiiot", 1), ("moronn", 1), ("an iidiot", 1), ("mmoorroonn", 1), ("worthlesss", 1), ("worthless", 1), ("wworthless!", 1),
+    ("hello all of the butter", 0)])
+def test_insults_with_repeated_letters(insults, text, found):
+    # Misspelt insults, made up for the test.
+    assert insults.features(text)[2] == pytest.approx(math.log1p(4.0 * found))
+
+
 def test_word_model_counts_and_improves_on_frequencies(spark, table):
     docs = table("documents").select("doc_id", "text").union(
         spark.createDataFrame([(-1, None), (-2, ""), (-3, "neverseenword")], "doc_id long, text string"))
