@@ -3,8 +3,9 @@
 One interpolated Kneser-Ney model per language predicts every letter of a word
 from up to three before it.  The models are kept together as sorted arrays of
 n-gram hashes with one log-probability per language.  A text gets the language
-with the lowest cross-entropy per character; a text that even this language
-explains far worse than it did its own held-back texts is rejected.
+with the lowest cross-entropy per character; a text is rejected if this lies
+nearer to that of texts in other languages than to that of the language's own,
+unless a good part of its passages are in the language.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from starforge.llm.samples import balanced_texts
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
-# Accepted cross-entropy against that of held-back texts.  Texts with long foreign or random
-# passages stay below; texts without any words of the language are well above.
-TOLERANCE = 2.0
+HELD_BACK = 5  # one text in so many sets the limits for rejection
+# Short texts vary more around their language's mean: four times a letter's deviation, over the root of the letters.
+SPREAD = 5.0
+PASSAGE, OWN_PASSAGES = 100, 0.25  # characters, and the share of such passages that keeps a text with foreign ones
 
 
 @lru_cache(1)
@@ -91,8 +93,8 @@ class LanguageModels:
     floor: float                 # log-probability of a character never seen
     limits: np.ndarray           # highest accepted cross-entropy by language
 
-    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Total log-probability by text and language, and the number of characters."""
+    def running(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability by language of all characters before each position, and where each text starts."""
         chars, bounds = characters(texts)
         total = np.zeros((len(chars), len(self.languages)), np.float32)
         grams, before = ngrams(chars), contexts(chars)
@@ -105,30 +107,62 @@ class LanguageModels:
                 at, hit = find(self.contexts[n - 1], before[n - 1][left])
                 total[left[hit]] += self.backoff[n - 1][at[hit]]
         total[left] += self.floor
-        sums = np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(total, axis=0, dtype=np.float64)])
-        return sums[bounds[1:]] - sums[bounds[:-1]], np.diff(bounds)
+        return np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(total, axis=0, dtype=np.float64)]), bounds
+
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Total log-probability by text and language, and the number of characters."""
+        sums, bounds = self.running(texts)
+        return np.diff(sums[bounds], axis=0), np.diff(bounds)
 
     def identify(self, texts: list[str]) -> list[tuple[str, float, float | None, bool]]:
         """Language, its probability against the others, cross-entropy, and whether the text is rejected."""
         if not self.languages:
             return [(UNKNOWN, 0.0, None, not n) for n in np.diff(characters(texts)[1])]
-        total, n = self.score(texts)
+        sums, bounds = self.running(texts)
+        total, n = np.diff(sums[bounds], axis=0), np.diff(bounds)
         best = total.argmax(axis=1)
         rows = np.arange(len(texts))
         probability = 1 / np.exp(total - total[rows, best][:, None]).sum(axis=1)
         entropy = -total[rows, best] / np.maximum(n, 1)
-        # Short texts vary more around their language's mean.
-        reject = entropy > self.limits[best] * (1 + 5 / np.sqrt(np.maximum(n, 1)))
+        reject = entropy > self.limits[best] + SPREAD / np.sqrt(np.maximum(n, 1))
+        for i in np.flatnonzero(reject & (n >= PASSAGE)):
+            passages = -np.diff(sums[bounds[i]:bounds[i + 1] + 1:PASSAGE, best[i]]) / PASSAGE
+            reject[i] = np.mean(passages <= self.limits[best[i]]) < OWN_PASSAGES
         return [(self.languages[b], float(p), float(h), bool(r)) if k else (UNKNOWN, 0.0, None, True)
                 for b, p, h, r, k in zip(best, probability, entropy, reject, n)]
 
 
+def rejection_limits(models: LanguageModels, held: list[list[str]]) -> np.ndarray:
+    """The highest accepted cross-entropy of each language, from held-back texts of every language.
+
+    The limit lies halfway between the language's own texts and the nearest of
+    what its model has not learned: texts of each other language, and its own
+    with their letters in random order, which stand for unknown languages of
+    the same script.  Where another language is so close that this would reject the language's
+    own texts, 99 per cent of them set the limit.
+    """
+    def entropies(texts: list[str]) -> np.ndarray:
+        total, n = models.score(texts)
+        return -total[n > 0] / n[n > 0, None]
+
+    rng = np.random.default_rng(7)
+    limits = np.full(len(held), np.inf)
+    found = [entropies(texts) for texts in held]
+    for i, texts in enumerate(held):
+        if len(found[i]):
+            own = found[i][:, i]
+            mixed = entropies(["".join(rng.permutation(list(t))) for t in texts])[:, i]
+            unlearned = min(np.median(x) for x in [mixed, *[f[:, i] for j, f in enumerate(found) if j != i and len(f)]])
+            limits[i] = max((np.median(own) + unlearned) / 2, np.quantile(own, 0.99))
+    return limits
+
+
 def fit(texts: dict[str, list[str]]) -> LanguageModels:
-    """Models of the languages in ``texts``; every tenth text only sets the limit for rejection."""
+    """Models of the languages in ``texts``; every fifth text only sets the limits for rejection."""
     languages = [x for x in texts if texts[x]]
     counted, seen = [], set()
     for language in languages:
-        own = [t for i, t in enumerate(texts[language]) if i % 10 or len(texts[language]) < 10]
+        own = [t for i, t in enumerate(texts[language]) if i % HELD_BACK or len(texts[language]) < 10]
         chars, _ = characters(own)
         grams, before = ngrams(chars), contexts(chars)
         orders, rows = [], np.arange(len(chars))
@@ -168,12 +202,7 @@ def fit(texts: dict[str, list[str]]) -> LanguageModels:
         out.contexts.append(spaces)
         out.backoff.append(weights.astype(np.float32))
         lower = lambda i, wanted, keys=keys, logs=logs: logs[np.searchsorted(keys, wanted), i]
-    for i, language in enumerate(languages):
-        held = texts[language][::10]
-        total, n = out.score(held)
-        entropy = -total[:, i][n > 0] / n[n > 0]
-        if len(entropy):
-            out.limits[i] = TOLERANCE * np.quantile(entropy, 0.99)
+    out.limits = rejection_limits(out, [texts[language][::HELD_BACK] for language in languages])
     return out
 
 

@@ -115,6 +115,23 @@ def test_languages_of_held_out_texts(spark, table):
     assert [(x[0], bool(x[3])) for x in nothing] == [("und", False), ("und", True)]
 
 
+def test_whole_foreign_texts_are_rejected_and_foreign_passages_are_not(table):
+    texts = {}
+    for r in table("documents").where("length(text) > 300").select("lang", "text").orderBy("doc_id").collect():
+        texts.setdefault(r.lang, []).append(r.text)
+    held = {language: own[::4] for language, own in texts.items()}
+    learn = {language: [t for i, t in enumerate(own) if i % 4] for language, own in texts.items()}
+    foreign = ["Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza. ",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. "]
+    models = language_id.fit(learn)
+    assert all(found[3] for n in (1, 2, 5, 15) for found in models.identify([t * n for t in foreign]))
+    for language, own in held.items():
+        half = [t[:len(t) // 2] + " " + (foreign[i % 2] * 200)[:len(t) // 2] for i, t in enumerate(own)]
+        assert np.mean([found[3] for found in models.identify(own + half)]) < 0.02
+        others = language_id.fit({x: t for x, t in learn.items() if x != language})
+        assert np.mean([found[3] for found in others.identify(own)]) > 0.85
+
+
 def test_toxicity_of_held_out_and_disguised_texts(spark, table):
     docs, labels = table("documents"), table("labels")
     held = fold(F.col("doc_id"), 5) == 0
