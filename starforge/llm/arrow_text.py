@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-LOWER = np.arange(256, dtype=np.uint8)
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+LOWER = AS_WRITTEN.copy()
 LOWER[65:91] += 32
 
 # One random 64-bit value per byte, the same in every process.
@@ -61,15 +62,17 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, between: np.ndarray = IS_SPACE,
+               letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of the words of each text, with A-Z lower-cased.
 
     Returns the hashes of all words in order, where each row's words start
     (one more than rows), and the last two bytes of each word as one number.  Words are runs of
-    bytes other than blanks and the control characters 9 to 13.
+    bytes other than blanks and the control characters 9 to 13, or than those that ``between``
+    marks; ``letters`` gives the byte that stands for each byte.
     """
     data, rows = utf8_bytes(column)
-    word = ~IS_SPACE[data]
+    word = ~between[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
     inner = rows[(rows > 0) & (rows < len(data))]
@@ -78,7 +81,7 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = np.searchsorted(starts, rows)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds, np.zeros(0, np.uint16)
-    chars = LOWER[data[word]]
+    chars = letters[data[word]]
     ordinal = np.cumsum(word, dtype=np.int64)
     begin = ordinal[starts] - 1
     lengths = np.diff(np.append(begin, len(chars)))

@@ -1,8 +1,8 @@
 """The operators applied to the tables of a folder.
 
 Each function takes a session and a folder that holds ``documents.parquet``,
-``pages.parquet``, ``embeddings.parquet`` and ``labels.parquet``, works on the
-whole table and returns its full result.  Tokenizer files are taken from the
+``pages.parquet``, ``embeddings.parquet``, ``labels.parquet`` and
+``benchmark.parquet``, works on the whole table and returns its full result.  Tokenizer files are taken from the
 folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import byte_bpe, embedding_dedup, fingerprints, language_id, language_model, minhash, mixing, token_counts, toxicity, warc
+from starforge.llm import (
+    byte_bpe, embedding_dedup, fingerprints, language_id, language_model, lexical_search, minhash, mixing, token_counts,
+    toxicity, vector_search, warc,
+)
 from starforge.llm.samples import fold
 from starforge.session import shared_dir
 
@@ -92,3 +95,13 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group all vectors of equal label whose cosine is 0.98 or more."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    return vector_search.largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
