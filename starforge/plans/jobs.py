@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import audits, checks, estimates, ingest, models, refresh, reports, versions
+from starforge.plans import (
+    audits, baskets, checks, estimates, increments, ingest, journeys, models, refresh, reports, sketches, suggestions, versions,
+)
 from starforge.plans.refresh import Warehouse
 from starforge.schemas import BRONZE
 from starforge.sources.bronze import read_stream
@@ -20,6 +22,7 @@ from starforge.streaming import (
     landing_sales_stream, merge_customer_batches, monthly_sales_stream, read_merged_customers, read_monthly_sales,
     silver_sales_stream,
 )
+from starforge.streaming.alerts import read_alerts, revenue_alert_stream
 from starforge.streaming.sales import read_sales_stream
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -127,6 +130,7 @@ csv_ingest_categories = _ingest("PX_CAT_G1V2", "csv_ingest_categories")
 csv_rejects = _job(ingest.csv_rejects, "csv_rejects")
 load_bronze = _job(ingest.load_bronze, "load_bronze")
 refresh_from_delivery = _job(ingest.refresh_from_delivery, "refresh_from_delivery")
+incremental_star_refresh = _job(increments.incremental_star_refresh, "incremental_star_refresh")
 compare_delivery = _job(ingest.compare_delivery, "compare_delivery")
 
 slowly_changing_products = _job(versions.slowly_changing_products, "slowly_changing_products")
@@ -136,6 +140,15 @@ approx_distinct_buyers_by_month = _job(estimates.approx_distinct_buyers_by_month
 approx_order_value_quantiles = _job(estimates.approx_order_value_quantiles, "approx_order_value_quantiles")
 approx_top_products = _job(estimates.approx_top_products, "approx_top_products")
 
+sales_sketches = _job(sketches.sales_sketches, "sales_sketches")
+
+product_affinity = _job(baskets.product_affinity, "product_affinity")
+product_recommendations = _job(baskets.product_recommendations, "product_recommendations")
+repurchase_survival = _job(journeys.repurchase_survival, "repurchase_survival")
+purchase_sequences = _job(journeys.purchase_sequences, "purchase_sequences")
+orphan_key_suggestions = _job(suggestions.orphan_key_suggestions, "orphan_key_suggestions")
+revenue_change_drivers = _job(reports.revenue_change_drivers, "revenue_change_drivers")
+
 customer_clusters = _job(models.customer_clusters, "customer_clusters")
 revenue_forecast = _job(models.revenue_forecast, "revenue_forecast")
 customer_churn_model = _job(models.customer_churn_model, "customer_churn_model")
@@ -195,3 +208,12 @@ def merge_customer_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     records = read_stream(spark, f"{wh.source_dir}/crm_cust_info.parquet")
     merge_customer_batches(records, f"{folder}/table", f"{folder}/_progress").awaitTermination()
     return read_merged_customers(spark, f"{folder}/table", AS_OF)
+
+
+def stream_revenue_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Watch the order-line stream for days on which a product's revenue is far from usual; return the alerts in force."""
+    wh = warehouse(spark, source_dir)
+    folder = _stream_folder(wh, "crm_sales_details", "revenue_alerts")
+    lines = read_sales_stream(spark, f"{wh.source_dir}/crm_sales_details.parquet")
+    revenue_alert_stream(lines, AS_OF, f"{folder}/data", f"{folder}/_progress").awaitTermination()
+    return read_alerts(spark, f"{folder}/data")

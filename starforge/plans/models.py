@@ -46,9 +46,12 @@ def customer_clusters(wh: Warehouse, k: int = 4, seed: int = 7) -> DataFrame:
     """Each customer's behavioural cluster, numbered 0..k-1 by falling mean spend.
 
     Returns ``customer_key, recency_days, frequency, monetary, cluster`` and the
-    cluster's mean recency, frequency and spend.
+    cluster's mean recency, frequency and spend; no rows without dated orders.
     """
     rfm = wh.staged("cluster_features", reports.customer_rfm(wh))
+    if rfm.isEmpty():
+        nothing = [F.lit(0.0).alias(f"cluster_{c}") for c in ("recency_days", "frequency", "monetary")]
+        return rfm.select("customer_key", "recency_days", "frequency", "monetary", F.lit(0).alias("cluster"), *nothing)
     model = fit_customer_clusters(rfm, k, seed)
     assigned = model.transform(_rfm_features(rfm))
     profile = assigned.groupBy("_cluster").agg(
@@ -64,6 +67,16 @@ def customer_clusters(wh: Warehouse, k: int = 4, seed: int = 7) -> DataFrame:
 
 # -- revenue forecast -------------------------------------------------------------------
 
+def _join_categories(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
+    """Left join on ``category``, where NULL is a category like any other, and on the columns ``also``."""
+    keys = ["category", *also]
+    renamed = right.withColumnsRenamed({c: f"_{c}" for c in keys})
+    same = F.col("category").eqNullSafe(F.col("_category"))
+    for c in also:
+        same = same & (F.col(c) == F.col(f"_{c}"))
+    return left.join(renamed, same, "left").drop(*[f"_{c}" for c in keys])
+
+
 def monthly_category_revenue(wh: Warehouse) -> DataFrame:
     """Revenue per product category and order month over a gap-free calendar (missing months 0)."""
     fact = wh.gold("fact_sales").where(F.col("order_date").isNotNull())
@@ -71,9 +84,9 @@ def monthly_category_revenue(wh: Warehouse) -> DataFrame:
     monthly = rows.groupBy("category", sf.month_start("order_date").alias("month")).agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("revenue"))
     lo, hi = fact.agg(F.min(sf.month_start("order_date")), F.max(sf.month_start("order_date"))).first()
-    calendar = monthly.select("category").distinct().select(
-        "category", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return calendar.join(monthly, ["category", "month"], "left") \
+    calendar = monthly.select("category").distinct().select("category", F.explode(F.sequence(
+        F.lit(lo).cast("date"), F.lit(hi).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return _join_categories(calendar, monthly, "month") \
         .select("category", "month", F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue"))
 
 
@@ -85,19 +98,16 @@ def forecast_revenue(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     them.  Growth is the last twelve months' revenue over the twelve before,
     and 1 when the earlier total is not positive.
     """
-    last = monthly.agg(F.max("month")).first()[0]
-    recent = monthly.where(F.col("month") > F.add_months(F.lit(last), -12))
-    before = monthly.where((F.col("month") <= F.add_months(F.lit(last), -12))
-                           & (F.col("month") > F.add_months(F.lit(last), -24)))
-    growth = recent.groupBy("category").agg(F.sum("revenue").alias("_recent")) \
-        .join(before.groupBy("category").agg(F.sum("revenue").alias("_before")), "category", "left") \
+    last = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    recent = monthly.where(F.col("month") > F.add_months(last, -12))
+    before = monthly.where((F.col("month") <= F.add_months(last, -12)) & (F.col("month") > F.add_months(last, -24)))
+    growth = _join_categories(recent.groupBy("category").agg(F.sum("revenue").alias("_recent")),
+                              before.groupBy("category").agg(F.sum("revenue").alias("_before"))) \
         .select("category", F.when(F.col("_before") > 0, F.col("_recent") / F.col("_before")).otherwise(F.lit(1.0)).alias("growth"))
     years = F.explode(F.sequence(F.lit(1), F.lit(max(1, -(-horizon // 12))))).alias("_years")
     base = recent.select("category", "month", "revenue", years).withColumn("month", F.add_months("month", F.col("_years") * 12))
-    future = base.where(F.col("month") <= F.add_months(F.lit(last), horizon))
-    # Categories may be NULL.
-    rates = growth.withColumnRenamed("category", "_category")
-    return future.join(rates, F.col("category").eqNullSafe(F.col("_category"))).select(
+    future = base.where(F.col("month") <= F.add_months(last, horizon))
+    return _join_categories(future, growth).select(
         "category", "month", (F.col("revenue") * F.pow("growth", "_years")).alias("forecast_revenue"), "growth")
 
 
@@ -108,12 +118,11 @@ def revenue_forecast(wh: Warehouse, horizon: int = 12) -> DataFrame:
 
 def backtest_revenue_forecast(monthly: DataFrame, holdout: int = 12) -> DataFrame:
     """Forecast the last ``holdout`` months from the months before; per category actual vs forecast."""
-    last = monthly.agg(F.max("month")).first()[0]
-    cutoff = F.add_months(F.lit(last), -holdout)
+    cutoff = F.add_months(F.lit(monthly.agg(F.max("month")).first()[0]).cast("date"), -holdout)
     train = monthly.where(F.col("month") <= cutoff)
     actual = monthly.where(F.col("month") > cutoff)
     predicted = forecast_revenue(train, holdout)
-    return actual.join(predicted, ["category", "month"], "left").select(
+    return _join_categories(actual, predicted, "month").select(
         "category", "month", "revenue", F.coalesce("forecast_revenue", F.lit(0.0)).alias("forecast_revenue"))
 
 
@@ -173,13 +182,20 @@ def _holdout(df: DataFrame, share: int = 5) -> tuple[DataFrame, DataFrame]:
     return df.where(~test), df.where(test)
 
 
-def train_churn_model(wh: Warehouse) -> tuple[PipelineModel, float]:
-    """Train on customers as they were a year before the load date; return the model and held-out AUC."""
+def train_churn_model(wh: Warehouse) -> tuple[PipelineModel | None, float | None]:
+    """Train on customers as they were a year before the load date; return the model and held-out AUC.
+
+    Without customers of that time there is no model, and without held-out ones no AUC.
+    """
     as_of = wh.as_of.date()
     cutoff = as_of - dt.timedelta(days=CHURN_DAYS)
     labelled = wh.staged("churn_labels", churn_labels(wh, cutoff, as_of))
     train, test = _holdout(labelled)
+    if train.isEmpty():
+        return None, None
     model = _churn_pipeline().fit(train)
+    if test.isEmpty():
+        return model, None
     auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(model.transform(test))
     return model, float(auc) if not math.isnan(auc) else float("nan")
@@ -191,11 +207,12 @@ def customer_churn_model(wh: Warehouse) -> DataFrame:
     The model learns from history: features as of one year before the load
     date, labelled by whether the customer ordered in the following year.
     Scores use the same features as of the load date.  ``holdout_auc`` is
-    the model's area under the ROC curve on held-out customers.
+    the model's area under the ROC curve on held-out customers.  Both are NULL
+    if no customer is old enough to learn from.
     """
     model, auc = train_churn_model(wh)
-    scored = model.transform(churn_features(wh, wh.as_of.date()))
-    return scored.select(
-        "customer_key", "recency_days", "frequency", "monetary",
-        vector_to_array("probability")[1].alias("churn_probability"),
-        F.lit(auc).alias("holdout_auc"))
+    features = churn_features(wh, wh.as_of.date())
+    probability = vector_to_array("probability")[1] if model else F.lit(None).cast("double")
+    return (model.transform(features) if model else features).select(
+        "customer_key", "recency_days", "frequency", "monetary", probability.alias("churn_probability"),
+        F.lit(auc).cast("double").alias("holdout_auc"))

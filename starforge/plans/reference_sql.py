@@ -658,3 +658,94 @@ SELECT '{extract}' AS extract, (SELECT count(*) FROM {new} a) AS new_rows, (SELE
 
 REFERENCE_SQL["compare_delivery"] = "\nUNION ALL\n".join(
     _compared(e, t) for e, t in zip(_EXTRACT_COLUMNS, _LOADED))
+
+
+# -- baskets, journeys and suggestions ----------------------------------------------------
+_ITEMS = f"""items AS (SELECT DISTINCT sls_ord_num AS o, {_key('sls_prd_key')} AS p FROM silver_sales WHERE sls_prd_key IS NOT NULL),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders
+  FROM items a JOIN items b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2)"""
+
+REFERENCE_SQL["product_affinity"] = compose(f"SELECT * FROM (WITH {_ITEMS} SELECT * FROM pairs) t", ("silver_sales",))
+
+REFERENCE_SQL["product_recommendations"] = compose(f"""
+SELECT * FROM (WITH {_ITEMS},
+held AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+alike AS (SELECT product_a AS p, product_b AS q, orders FROM pairs UNION ALL SELECT product_b, product_a, orders FROM pairs),
+bought AS (SELECT DISTINCT sls_cust_id AS c, {_key('sls_prd_key')} AS p FROM silver_sales
+  WHERE sls_cust_id IS NOT NULL AND sls_prd_key IS NOT NULL),
+scores AS (SELECT b.c, a.q, sum(CAST(a.orders AS DOUBLE) / (x.n + y.n - a.orders)) AS score
+  FROM bought b JOIN alike a ON a.p = b.p JOIN held x ON x.p = a.p JOIN held y ON y.p = a.q
+  WHERE NOT EXISTS (SELECT 1 FROM bought z WHERE z.c = b.c AND z.p = a.q) GROUP BY 1, 2)
+SELECT c AS customer_id, CAST(row_number() OVER (PARTITION BY c ORDER BY round(ln(score), 10) DESC, q) AS INTEGER) AS rank,
+  q AS product, score FROM scores QUALIFY rank <= 5) t""", ("silver_sales",))
+
+REFERENCE_SQL["repurchase_survival"] = compose(f"""
+SELECT days, at_risk, ended, still_open,
+  CASE WHEN ended = at_risk THEN 0.0
+       ELSE exp(sum(CASE WHEN ended < at_risk THEN ln(1 - ended / at_risk) END) OVER (ORDER BY days)) END AS waiting_share
+FROM (SELECT days, CAST(sum(count(*)) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk,
+        count(*) FILTER (WHERE following IS NOT NULL) AS ended, count(*) FILTER (WHERE following IS NULL) AS still_open
+      FROM (SELECT following, CAST(coalesce(following, {AS_OF_DATE}) - order_date AS INTEGER) AS days
+            FROM (SELECT order_date, lead(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS following
+                  FROM (SELECT DISTINCT customer_key, order_date FROM fact_sales
+                        WHERE customer_key IS NOT NULL AND order_date < {AS_OF_DATE}) d) n) w
+      GROUP BY days) t""", _FACT)
+
+REFERENCE_SQL["orphan_key_suggestions"] = compose(f"""
+SELECT o.source, o.cid, c.cst_id AS customer_id, c.cst_key AS customer_number,
+  NOT EXISTS (SELECT 1 FROM (SELECT 'demographics' AS source, cid FROM silver_demographics
+                             UNION ALL SELECT 'location', cid FROM silver_locations) k
+              WHERE k.source = o.source AND {_key('k.cid')} = {_key('c.cst_key')}) AS unmatched
+FROM (SELECT DISTINCT source, cid FROM (SELECT 'demographics' AS source, cid FROM silver_demographics
+                                        UNION ALL SELECT 'location', cid FROM silver_locations) e
+      WHERE NOT EXISTS (SELECT 1 FROM silver_customers m WHERE {_key('m.cst_key')} = {_key('e.cid')})) o
+JOIN silver_customers c ON abs(length({_key('o.cid')}) - length({_key('c.cst_key')})) <= 1
+  AND levenshtein({_key('o.cid')}, {_key('c.cst_key')}) = 1""",
+                                                  ("silver_customers", "silver_demographics", "silver_locations"))
+
+REFERENCE_SQL["revenue_change_drivers"] = compose("""
+SELECT * FROM (WITH per AS (
+  SELECT p.category, f.product_key AS p, CAST(year(f.order_date) AS INTEGER) AS y,
+    coalesce(sum(f.sales_amount), 0) AS r, coalesce(sum(f.quantity), 0) AS u
+  FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key WHERE f.order_date IS NOT NULL GROUP BY 1, 2, 3),
+years AS (SELECT DISTINCT a.category, a.y FROM per a JOIN per b ON a.category IS NOT DISTINCT FROM b.category AND a.y = b.y + 1),
+moves AS (
+  SELECT y.category, y.y, coalesce(a.r, 0) AS r, coalesce(a.u, 0) AS u, coalesce(b.r, 0) AS pr, coalesce(b.u, 0) AS pu
+  FROM years y JOIN (SELECT DISTINCT category, p FROM per) k ON k.category IS NOT DISTINCT FROM y.category
+  LEFT JOIN per a ON a.category IS NOT DISTINCT FROM k.category AND a.p IS NOT DISTINCT FROM k.p AND a.y = y.y
+  LEFT JOIN per b ON b.category IS NOT DISTINCT FROM k.category AND b.p IS NOT DISTINCT FROM k.p AND b.y = y.y - 1)
+SELECT category, y AS order_year, CAST(sum(r) AS BIGINT) AS revenue, CAST(sum(pr) AS BIGINT) AS prev_revenue,
+  coalesce(sum((u - pu) * CAST(pr AS DOUBLE) / pu) FILTER (WHERE u > 0 AND pu > 0), 0.0) AS volume_effect,
+  coalesce(sum(r - pr - (u - pu) * CAST(pr AS DOUBLE) / pu) FILTER (WHERE u > 0 AND pu > 0), 0.0) AS price_effect,
+  CAST(coalesce(sum(r) FILTER (WHERE NOT (u > 0 AND pu > 0)), 0) AS BIGINT) AS gained_revenue,
+  CAST(coalesce(sum(-pr) FILTER (WHERE NOT (u > 0 AND pu > 0)), 0) AS BIGINT) AS lost_revenue
+FROM moves GROUP BY 1, 2) t""", ("fact_sales", "dim_products"))
+
+REFERENCE_SQL["stream_revenue_alerts"] = compose(f"""
+SELECT product, day, revenue, usual_revenue
+FROM (SELECT *, avg(revenue) OVER earlier AS usual_revenue, stddev_pop(revenue) OVER earlier AS spread, count(*) OVER earlier AS days
+      FROM (SELECT {_key('sls_prd_key')} AS product, sls_order_dt AS day, CAST(sum(sls_sales) AS BIGINT) AS revenue FROM silver_sales
+            WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_sales IS NOT NULL GROUP BY 1, 2) d
+      WINDOW earlier AS (PARTITION BY product ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) t
+WHERE days >= 30 AND abs(revenue - usual_revenue) > 3 * spread""", ("silver_sales",))
+
+# The given tables stand aside under other names, and the delivery joins them under their own.
+_CLEANSED_KEYS = {"erp_cust_az12": _key("CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END"),
+                  "erp_loc_a101": _key("replace(cid, '-', '')"), "erp_px_cat_g1v2": _key("id")}
+
+
+def _with_delivery(table: str) -> str:
+    columns = ", ".join(c for c, _ in next(_EXTRACT_COLUMNS[e] for e, t in zip(_EXTRACT_COLUMNS, _LOADED) if t == table))
+    key = _CLEANSED_KEYS.get(table)
+    kept = f"WHERE NOT coalesce({key} IN (SELECT {key} FROM new_{table} WHERE {key} IS NOT NULL), false)" if key else ""
+    return f"{table} AS (SELECT {columns} FROM old_{table} {kept} UNION ALL SELECT {columns} FROM new_{table})"
+
+
+_STAR_COLUMNS = ("order_number, order_date, sales_amount, quantity, price, customer_number, country, gender, product_number, "
+                 "product_name, category, subcategory, product_line")
+REFERENCE_SQL["incremental_star_refresh"] = (
+    "WITH " + ",\n".join(f"old_{t} AS (SELECT * FROM {t}), new_{t} AS ({REFERENCE_SQL[n]})" for t, n in _LOADED.items())
+    + f",\nbefore AS ({REFERENCE_SQL['sales_wide']}),\nafterwards AS (WITH " + ",\n".join(map(_with_delivery, _LOADED))
+    + f"\nSELECT * FROM ({REFERENCE_SQL['sales_wide']}) w)\n"
+    + f"SELECT {_STAR_COLUMNS}, CAST(sum(n) AS BIGINT) AS change FROM (SELECT *, 1 AS n FROM afterwards UNION ALL SELECT *, -1 FROM before) u "
+    + f"GROUP BY {_STAR_COLUMNS} HAVING sum(n) <> 0")

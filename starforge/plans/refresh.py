@@ -16,6 +16,7 @@ import hashlib
 import threading
 import time
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from pathlib import Path
 
@@ -30,9 +31,12 @@ from starforge.sources.store import WriteResult
 
 
 def _code_fingerprint() -> str:
-    digest = hashlib.sha256()
-    for path in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
-        digest.update(path.read_bytes())
+    """A digest of the code that decides what the warehouse's tables hold."""
+    package, digest = Path(__file__).resolve().parents[1], hashlib.sha256()
+    for part in ("functions", "operators", "plans", "sources"):
+        for path in sorted((package / part).rglob("*.py")):
+            digest.update(path.read_bytes())
+    digest.update((package / "schemas.py").read_bytes())
     return digest.hexdigest()[:12]
 
 
@@ -98,7 +102,7 @@ class Warehouse:
 
     def build_silver(self, name: str) -> DataFrame:
         table, build = silver.BUILDERS[name]
-        return build(read_bronze(self.spark, self.source_dir, table, with_row_id=True), self.as_of)
+        return build(self.bronze(table, with_row_id=True), self.as_of)
 
     def _lock(self, layer: str, name: str) -> threading.Lock:
         with _LOCKS_GUARD:
@@ -128,11 +132,12 @@ class Warehouse:
         self.store.publish(layer, name, [(c, d) for c, _, d in GOLD_COLUMNS[name]] if layer == "gold" else None)
         return df
 
-    def staged(self, name: str, df: DataFrame) -> DataFrame:
+    def staged(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` once to the run's staging area and read it back (cuts the lineage)."""
-        if not self.store.is_complete("staging", name):
-            self.store.write(df, "staging", name)
-        return self.store.read("staging", name)
+        with self._lock("staging", name):
+            if not self.store.is_complete("staging", name):
+                self.store.write(df, "staging", name, partition_by)
+        return self.spark.read.schema(df.schema).parquet(self.store.path("staging", name))
 
     def build_gold(self, name: str) -> DataFrame:
         if name == "dim_customers":

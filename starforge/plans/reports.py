@@ -19,6 +19,7 @@ from starforge import functions as sf
 from starforge.operators import assign_surrogate_key, rank_within
 from starforge.plans import gold
 from starforge.plans.refresh import Warehouse
+from starforge.sources import table_scan
 
 
 def _sum(c: str) -> Column:
@@ -298,6 +299,39 @@ def category_growth_yoy(wh: Warehouse) -> DataFrame:
                          growth.cast("double").alias("growth"))
 
 
+def revenue_change_drivers(wh: Warehouse) -> DataFrame:
+    """Each category's revenue change from the year before, split into volume, price, and products gained or lost.
+
+    Units sold more or less count at last year's average price, and what is
+    left of a product's change is due to its price.  Products without units in
+    one of the two years are gained or lost.
+    """
+    years = wh.gold("fact_sales").where("order_date is not null").groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        F.coalesce(_sum("sales_amount"), F.lit(0)).alias("now"), F.coalesce(_sum("quantity"), F.lit(0)).alias("units"))
+    nothing = F.lit(0).cast("long")
+    both = years.select("*", F.lit(True).alias("current"), nothing.alias("before"), nothing.alias("units_before")).unionByName(
+        years.select("product_key", (F.col("order_year") + 1).alias("order_year"), F.lit(False).alias("current"),
+                     F.col("now").alias("before"), F.col("units").alias("units_before"), nothing.alias("now"), nothing.alias("units"))) \
+        .groupBy("product_key", "order_year").agg(
+            *[F.sum(c).alias(c) for c in ("now", "units", "before", "units_before")],
+            F.bool_or("current").alias("current"), F.bool_or(~F.col("current")).alias("earlier"))
+    now, before = F.col("now"), F.col("before")
+    kept = (F.col("units") > 0) & (F.col("units_before") > 0)
+    volume = (F.col("units") - F.col("units_before")) * before / F.col("units_before")
+
+    def total(value: Column, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0))
+
+    return (both.join(wh.gold("dim_products").select("product_key", "category"), "product_key", "left")
+            .groupBy("category", "order_year").agg(
+                F.sum("now").alias("revenue"), F.sum("before").alias("prev_revenue"),
+                total(volume, kept).cast("double").alias("volume_effect"),
+                total(now - before - volume, kept).cast("double").alias("price_effect"),
+                total(now, ~kept).alias("gained_revenue"), total(-before, ~kept).alias("lost_revenue"),
+                (F.bool_or("current") & F.bool_or("earlier")).alias("_both"))
+            .where("_both").drop("_both"))
+
+
 def product_line_mix(wh: Warehouse) -> DataFrame:
     """Revenue and units per product line and order year, with the line's share of the year."""
     fact = wh.gold("fact_sales")
@@ -389,8 +423,7 @@ def sales_wide(wh: Warehouse) -> DataFrame:
                        "category", "subcategory", "product_line")
     if not wh.store.is_complete("marts", "sales_wide"):
         wh.store.write(wide, "marts", "sales_wide")
-    wh.store.publish("marts", "sales_wide")
-    return wh.store.read("marts", "sales_wide")
+    return table_scan(wh.spark, wh.store.publish("marts", "sales_wide"), wide.columns)
 
 
 def partition_fact_by_year(wh: Warehouse, writers_per_year: int | None = None) -> DataFrame:
@@ -406,6 +439,6 @@ def partition_fact_by_year(wh: Warehouse, writers_per_year: int | None = None) -
     if not wh.store.is_complete("marts", "fact_sales_by_year"):
         wh.store.write(fact.repartition(F.col("order_year"), writer_slot), "marts", "fact_sales_by_year",
                        partition_by=["order_year"])
-    back = wh.store.read("marts", "fact_sales_by_year")
+    back = wh.spark.read.schema(fact.schema).parquet(wh.store.path("marts", "fact_sales_by_year"))
     return back.groupBy(F.col("order_year").cast("int").alias("order_year")).agg(
         F.count(F.lit(1)).alias("rows"), _sum("sales_amount").alias("revenue"))

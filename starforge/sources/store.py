@@ -89,7 +89,7 @@ class TableStore:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-        rows = self.read(layer, table).count()
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         return WriteResult(layer, table, rows, time.time() - start, "ok")
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -97,11 +97,11 @@ class TableStore:
 
     # -- catalog ---------------------------------------------------------------
     def publish(self, layer: str, table: str, columns: Sequence[tuple[str, str]] | None = None,
-                path: str | None = None, select: Sequence[str] = ()) -> str:
+                path: str | None = None, select: Sequence[str] = (), where: str = "true") -> str:
         """Point view ``layer.table`` at this run's table; ``columns`` adds descriptions.
 
         ``path`` names the Parquet folder when it is not this run's copy of the table,
-        ``select`` the columns to show when the folder holds more.
+        ``select`` and ``where`` the columns and rows to show when the folder holds more.
         """
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
         path = (path or self.path(layer, table)).replace("`", "``")
@@ -110,7 +110,7 @@ class TableStore:
             parts = [f"`{c}` COMMENT '{d.replace(chr(39), chr(39) * 2)}'" for c, d in columns]
             column_list = " (" + ", ".join(parts) + ")"
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table}{column_list} AS "
-                       f"SELECT {', '.join(select) or '*'} FROM parquet.`{path}`")
+                       f"SELECT {', '.join(select) or '*'} FROM parquet.`{path}` WHERE {where}")
         return f"{layer}.{table}"
 
     def record_audit(self, results: Sequence[WriteResult]) -> DataFrame:

@@ -1,19 +1,11 @@
 """Upserting raw customer records, arriving in batches, into a current-customer table.
 
-The table keeps, per customer id, the raw record that ranks highest under
-the silver choice rule (newest create date, NULL lowest, then the first by
-the other columns).  Merging is ``latest_per_key`` over the stored records
-plus the batch, which is associative, commutative and idempotent: the
-result is the same whatever the split or order of the batches, and merging
-a batch again changes nothing.
-
-Batches are numbered from 0 without gaps.  Batch ``n`` is written to
-``v=<n>/from=<m>``, which holds the winners of batches ``m`` to ``n``: the
-batch absorbs the folders just before it as long as they are not much larger
-than itself.  So a small batch leaves a large table alone, every record is
-rewritten a logarithmic number of times, and a reader finds all records in a
-logarithmic number of folders, following ``from`` back to the first batch.
-Finished folders never change; a replayed batch rewrites only its own.
+The table is a Parquet folder partitioned by batch.  A batch keeps, per customer
+id, the record that ranks highest under the silver choice rule (newest create
+date, NULL lowest, then the first by the other columns), and the same rule
+chooses among the batches when the table is read.  So the result is the same
+whatever the split or order of the batches, merging a batch again changes
+nothing, and a replayed batch replaces its own partition.
 """
 
 from __future__ import annotations
@@ -29,79 +21,22 @@ from starforge.schemas import BRONZE
 
 _COLUMNS = BRONZE["crm_cust_info"].fieldNames()
 
-# A batch absorbs an earlier folder with at most this many times its own records.
-GROWTH = 2
-
-
-def _hadoop(spark: SparkSession, path: str):
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _first_batch(spark: SparkSession, folder: str, version: int) -> int | None:
-    """The first batch that ``version`` holds, or None while it is missing or unfinished."""
-    fs, jpath = _hadoop(spark, f"{folder}/v={version}")
-    if fs.exists(jpath):
-        for status in fs.listStatus(jpath):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                return int(status.getPath().getName().removeprefix("from="))
-    return None
-
 
-def _latest(spark: SparkSession, folder: str) -> int:
-    """The newest finished version (-1 without any), found by doubling and halving steps."""
-    def done(version: int) -> bool:
-        return _first_batch(spark, folder, version) is not None
-
-    low, high = -1, 0
-    while done(high):
-        low, high = high, high * 2 + 1
-    while high - low > 1:
-        middle = (low + high) // 2
-        low, high = (middle, high) if done(middle) else (low, middle)
-    return low
-
-
-def stored_parts(spark: SparkSession, folder: str, version: int | None = None) -> list[tuple[int, str]]:
-    """First batch and path of the folders that hold all batches up to ``version``, newest first."""
-    last, parts = _latest(spark, folder) if version is None else version, []
-    while last >= 0:
-        first = _first_batch(spark, folder, last)
-        if first is None:
-            raise FileNotFoundError(f"batch {last} is missing under {folder}")
-        parts.append((first, f"{folder}/v={last}/from={first}"))
-        last = first - 1
-    return parts
-
-
-def merge_batch(spark: SparkSession, folder: str, batch: DataFrame, version: int) -> None:
-    """Merge ``batch`` (raw bronze records) into the table, as version ``version``."""
-    merged = batch.select(*_COLUMNS).where(F.col("cst_id").isNotNull())
-    rows, first = merged.count(), version
-    for start, path in stored_parts(spark, folder, version - 1):
-        stored = spark.read.schema(BRONZE["crm_cust_info"]).parquet(path)
-        size = stored.count()
-        if size > GROWTH * rows:
-            break
-        merged, rows, first = merged.unionByName(stored), rows + size, start
-    latest_per_key(merged, ["cst_id"], "cst_create_date") \
-        .write.mode("overwrite").parquet(f"{folder}/v={version}/from={first}")
+def merge_batch(folder: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge ``batch`` (raw bronze records) into the table, as its partition ``batch_id``."""
+    records = batch.select(*_COLUMNS).where(F.col("cst_id").isNotNull())
+    latest_per_key(records, ["cst_id"], "cst_create_date").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def merge_customer_batches(records: DataFrame, folder: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of arriving raw customer records into the table under ``folder``."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, folder, batch, batch_id)
-
-    writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(folder, batch, batch_id)) \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_merged_customers(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
     """The current customers, cleansed as the silver customer table."""
-    paths = [path for _, path in stored_parts(spark, folder)]
-    if not paths:
-        raise FileNotFoundError(f"no merged customer version under {folder}")
-    return silver.customers(spark.read.schema(BRONZE["crm_cust_info"]).parquet(*paths), as_of)
+    return silver.customers(spark.read.schema(BRONZE["crm_cust_info"]).parquet(folder).select(*_COLUMNS), as_of)

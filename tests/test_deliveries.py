@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+from conftest import data_dir
 from starforge.operators import column_profile
 from starforge.plans import jobs
 from starforge.plans.models import forecast_revenue
@@ -68,3 +70,17 @@ def test_a_delivery_reaches_the_published_star(spark, tmp_path):
     assert loads["crm_sales_details"] == (1, 1) and loads["erp_loc_a101"] == (0, 0)
     written = {r.table_name for r in store.audit().collect()}
     assert {"silver_sales", "dim_products", "fact_sales"} <= written
+
+
+def test_a_further_delivery_updates_the_published_star(spark):
+    source = data_dir("odd")
+    before = Counter(map(tuple, jobs.sales_wide(spark, source).collect()))
+    changes = jobs.incremental_star_refresh(spark, source).collect()
+    after = Counter(map(tuple, spark.table("marts.sales_wide").collect()))
+    assert {r[-1] > 0 for r in changes} == {True, False}
+    for r in changes:
+        before[tuple(r)[:-1]] += r[-1]
+    assert after == +before
+    # A rerun neither applies the delivery again nor loses it.
+    assert sorted(map(str, jobs.incremental_star_refresh(spark, source).collect())) == sorted(map(str, changes))
+    assert Counter(map(tuple, spark.table("marts.sales_wide").collect())) == after

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from conftest import data_dir
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -77,3 +78,19 @@ def test_churn_labels_follow_the_next_year(spark):
     later = {r["customer_key"] for r in fact if cutoff < r["order_date"] <= as_of}
     assert set(labels) == before
     assert all(labels[k] == (0.0 if k in later else 1.0) for k in before)
+
+
+def test_forecast_keeps_revenue_without_a_category(spark):
+    months = [dt.date(2022 + i // 12, i % 12 + 1, 1) for i in range(36)]
+    rows = [(c, m, 100 + i) for c in ("Bikes", None) for i, m in enumerate(months)]
+    monthly = spark.createDataFrame(rows, "category string, month date, revenue long")
+    forecast = {c: f for c, f in models.forecast_revenue(monthly).groupBy("category").sum("forecast_revenue").collect()}
+    assert forecast[None] == pytest.approx(forecast["Bikes"]) and forecast[None] > 1200
+    tested = models.backtest_revenue_forecast(monthly).groupBy("category").sum("forecast_revenue").collect()
+    assert len(tested) == 2 and tested[0][1] == pytest.approx(tested[1][1]) and tested[0][1] > 1200
+
+
+def test_history_holds_all_dated_revenue(spark):
+    wh = jobs.warehouse(spark, data_dir("sf0.01"))
+    total = wh.gold("fact_sales").where("order_date is not null").selectExpr("sum(sales_amount)").first()[0]
+    assert models.monthly_category_revenue(wh).selectExpr("sum(revenue)").first()[0] == total

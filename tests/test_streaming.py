@@ -6,16 +6,19 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 from conftest import data_dir, normalised
 from pyspark.sql import functions as F
 
 from starforge.plans import silver
+from starforge.schemas import BRONZE
 from starforge.sources import read_bronze
 from starforge.sources.bronze import read_stream
 from starforge.streaming import (
     merge_batch, merge_customer_batches, monthly_sales_stream, read_merged_customers, read_monthly_sales,
     silver_sales_stream,
 )
+from starforge.streaming.alerts import read_alerts, revenue_alert_stream
 from starforge.streaming.sales import read_sales_stream
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -76,10 +79,10 @@ def test_customer_merge_is_order_independent_and_idempotent(spark):
     for name, order in (("forward", [0, 1, 2, 3]), ("backward", [3, 2, 1, 0])):
         folder = f"{scratch}/{name}"
         for version, i in enumerate(order):
-            merge_batch(spark, folder, spark.read.parquet(slices[i]), version)
+            merge_batch(folder, spark.read.parquet(slices[i]), version)
         assert normalised(read_merged_customers(spark, folder, AS_OF).collect()) == want
     # Re-applying a batch changes nothing.
-    merge_batch(spark, f"{scratch}/forward", spark.read.parquet(slices[1]), 4)
+    merge_batch(f"{scratch}/forward", spark.read.parquet(slices[1]), 4)
     assert normalised(read_merged_customers(spark, f"{scratch}/forward", AS_OF).collect()) == want
 
 
@@ -96,20 +99,35 @@ def test_customer_merge_stream(spark):
     assert normalised(read_merged_customers(spark, f"{scratch}/table", AS_OF).collect()) == normalised(want.collect())
 
 
-def test_small_customer_batches_leave_the_stored_table_alone(spark):
-    from starforge.streaming.customers import stored_parts
-
-    bronze = read_bronze(spark, data_dir("odd"), "crm_cust_info")
-    folder = tempfile.mkdtemp(prefix="merge-") + "/table"
-    merge_batch(spark, folder, bronze, 0)
-    first = stored_parts(spark, folder)
-    one = bronze.where(F.col("cst_id") == bronze.where(F.col("cst_id").isNotNull()).first()["cst_id"])
-    for version in range(1, 6):
-        merge_batch(spark, folder, one, version)
-    parts = stored_parts(spark, folder)
-    assert parts[-1] == first[0] and len(parts) <= 3
-    want = silver.customers(bronze.where(F.col("cst_id").isNotNull()), AS_OF)
-    assert normalised(read_merged_customers(spark, folder, AS_OF).collect()) == normalised(want.collect())
+def test_alerts_do_not_depend_on_batches(spark):
+    """Lines in any order and split, with a restart in between, give the alerts of all lines at once."""
+    rng = np.random.default_rng(12)
+    start = dt.date(2024, 1, 1)
+    rows = [("SO1", p, 1, int((start + dt.timedelta(days=int(d))).strftime("%Y%m%d")), int(r), 1)
+            for p, d, r in zip(rng.choice(["A ", "a", "B", None], 900), rng.integers(0, 90, 900), rng.normal(100, 15, 900))]
+    rows += [("SO2", "B", 1, 20240315, 9000, 1), ("SO3", "A", 1, 20240320, None, None), ("SO4", "A", 1, 0, 5, 1)]
+    lines = spark.createDataFrame([(o, p, c, d, d, d, r, q, r) for o, p, c, d, r, q in rows], BRONZE["crm_sales_details"])
+    scratch = tempfile.mkdtemp(prefix="alerts-")
+    slices = _split_into_files(lines, f"{scratch}/src", 4, "sls_sales")
+    landing = f"{scratch}/landing"
+    for n in (0, 2):
+        for i in (n, n + 1):
+            _append(spark.read.parquet(slices[i]), landing, f"batch{i}")
+        revenue_alert_stream(read_sales_stream(spark, landing, 1), AS_OF, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    revenue = {}
+    for r in silver.sales(lines, AS_OF).collect():
+        if None not in (r["sls_prd_key"], r["sls_order_dt"], r["sls_sales"]):
+            key = r["sls_prd_key"].rstrip().upper(), r["sls_order_dt"]
+            revenue[key] = revenue.get(key, 0) + r["sls_sales"]
+    want = set()
+    for p in "AB":
+        days = sorted((d, v) for (q, d), v in revenue.items() if q == p)
+        for i in range(30, len(days)):
+            earlier = np.array([v for _, v in days[:i]], float)
+            if abs(days[i][1] - earlier.mean()) > 3 * earlier.std():
+                want.add((p, *days[i], round(earlier.mean(), 6)))
+    got = [(r[0], r[1], r[2], round(r[3], 6)) for r in read_alerts(spark, f"{scratch}/out").collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
 
 
 def _append(df, folder, name):
