@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,5 +190,48 @@ def test_word_model_counts_and_improves_on_frequencies(spark, table):
 
 def test_classes_after_a_history_have_probabilities_that_sum_to_one():
     counts = np.random.default_rng(1).poisson(0.01, language_model.CLASSES**3)
-    logs = language_model.train_network(counts, steps=5)
+    logs, _ = language_model.train_network(counts, steps=5)
     assert np.exp(logs).sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
+def test_words_of_a_class_have_probabilities_that_sum_to_one(spark):
+    """The score of one more word after each start, over all words and one unseen, adds up to the word's share."""
+    rng = np.random.default_rng(5)
+    known = [f"w{i}" for i in range(120)]
+    chance = 1 / np.arange(1, 121)
+    texts = [" ".join(rng.choice(known, 12, p=chance / chance.sum())) for _ in range(600)]
+    tries = ["", *known, *[f"unseen{i}{a}{b}" for i, (a, b) in enumerate((a, b) for a in "abcdefghijklmnop0123456789" for b in "0123456789qrstuvw")]]
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(1000 + i, f"w0 {t}", False) for i, t in enumerate(tries)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    model = language_model.WordModel(docs.where("learn"))
+    after, first = np.exp(model.classes), language_model.START * language_model.CLASSES
+
+    def key(word):
+        keys, bounds = language_model.word_keys(pa.record_batch({"text": [word]}))
+        return language_model.classes(keys, bounds, model.frequent)[0][0], int(keys[0])
+
+    scores = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("learn")).where("doc_id >= 1000").collect()}
+    start, _ = key("w0")
+    total, unseen = 0.0, set()
+    for i, word in enumerate(tries[1:], 1):
+        own, _ = key(word)
+        end = after[start * language_model.CLASSES + own, language_model.END]
+        if word in known or own not in unseen:
+            total += 10 ** scores[1000 + i] / after[first + language_model.START, start] / end
+        if word not in known:
+            unseen.add(own)
+    assert len(unseen) == language_model.ENDINGS
+    total += after[(language_model.START) * language_model.CLASSES + start, language_model.END]
+    assert total == pytest.approx(1, abs=2e-3)
+
+
+def test_vectors_grow_with_the_training_text(spark, table):
+    """More training text gives more words with vectors and a larger gain over word frequencies on held-out texts."""
+    docs = table("documents").select("doc_id", "text")
+    held = fold(F.col("doc_id"), 7) == 2
+    found = []
+    for share in (8, 1):
+        learn = ~held & (F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+        scores = language_model.score_documents(docs, learn).where(held).agg(F.sum(F.col("score") - F.col("base_score")), F.sum("n_tokens")).first()
+        found.append((language_model.WordModel(docs.where(learn)).vectors(), scores[0] / scores[1]))
+    assert found[1][0] > 2 * found[0][0] and found[1][1] > found[0][1]
