@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from starforge.llm.frequent import join_totals
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest member that each member of ``links`` (``a``, ``b``) can reach.
@@ -12,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are rewritten in rounds until they form stars around the smallest
     members: first every id's larger neighbours are linked to its smallest
     neighbour, then its smaller ones.  The number of rounds grows with the
-    logarithm of the longest chain.  An id with very many links is combined
-    before shuffling, never gathered in one task.
+    logarithm of the longest chain.  Links are combined before shuffling, and
+    those of the ids with most links are never gathered.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
         .distinct().checkpoint()
@@ -30,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _relink(edges: DataFrame, keep) -> DataFrame:
     """Link the neighbours of ``a`` that ``keep`` chooses, and ``a``, to the smallest of ``a`` and its neighbours."""
-    least = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    moved = edges.where(keep).join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("a", "low")).checkpoint()
+    moved = join_totals(edges.where(keep), least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(least.select("a", "low")).where("a <> b") \
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

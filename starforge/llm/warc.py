@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starforge.llm.frequent import join_totals
+
 END = "\r\n"
 # Base-32 digits as the number conversion writes them, and as RFC 4648 does.
 CONV_DIGITS, RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+HOT_PAYLOADS, COPIES = 100, 32  # payloads of so many records that they are copied to several tasks
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -48,7 +51,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
                         F.coalesce(pages[payload].cast("binary"), F.lit(b"")).alias("payload"))
     facts = rows.select("key", "url", F.sha2("payload", 256).alias("digest"), base32_sha1(F.col("payload")).alias("sha1"),
                         F.octet_length("payload").cast("long").alias("bytes")).checkpoint()
-    first = facts.groupBy("digest").agg(F.max("key").alias("original"))
+    first = facts.groupBy("digest").agg(F.max("key").alias("original"), F.count("*").alias("n")).checkpoint()
     revisit = (F.col("key") != F.col("original")) & (F.col("bytes") >= least_bytes)
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"),
                     _field("Content-Length", F.col("bytes")), F.lit(END))
@@ -62,7 +65,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
         _field("WARC-Refers-To", F.when(F.col("revisit"), _uri(F.col("original")))),
         F.lit(f"Content-Type: application/http; msgtype=response{END}"), _field("Content-Length", body),
         F.lit(END), F.col("http"))
-    (facts.join(first, "digest").withColumn("revisit", revisit).withColumn("http", http)
+    (join_totals(facts, first, "digest").withColumn("revisit", revisit).withColumn("http", http)
      .select("key", "digest", header.cast("binary").alias("header")).write.parquet(f"{folder}/headers"))
     stored = rows.select("key", "payload", F.sha2("payload", 256).alias("digest"))
     (stored.join(first, (stored["digest"] == first["digest"]) & stored["key"].eqNullSafe(first["original"]), "left_semi")
@@ -83,29 +86,34 @@ def _line(name: str) -> Column:
     return F.when(found != "", found)
 
 
+def restore_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's original bytes: ``key``, ``header``, ``payload`` and the whole WARC ``record``.
+
+    The records of the most common payloads are dealt over several copies of them.
+    """
+    headers = spark.read.parquet(f"{folder}/headers")
+    hot = F.broadcast(headers.groupBy("digest").count().orderBy(F.desc("count"), "digest").limit(HOT_PAYLOADS)
+                      .select("digest", F.lit(COPIES).alias("copies")))
+    payloads = _verified(spark, folder).dropDuplicates(["digest"])  # of repeated rows
+    copied = payloads.join(hot, "digest", "left").select(
+        "digest", "payload", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"))
+    dealt = headers.join(hot, "digest", "left") \
+        .withColumn("copy", F.pmod(F.xxhash64("header"), F.coalesce("copies", F.lit(1))).cast("int"))
+    body = F.when(_line("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
+    return dealt.join(copied, ["digest", "copy"]).select("key", "header", "payload", F.concat("header", body).alias("record"))
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per archived record, read from its header and its payload.
+    """One row per archived record, read from its restored header and payload.
 
     Returns ``key`` and ``refers_to`` as text, ``url``, ``record_type``,
-    ``payload_bytes`` and ``payload_digest``; the latter two are measured on the
-    stored bytes, once for each distinct payload.
+    ``payload_bytes`` and ``payload_digest``; the latter two are measured on the payload.
     """
     key = lambda name: F.regexp_extract(_line(name), "^<urn:record:(.*)>$", 1)
-    measured = _verified(spark, folder).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest")).dropDuplicates(["digest"])  # of repeated rows
-    headers = spark.read.parquet(f"{folder}/headers").select(
-        "digest", key("WARC-Record-ID").alias("key"), key("WARC-Refers-To").alias("refers_to"),
-        _line("WARC-Target-URI").alias("url"), _line("WARC-Type").alias("record_type"))
-    return headers.join(measured, "digest").drop("digest")
-
-
-def restore_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record's original bytes: ``key``, ``header``, ``payload`` and the whole WARC ``record``."""
-    body = F.when(_line("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    payloads = _verified(spark, folder).dropDuplicates(["digest"])  # of repeated rows
-    return (spark.read.parquet(f"{folder}/headers").join(payloads, "digest")
-            .select("key", "header", "payload", F.concat("header", body).alias("record")))
+    return restore_records(spark, folder).select(
+        key("WARC-Record-ID").alias("key"), key("WARC-Refers-To").alias("refers_to"), _line("WARC-Target-URI").alias("url"),
+        _line("WARC-Type").alias("record_type"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"))
 
 
 def export_warc(spark: SparkSession, folder: str, target: str, compression: str = "gzip") -> None:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm import embedding_dedup, language_id, language_model, minhash, toxicity
+from starforge.llm import embedding_dedup, frequent, language_id, language_model, minhash, toxicity
 from starforge.llm.components import connected_components
 from starforge.llm.samples import fold
 
@@ -51,6 +51,15 @@ def test_components_of_chains_stars_and_loops(spark):
         {i: c for i, c in smallest_reachable(ids, [x for x in links if x[0] != x[1]]).items() if i != c}
 
 
+def test_components_around_hubs(spark, monkeypatch):
+    """Two hubs hold most links; only one of them is among the most frequent ids."""
+    monkeypatch.setattr(frequent, "FREQUENT_KEYS", 1)
+    links = [(5000, i) for i in range(1000, 3000)] + [(4999, i) for i in range(3000, 4000)] + [(1, 4000), (2, 1), (2999, 2)]
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    want = smallest_reachable({i for x in links for i in x}, links)
+    assert all(found.get(i, i) == c for i, c in want.items())
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_all_pairs(spark, size):
     # Texts made up for the test: groups of edited copies around the threshold, exact copies and odd rows.
