@@ -18,13 +18,17 @@ KEPT_SHARE = 1 / 8
 SHINGLE_WORDS = 5
 
 
+def _threshold(kept: float) -> Column:
+    return F.lit(-(1 << 63) + int(kept * (1 << 64)))
+
+
 def fingerprint(text: Column, kept: float = KEPT_SHARE, size: int = SHINGLE_WORDS) -> Column:
     """The sorted distinct hashes of ``size``-word runs that fall in the lowest ``kept`` of all hashes.
 
     Letters are lower-cased.  A text of fewer words counts as one run; null
     and blank texts give an empty array.
     """
-    threshold = F.lit(-(1 << 63) + int(kept * (1 << 64)))
+    threshold = _threshold(kept)
 
     def shingles(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(w) - size, F.lit(0)))
@@ -40,9 +44,11 @@ def fingerprint(text: Column, kept: float = KEPT_SHARE, size: int = SHINGLE_WORD
                       .otherwise(F.array().cast("array<bigint>")))
 
 
-def merged(a: Column, b: Column) -> Column:
+def merged(a: Column, b: Column, kept: float = KEPT_SHARE) -> Column:
     """The fingerprint of two texts taken together."""
-    return F.array_sort(F.array_union(a, b))
+    both = F.array_sort(F.array_union(a, b))
+    low = F.filter(both, lambda h: h < _threshold(kept))
+    return F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -51,9 +57,13 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / (F.size(a) + F.size(b) - common))
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second also has; 1 if the first has none."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: Column, b: Column, kept: float = KEPT_SHARE) -> Column:
+    """Estimated share of the first text's shingles that the second also has; 1 if the first has none.
+
+    Null if the first text is so short that none of its hashes lies below the
+    threshold: a longer text would not keep the hash that stands for it.
+    """
+    return F.when(F.size(a) == 0, 1.0).when(F.get(a, F.lit(0)) < _threshold(kept), F.size(F.array_intersect(a, b)) / F.size(a))
 
 
 def as_text(a: Column) -> Column:

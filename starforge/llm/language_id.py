@@ -32,20 +32,29 @@ PASSAGE, OWN_PASSAGES = 100, 0.25  # characters, and the share of such passages
 
 
 @lru_cache(1)
-def letters() -> np.ndarray:
-    """The lower-case letter of every code point, 0 for what is no letter."""
-    out = np.zeros(0x110000, np.uint32)
+def letters() -> tuple[np.ndarray, np.ndarray]:
+    """The lower-case form of every code point that is a letter or combining mark, 0 for others, and which are marks."""
+    out, mark = np.zeros(0x110000, np.uint32), np.zeros(0x110000, bool)
     for c in range(0x110000):
-        if unicodedata.category(char := chr(c))[0] in "LM":
+        if (kind := unicodedata.category(char := chr(c))[0]) in "LM":
             low = char.lower()
             out[c] = ord(low) if len(low) == 1 else c
-    return out
+            mark[c] = kind == "M"
+    return out, mark
 
 
 def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letters of all texts, a 0 after every word, and where each text starts (one more than texts)."""
-    points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-    found = letters()[points]
+    """Letters of all texts, a 0 after every word, and where each text starts (one more than texts).
+
+    Combining marks count with the letter before them, and not without one.
+    """
+    points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
+    lower, is_mark = letters()
+    found, mark = lower[points], is_mark[points]
+    if mark.any():
+        base = np.maximum.accumulate(np.where(mark, 0, np.arange(len(points))))
+        found[mark & (found[base] == 0)] = 0
+    found = found[1:]
     keep = found > 0
     keep[1:] |= found[:-1] > 0
     ends = np.cumsum([0, *[len(t) + 1 for t in texts]])
@@ -238,6 +247,6 @@ def identify_languages(docs: DataFrame, models: LanguageModels, key: str = "doc_
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """The documents that are not rejected, with all their columns."""
+    """The documents that are not rejected, with all their columns; null texts and texts without letters are."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
     return keep_texts(docs, text, lambda texts: np.array([not found[3] for found in shared.value.identify(texts)], bool))

@@ -27,7 +27,8 @@ from starforge.llm.components import connected_components
 
 # A pair at a similarity of 0.8 shares no band with a probability of 3 in a million.
 BANDS, BAND_ROWS = 32, 5
-BLOCK = 200
+BLOCK = 200             # documents of a block on average ...
+BLOCK_BYTES = 4 << 20  # ... or fewer if their shingle sets are larger than this
 
 
 def permute32(x: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             common = np.array(common, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("leader"), batch.column("id"), pa.array(common / (n.sum(axis=1) - common)),
-                 pa.array(similar(common, n[:, 0], n[:, 1], percent))], ["leader", "id", "near", "linked"])
+                 pa.array(similar(common, n[:, 0], n[:, 1], percent)), pa.array(8 * n[:, 1])], ["leader", "id", "near", "linked", "bytes"])
 
     signed = rows.mapInArrow(sign, "key long, n_shingles long, digest binary, bands array<long>").checkpoint()
     # Documents with equal sets are one from here on.
@@ -154,7 +155,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = rows.join(wanted, rows["key"] == wanted["id"], "left_semi").mapInArrow(hold, "id long, shingles binary").checkpoint()
     near = (pairs.join(sets.withColumnRenamed("shingles", "other"), "id")
             .join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("one")), "leader")
-            .mapInArrow(compare, "leader long, id long, near double, linked boolean").checkpoint())
+            .mapInArrow(compare, "leader long, id long, near double, linked boolean, bytes long").checkpoint())
     found = connected_components(near.where("linked").select(F.col("leader").alias("a"), F.col("id").alias("b")))
     more = _remaining_links(near, found, sets, percent).checkpoint()
     if not more.isEmpty():
@@ -191,13 +192,14 @@ def _remaining_links(near: DataFrame, found: DataFrame, sets: DataFrame, percent
 
     The documents of a leader are dealt into blocks, and every pair of blocks is one unit of work.
     """
-    known = near.join(found, "id", "left").select("leader", "id", "near", F.coalesce("component", "id").alias("component"))
-    groups = (known.groupBy("leader").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low <> high").select("leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    known = near.join(found, "id", "left").select("leader", "id", "near", "bytes", F.coalesce("component", "id").alias("component"))
+    load = F.greatest(F.lit(1 / BLOCK), F.col("bytes") / BLOCK_BYTES)  # a document's share of a block
+    groups = (known.groupBy("leader").agg(F.sum(load).alias("load"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low <> high").select("leader", F.ceil("load").cast("int").alias("blocks")))
     rows = known.join(groups, "leader").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).checkpoint()
-    cells = max(1, rows.agg(F.sum("blocks")).first()[0] or 0) // (2 * BLOCK) + 1
+    cells = int(rows.agg(F.sum(F.col("blocks") * load)).first()[0] or 0) // 2 + 1
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     spread = (rows.withColumn("other", other).withColumn("left", F.least("block", "other"))
-              .withColumn("right", F.greatest("block", "other")).drop("other", "blocks")
+              .withColumn("right", F.greatest("block", "other")).drop("other", "blocks", "bytes")
               .withColumn("cell", F.pmod(F.xxhash64("leader", "left", "right"), F.lit(cells))))
     return spread.join(sets, "id").groupBy("cell").applyInArrow(lambda group: _compare_blocks(group, percent), "a long, b long")

@@ -36,14 +36,19 @@ def balanced_texts(rows: DataFrame, characters: int) -> dict[object, list[str]]:
     return _by_label(rows.where(_chosen(rows, chances)), list(totals)) if totals else {}
 
 
-def labelled_texts(texts: DataFrame, labels: DataFrame, documents: int) -> dict[object, list[str]]:
+def labelled_texts(texts: DataFrame, labels: DataFrame, documents: int,
+                   characters: int = 30_000_000) -> dict[object, list[str]]:
     """Texts by label for about ``documents`` rows of ``labels`` (``key``, ``label``), an equal number of each label.
 
-    The rows are chosen before the join, so only their texts are looked up.
+    The rows are chosen before the join, so only their texts are looked up.  If
+    these are longer than ``characters`` in all, a smaller share of them is taken.
     """
     totals = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
     if not totals:
         return {}
     chances = {label: documents / len(totals) / n for label, n in totals.items()}
     few = F.broadcast(labels.where(_chosen(labels, chances)))  # about ``documents`` rows
-    return _by_label(texts.where("text is not null").join(few, "key"), list(totals))
+    found = texts.where("text is not null").join(few, "key")
+    length = found.agg(F.sum(F.length("text"))).first()[0] or 0
+    draw = F.pmod(F.xxhash64(F.lit(6), "key"), F.lit(1 << 30)) / (1 << 30)
+    return _by_label(found.where(draw < characters / max(length, characters)), list(totals))

@@ -244,3 +244,12 @@ def test_vectors_grow_with_the_training_text(spark, table):
         scores = language_model.score_documents(docs, learn).where(held).agg(F.sum(F.col("score") - F.col("base_score")), F.sum("n_tokens")).first()
         found.append((language_model.WordModel(docs.where(learn)).vectors(), scores[0] / scores[1]))
     assert found[1][0] > 2 * found[0][0] and found[1][1] > found[0][1]
+
+
+@pytest.mark.parametrize("block, size", [(3, 4 << 20), (8, 4 << 20), (200, 400)])
+def test_small_blocks_find_the_same_links(spark, monkeypatch, block, size):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", size)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
+    test_near_duplicates_equal_all_pairs(spark, 2)
+    test_near_vectors_equal_all_pairs(spark)
