@@ -1,7 +1,7 @@
 """From raw documents to a tokenised training mix, stage by stage.
 
-Every stage takes the documents that the one before it kept, so its result can
-be inspected, and a run that stops can go on from the last table written.
+Every stage takes the documents that the one before it kept, and each stage's
+documents are written as a table that can be inspected.
 """
 
 from __future__ import annotations
