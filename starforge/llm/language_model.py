@@ -237,29 +237,32 @@ def fit_part(known: pa.Table, found: pa.Table, following: np.ndarray, contexts:
                      "weights": pa.array([weights.ravel()], pa.list_(pa.float64()))})
 
 
-def ask(table: pa.Table, parts: int) -> pa.Table:
-    """The distinct words of a chunk, by ranges of hashes."""
+def chunk_words(table: pa.Table) -> np.ndarray:
+    """The distinct words of a chunk, in order."""
     words = [np.zeros(0, np.uint64)]
     for batch in table.to_batches():
         words += [np.unique(word_keys(rows)[0]) for rows in row_slices(batch, "text")]
-    asked = pa.Table.from_batches([by_part(np.unique(np.concatenate(words)), parts)])
+    return np.unique(np.concatenate(words))
+
+
+def ask(table: pa.Table, parts: int) -> pa.Table:
+    """The distinct words of a chunk, by ranges of hashes."""
+    asked = pa.Table.from_batches([by_part(chunk_words(table), parts)])
     return asked.append_column("chunk", pa.array([table.column("chunk")[0].as_py()] * asked.num_rows, pa.int64()))
 
 
 def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Counts and vectors of the words that each chunk asked about; 0 for those not known."""
+    """Counts of the words that each chunk asked about, 0 for those not known, and the vectors of those that have one."""
     words, counts = (unpacked(model, c, k) for c, k in (("words", "<u8"), ("counts", "<i8")))
     vectors = unpacked(model, "vectors", "<f2").reshape(-1, WIDTH)
     out: tuple[list[bytes], list[bytes]] = ([], [])
     for wanted in asked.column("words").to_pylist():
         wanted = np.frombuffer(wanted, "<u8")
         at = np.minimum(np.searchsorted(words, wanted), max(len(words) - 1, 0))
-        hit = words[at] == wanted if len(words) else np.zeros(len(wanted), bool)
-        n, v = np.zeros(len(wanted), np.int64), np.zeros((len(wanted), WIDTH), np.float16)
-        n[hit], v[hit] = counts[at[hit]], vectors[at[hit]]
+        n = np.where(words[at] == wanted, counts[at], 0) if len(words) else np.zeros(len(wanted), np.int64)
         out[0].append(n.tobytes())
-        out[1].append(v.tobytes())
-    return pa.table({"chunk": asked.column("chunk"), "words": asked.column("words"),
+        out[1].append(vectors[at[n >= LEAST]].tobytes())
+    return pa.table({"chunk": asked.column("chunk"), "part": asked.column("part"),
                      "counts": pa.array(out[0], pa.binary()), "vectors": pa.array(out[1], pa.binary())})
 
 
@@ -322,17 +325,17 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     parts = model.parts
     answers = (dealt.groupBy("chunk").applyInArrow(lambda t: ask(t, parts), "part long, words binary, chunk long")
                .groupBy("part").cogroup(model.words.groupBy("part"))
-               .applyInArrow(answer, "chunk long, words binary, counts binary, vectors binary").checkpoint())
+               .applyInArrow(answer, "chunk long, part long, counts binary, vectors binary"))
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.classes / np.float32(np.log(10)), np.log10(model.weights), model.contexts / np.log(10)))
     frequent, ends, everything, places = model.frequent, model.ends, model.tokens, model.tokens + model.types + 1
 
     def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
         after, inside, contexts = shared.value
-        words, times = unpacked(answered, "words", "<u8"), unpacked(answered, "counts", "<i8")
-        vectors = unpacked(answered, "vectors", "<f2").reshape(-1, WIDTH)
-        order = np.argsort(words)
-        words, times, vectors = words[order], times[order], vectors[order]
+        answered = answered.sort_by("part")  # then answers follow the order of the words
+        words, times = chunk_words(texts), unpacked(answered, "counts", "<i8")
+        vectors = np.concatenate([np.zeros((1, WIDTH), np.float16), unpacked(answered, "vectors", "<f2").reshape(-1, WIDTH)])
+        own_vector = np.where(times >= LEAST, np.cumsum(times >= LEAST), 0)
         out = []
         for batch in texts.to_batches():
             for rows in row_slices(batch, "text"):
@@ -345,7 +348,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
                 rare = np.flatnonzero(~hit & (own != END))
                 before = history[rare] % CLASSES
                 logs[rare] += np.log10(n[rare] + 1) - inside[own[rare] - FREQUENT, before]
-                logs[rare] += np.einsum("ij,ij->i", vectors[place[rare]].astype(np.float64), contexts[before])
+                logs[rare] += np.einsum("ij,ij->i", vectors[own_vector[place[rare]]].astype(np.float64), contexts[before])
                 base = np.log10(n + 1) - np.log10(places)
                 starts = bounds[:-1] + np.arange(rows.num_rows)
                 out.append(pa.RecordBatch.from_arrays(
