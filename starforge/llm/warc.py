@@ -15,7 +15,7 @@ from starforge.llm.frequent import join_totals
 END = "\r\n"
 # Base-32 digits as the number conversion writes them, and as RFC 4648 does.
 CONV_DIGITS, RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-HOT_PAYLOADS, COPIES = 100, 32  # payloads of so many records that they are copied to several tasks
+HOT_PAYLOADS, RECORDS, COPIES = 100, 1000, 32  # payloads that get a copy for every so many records, and copies at most
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -92,15 +92,16 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     The records of the most common payloads are dealt over several copies of them.
     """
     headers = spark.read.parquet(f"{folder}/headers")
-    hot = F.broadcast(headers.groupBy("digest").count().orderBy(F.desc("count"), "digest").limit(HOT_PAYLOADS)
-                      .select("digest", F.lit(COPIES).alias("copies")))
+    hot = F.broadcast(headers.groupBy("digest").count().orderBy(F.desc("count"), "digest").limit(HOT_PAYLOADS).select(
+        "digest", F.least(F.lit(COPIES), F.floor(F.col("count") / RECORDS) + 1).cast("int").alias("copies")))
     payloads = _verified(spark, folder).dropDuplicates(["digest"])  # of repeated rows
-    copied = payloads.join(hot, "digest", "left").select(
-        "digest", "payload", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"))
-    dealt = headers.join(hot, "digest", "left") \
-        .withColumn("copy", F.pmod(F.xxhash64("header"), F.coalesce("copies", F.lit(1))).cast("int"))
+    copied = payloads.join(hot, "digest").select("digest", "payload", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    dealt = headers.join(hot, "digest").withColumn("copy", F.pmod(F.xxhash64("header"), F.col("copies")).cast("int"))
+    columns = ["key", "header", "payload"]
+    found = headers.join(hot, "digest", "left_anti").join(payloads, "digest").select(*columns).unionByName(
+        dealt.join(copied, ["digest", "copy"]).select(*columns))
     body = F.when(_line("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return dealt.join(copied, ["digest", "copy"]).select("key", "header", "payload", F.concat("header", body).alias("record"))
+    return found.select(*columns, F.concat("header", body).alias("record"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
