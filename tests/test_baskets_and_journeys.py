@@ -40,6 +40,36 @@ def test_one_order_with_a_third_of_all_lines(spark):
     assert got == {pair: n for pair, n in want.items() if n > 1}
 
 
+@pytest.mark.parametrize("common", [1, 3, 6])
+def test_recommendations(spark, monkeypatch, common):
+    monkeypatch.setattr(baskets, "COMMON_PRODUCTS", common)
+    rng = np.random.default_rng(5)
+    popular = ["p000", "p001", "p002", "p003"]
+    orders = {f"o{i}": {f"p{p:03}" for p in rng.integers(0, 50, 2)} | set(rng.choice(popular, rng.integers(0, 3))) for i in range(400)}
+    bought = {c: set().union(*[orders[f"o{o}"] for o in rng.integers(0, 400, rng.integers(1, 4))]) for c in range(60)}
+    bought |= {60: {"p000"}, 61: set(popular), 62: {f"p{p:03}" for p in range(45)}, 63: {"never ordered together"}}
+    held = Counter(p for ps in orders.values() for p in ps)
+    both = Counter(pair for ps in orders.values() for pair in combinations(sorted(ps), 2))
+    alike = defaultdict(dict)
+    for (a, b), n in both.items():
+        if n > 1:
+            alike[a][b] = alike[b][a] = n / (held[a] + held[b] - n)
+    want = []
+    for c, own in bought.items():
+        scores = defaultdict(float)
+        for p in own:
+            for other, likeness in alike[p].items():
+                scores[other] += likeness
+        best = sorted((-round(s, 10), p) for p, s in scores.items() if p not in own)[:5]
+        want += [(c, i + 1, p, pytest.approx(-s)) for i, (s, p) in enumerate(best)]
+    items = spark.createDataFrame([(o, p) for o, ps in orders.items() for p in ps], "order string, product string")
+    purchases = spark.createDataFrame([(c, p) for c, ps in bought.items() for p in ps], "customer_id long, product string")
+    count = items.groupBy("product").agg(F.count("*").alias("orders"))
+    got = sorted(tuple(r) for r in baskets.recommend(purchases, baskets.pair_counts(items), count).collect())
+    assert got == want
+    assert baskets.recommend(purchases, baskets.pair_counts(items.where("false")), count).isEmpty()
+
+
 def test_sequences(spark):
     rng = np.random.default_rng(8)
     start = dt.date(2024, 1, 1)
