@@ -184,7 +184,7 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain monthly revenue, units and orders from the order-line stream; return the table."""
     wh = warehouse(spark, source_dir)
-    folder = _stream_folder(wh, "crm_sales_details", "monthly_sales")
+    folder = _stream_folder(wh, "crm_sales_details", "monthly_changes")
     lines = read_sales_stream(spark, f"{wh.source_dir}/crm_sales_details.parquet")
     monthly_sales_stream(lines, AS_OF, folder, f"{folder}/_progress").awaitTermination()
     return read_monthly_sales(spark, folder)

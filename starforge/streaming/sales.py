@@ -34,55 +34,37 @@ def silver_sales_stream(lines: DataFrame, as_of: dt.datetime, output: str, check
     return writer.start(output)
 
 
-_PARTIALS = "sls_ord_num string, revenue long, units long, month date"
-_MONTHLY = "revenue long, units long, orders long, month date"
+_MONTHLY = "month date, revenue long, units long, orders long"
 
 
-def _month_partials(batch: DataFrame) -> DataFrame:
-    """Per (month, order): lines, and sums of sales and units (NULL when all NULL)."""
-    return batch.groupBy(sf.month_start("sls_order_dt").alias("month"), "sls_ord_num").agg(
-        F.sum("sls_sales").cast("long").alias("revenue"),
-        F.sum("sls_quantity").cast("long").alias("units"))
-
-
-def _monthly(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("month").agg(
-        F.sum("revenue").cast("long").alias("revenue"), F.sum("units").cast("long").alias("units"),
-        F.count_distinct("sls_ord_num").alias("orders"))
+def _monthly(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("month").agg(*[F.sum(c).cast("long").alias(c) for c in ("revenue", "units", "orders")])
 
 
 def monthly_sales_stream(lines: DataFrame, as_of: dt.datetime, folder: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep per-month revenue, units and distinct orders current as lines arrive.
 
-    Each micro-batch is cleansed and pre-aggregated to one row per (month,
-    order), written to ``partials/batch_id=<id>/month=<m>``.  Then only the
-    months the batch touched are recomputed from the partials of those months
-    (partition-pruned) and replaced in the month-partitioned ``monthly`` table, so a late line corrects its own month
-    however old it is; no watermark drops anything.  A replayed batch rewrites
-    the same partial folder, which keeps the result exactly-once.
+    Each micro-batch appends what it adds to every month it touches, a row for
+    each, to ``changes/batch_id=<id>``, so a late line corrects its own month
+    however old it is and no batch reads what earlier ones wrote.  Which orders
+    a month has already counted is kept in the stream's state.  A replayed batch
+    rewrites the same folder, which keeps the result exactly-once.
     """
-    partials_path, monthly_path = f"{folder}/partials", f"{folder}/monthly"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_folder = f"{partials_path}/batch_id={batch_id}"
-        _month_partials(batch).write.mode("overwrite").partitionBy("month").parquet(batch_folder)
-        # The months a batch touches are bounded by the calendar.
-        touched = [r[0] for r in spark.read.schema(_PARTIALS).parquet(batch_folder).select("month").distinct().collect()]
-        everything = spark.read.schema(_PARTIALS).parquet(partials_path)
-        wanted = F.col("month").isin([m for m in touched if m is not None])
-        if None in touched:
-            wanted = wanted | F.col("month").isNull()
-        (_monthly(everything.where(wanted)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(monthly_path))
-
-    cleansed = silver.sales(lines, as_of)
-    writer = cleansed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        _monthly(batch).coalesce(1).write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
+
+    sold = silver.sales(lines, as_of).withColumn("month", sf.month_start("sls_order_dt"))
+    sums = sold.select("month", F.col("sls_sales").cast("long").alias("revenue"), F.col("sls_quantity").cast("long").alias("units"),
+                       F.lit(0).cast("long").alias("orders"))
+    none = F.lit(None).cast("long")
+    orders = sold.where("sls_ord_num is not null").select("month", "sls_ord_num").dropDuplicates() \
+        .select("month", none.alias("revenue"), none.alias("units"), F.lit(1).cast("long").alias("orders"))
+    writer = sums.union(orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The current monthly table: ``month, revenue, units, orders``."""
-    return spark.read.schema(_MONTHLY).parquet(f"{folder}/monthly").select("month", "revenue", "units", "orders")
+    return _monthly(spark.read.schema(_MONTHLY).parquet(f"{folder}/changes"))

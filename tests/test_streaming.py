@@ -62,9 +62,10 @@ def test_monthly_stream_absorbs_late_lines(spark):
     slices = _split_into_files(bronze, f"{scratch}/src", 3, "sls_prd_key")
     landing, folder = f"{scratch}/landing", f"{scratch}/monthly"
     os.makedirs(landing)
-    _stage(spark, slices, landing, 3)
-    monthly_sales_stream(read_sales_stream(spark, landing, files_per_batch=1), AS_OF, folder,
-                         f"{scratch}/progress").awaitTermination()
+    for upto in (2, 3):  # a restart after new data arrived
+        _stage(spark, slices, landing, upto)
+        monthly_sales_stream(read_sales_stream(spark, landing, files_per_batch=1), AS_OF, folder,
+                             f"{scratch}/progress").awaitTermination()
     s = silver.sales(bronze, AS_OF)
     want = s.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
         F.sum("sls_sales").cast("long"), F.sum("sls_quantity").cast("long"), F.count_distinct("sls_ord_num"))
