@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, functions as F
 
@@ -61,8 +61,3 @@ def prefer_source(primary: Column | str, fallback: Column | str,
                   unknown: str = NOT_AVAILABLE) -> Column:
     """The primary value unless it is ``unknown`` or NULL; then the fallback; then ``unknown``."""
     return F.coalesce(F.nullif(_col(primary), F.lit(unknown)), _col(fallback), F.lit(unknown))
-
-
-def domain_values(mapping: Mapping[str, str]) -> Iterable[str]:
-    """The clean values a decoding can produce."""
-    return sorted(set(mapping.values()) | {NOT_AVAILABLE})

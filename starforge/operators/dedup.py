@@ -50,27 +50,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], latest: str,
     return chosen.select(*keys, *[F.col(f"_chosen.{c}").alias(c) for c in carried]).select(*df.columns)
 
 
-def with_row_identity(df: DataFrame) -> DataFrame:
-    """Add ``_row_id``, a value that tells apart rows even when they are exact copies.
-
-    For a file scan it is a hash of the file path and row position, which
-    stays the same when a lost task is recomputed; otherwise the position
-    within the partition.
-    """
-    try:
-        return df.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-    except Exception:  # not a file scan: no _metadata column
-        return df.withColumn(ROW_ID, F.monotonically_increasing_id())
-
-
 def not_kept_rows(df: DataFrame, keys: Sequence[str], latest: str) -> DataFrame:
     """The rows :func:`latest_per_key` drops: all but the chosen one per key.
 
     Of exact copies of the chosen row one is kept and the others are returned.
     The returned rows join back on (key, row identity), a unique pair, so a
-    key with very many rows causes no skew.
+    key with very many rows causes no skew.  The identity is the column
+    ``_row_id`` where ``df`` has it, which should stay the same when a lost task
+    is recomputed; otherwise the row's position within its partition.
     """
-    tagged = df if ROW_ID in df.columns else with_row_identity(df)
+    tagged = df if ROW_ID in df.columns else df.withColumn(ROW_ID, F.monotonically_increasing_id())
     cols = [c for c in df.columns if c != ROW_ID]
     kept = latest_per_key(tagged, keys, latest,
                           tiebreak=[c for c in cols if c not in keys and c != latest] + [ROW_ID])

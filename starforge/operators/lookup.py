@@ -31,22 +31,16 @@ def hot_keys(right: DataFrame, key: Column, share: float | None = None, min_rows
     """Key values holding more than ``share`` of the rows (and at least ``min_rows``).
 
     The count per key combines map-side; at most ``1 / share`` keys can
-    qualify, so the list returned to the driver is bounded.  Defaults are
-    the module settings ``HOT_SHARE`` and ``HOT_MIN_ROWS``.
+    qualify, so the list returned to the driver is bounded.  All rows are only
+    counted if some key has enough of them.  Defaults are the module settings
+    ``HOT_SHARE`` and ``HOT_MIN_ROWS``.
     """
     share = HOT_SHARE if share is None else share
     min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
     counted = right.select(key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
-    total = right.count()
-    limit = max(min_rows, int(share * total))
-    return [r["_k"] for r in counted.where(F.col("count") > limit).select("_k").collect()]
-
-
-def will_broadcast(df: DataFrame) -> bool:
-    """True when the planner's size estimate is under the broadcast-join threshold."""
-    threshold = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 0 < threshold and size <= threshold
+    most = counted.where(F.col("count") > min_rows).orderBy(F.desc("count")).limit(int(1 / share)).collect()
+    least = int(share * right.count()) if most else 0
+    return [r["_k"] for r in most if r["count"] > least]
 
 
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -68,8 +62,7 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key:
     """
     extra = [F.lit(True).alias(matched)] if matched else []
     r = right.select(right_key.alias("_lookup_key"), *columns, *extra)
-    # A side small enough to be broadcast is never skewed; only larger ones are checked.
-    hot = hot_keys(r, F.col("_lookup_key")) if salt_hot_keys and not will_broadcast(r) else []
+    hot = hot_keys(r, F.col("_lookup_key")) if salt_hot_keys else []
     if not hot:
         out = left.join(r, left_key == F.col("_lookup_key"), "left").drop("_lookup_key")
     else:

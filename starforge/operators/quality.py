@@ -35,20 +35,6 @@ def duplicated_values(df: DataFrame, key: Column | str, key_name: str,
     return counted.where(F.col(count_name) > 1)
 
 
-def rows_where(df: DataFrame, predicate: Column, columns: Sequence[str | Column] | None = None) -> DataFrame:
-    """The rows violating a rule, optionally projected."""
-    out = df.where(predicate)
-    return out.select(*columns) if columns else out
-
-
 def distinct_sorted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct combinations of ``columns``, sorted ascending with NULL first."""
     return df.select(*columns).distinct().orderBy(*[F.col(c).asc_nulls_first() for c in columns])
-
-
-def unpivot_strings(df: DataFrame, columns: Sequence[str], name: str = "column_name",
-                    value: str = "value") -> DataFrame:
-    """One row per (row, column) with the column's value as text."""
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias(value)) for c in columns
-    ])).alias("_cell")).select(f"_cell.{name}", f"_cell.{value}")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from starforge import functions as sf
 from starforge.operators import assign_surrogate_key, checked_broadcast, left_lookup
 from starforge.schemas import GOLD
+from starforge.sources.bronze import row_identity
 
 # The category code list is small and does not grow with sales; it is
 # broadcast only after proving it has at most this many rows.
@@ -59,28 +60,11 @@ def customers_unkeyed(customers: DataFrame, demographics: DataFrame, locations:
         "_erp_matched")
 
 
-def _copy_tiebreak(df: DataFrame) -> tuple[DataFrame, str | None]:
-    """Add a per-row identity when ``df`` is a file scan (it is when materialised)."""
-    try:
-        return df.withColumn("_copy", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))), "_copy"
-    except Exception:  # not a file scan
-        return df, None
-
-
 def number_customers(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
-    """Add ``customer_key`` 1..N by customer id, then the other columns (pass a materialised input)."""
+    """Add ``customer_key`` 1..N by customer id, then the other columns (``unkeyed`` is read from files)."""
     order = [c for c in GOLD["dim_customers"].fieldNames() if c != "customer_key"]
-    tagged, tiebreak = _copy_tiebreak(unkeyed)
-    cols = order + ([tiebreak] if tiebreak else [])
-    return assign_surrogate_key(tagged.select(*cols), order, "customer_key", rows_per_range=rows_per_range,
-                                tiebreak=tiebreak)
-
-
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
-                  rows_per_range: int = 2_000_000) -> DataFrame:
-    """The customer dimension keyed 1..N by customer id, then the other columns."""
-    unkeyed = customers_unkeyed(customers, demographics, locations).drop("_crm_gender", "_erp_matched")
-    return number_customers(unkeyed, rows_per_range)
+    return assign_surrogate_key(unkeyed.select(*order, row_identity().alias("_copy")), order, "customer_key",
+                                rows_per_range=rows_per_range, tiebreak="_copy")
 
 
 def enrich_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -110,20 +94,14 @@ def products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def number_products(unkeyed: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
-    """Add ``product_key`` 1..N by start date, product number, then the rest (pass a materialised input)."""
+    """Add ``product_key`` 1..N by start date, product number, then the rest (``unkeyed`` is read from files)."""
     rest = [c for c in GOLD["dim_products"].fieldNames()
             if c not in ("product_key", "start_date", "product_number")]
-    tagged, tiebreak = _copy_tiebreak(unkeyed)
-    keyed = assign_surrogate_key(tagged, ["start_date", "product_number", *rest], "product_key",
-                                 rows_per_range=rows_per_range, tiebreak=tiebreak)
+    keyed = assign_surrogate_key(unkeyed.withColumn("_copy", row_identity()), ["start_date", "product_number", *rest],
+                                 "product_key", rows_per_range=rows_per_range, tiebreak="_copy")
     return keyed.select(*GOLD["dim_products"].fieldNames())
 
 
-def dim_products(products: DataFrame, categories: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
-    """The product dimension keyed 1..N by start date, product number, then the rest."""
-    return number_products(products_unkeyed(products, categories), rows_per_range)
-
-
 def lookup_product_key(sales: DataFrame, dim: DataFrame, columns=("product_key",)) -> DataFrame:
     """Add the current product version's surrogate key (and other ``columns``) by product number.
 

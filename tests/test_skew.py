@@ -55,6 +55,5 @@ def skewed_source(spark):
 def test_star_is_exact_under_hot_keys(spark, skewed_source, monkeypatch, name):
     monkeypatch.setattr(lookup, "HOT_MIN_ROWS", 10)
     monkeypatch.setattr(lookup, "HOT_SHARE", 0.01)
-    monkeypatch.setattr(lookup, "will_broadcast", lambda df: False)
     wh = Warehouse(spark, skewed_source, AS_OF, root=tempfile.mkdtemp(prefix="wh-"), rows_per_range=100)
     assert_same_rows(wh.gold(name), duck(skewed_source).sql(REFERENCE_SQL[name]))
