@@ -25,10 +25,14 @@ def shortened(text: Column) -> Column:
 
 
 def one_change_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
-    """Distinct texts of both sides that one inserted, removed or replaced character turns into each other."""
+    """Distinct texts of both sides that one inserted, removed or replaced character turns into each other.
+
+    A text has a form for each of its characters, so the forms are far larger
+    than the tables they come from.  They are always merged, never broadcast.
+    """
     sides = [df.select(c).where(F.col(c).isNotNull()).distinct().withColumn("_form", F.explode(shortened(F.col(c))))
              for df, c in ((left, left_text), (right, right_text))]
-    return sides[0].join(sides[1], "_form").where(F.levenshtein(left_text, right_text) == 1) \
+    return sides[0].join(sides[1].hint("merge"), "_form").where(F.levenshtein(left_text, right_text) == 1) \
         .select(left_text, right_text).distinct()
 
 
@@ -45,7 +49,7 @@ def orphan_key_suggestions(wh: Warehouse) -> DataFrame:
     known = reduce(DataFrame.unionByName, [
         wh.silver(table).select(F.lit(source).alias("source"), sf.key("cid").alias("_number"))
         for source, table in (("demographics", "silver_demographics"), ("location", "silver_locations"))])
-    found = orphans.join(near, "_orphan").join(customers, "_number")
+    found = orphans.join(near, "_orphan").join(customers.hint("merge"), "_number")
     matched = known.join(near.select("_number").distinct(), "_number", "left_semi").distinct().withColumn("_known", F.lit(True))
     return found.join(matched, ["source", "_number"], "left").select(
         "source", "cid", "customer_id", "customer_number", F.col("_known").isNull().alias("unmatched"))

@@ -141,3 +141,10 @@ def test_one_change_apart(spark):
     got = [tuple(r) for r in suggestions.one_change_apart(left, right, "x", "y").collect()]
     known = [w for w in words if w is not None]
     assert sorted(got) == sorted((a, b) for a in known for b in known if apart(a, b))
+
+
+def test_shortened_numbers_are_not_broadcast(spark, capsys):
+    numbers = spark.range(100).select(F.col("id").cast("string").alias("x"))
+    suggestions.one_change_apart(numbers, numbers.toDF("y"), "x", "y").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
