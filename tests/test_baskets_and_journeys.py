@@ -103,6 +103,18 @@ def test_sequences(spark):
     assert journeys.frequent_sequences(purchases.where("false"), 0.2, 5).isEmpty()
 
 
+def test_sequences_are_counted_without_being_stored(spark, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        rows = spark.range(3000).select(F.col("id").alias("customer"), F.explode(F.sequence(F.lit(0), F.lit(31))).alias("n")) \
+            .select("customer", F.date_add(F.lit("2024-01-01"), (F.col("n") / 16).cast("int")).alias("day"), (F.col("n") % 16).cast("string").alias("item"))
+        assert {tuple(r) for r in journeys.frequent_sequences(rows, 0.5, 5).select("customers", "share").collect()} == {(3000, 1.0)}
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 3000 * 32 * 40  # 768,000 customers and sequences need more
+
+
 def test_summaries_of_any_period(spark):
     rng = np.random.default_rng(6)
     start = dt.date(2024, 1, 1)
