@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 from conftest import data_dir, normalised
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from starforge.streaming import (
     merge_batch, merge_customer_batches, monthly_sales_stream, read_merged_customers, read_monthly_sales,
     silver_sales_stream,
 )
-from starforge.streaming.alerts import read_alerts, revenue_alert_stream
+from starforge.streaming.alerts import add_revenue, read_alerts, revenue_alert_stream
 from starforge.streaming.sales import read_sales_stream
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -100,6 +101,22 @@ def test_customer_merge_stream(spark):
     assert normalised(read_merged_customers(spark, f"{scratch}/table", AS_OF).collect()) == normalised(want.collect())
 
 
+def test_alerts_of_a_group_of_products():
+    """One call keeps the revenue of several products apart, also when it goes on from what it stored."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, days = State(), list(range(100, 140))
+    first = pd.DataFrame([(p, d, 10 + d % 2) for d in days for p in ("b", 'a "1"', "c")], columns=["product", "day", "revenue"])
+    assert sum(map(len, add_revenue((0,), iter([first]), state))) == 0
+    later = pd.DataFrame([("c", 140, 11), ("b", 140, 500), ('a "1"', 141, 900)], columns=["product", "day", "revenue"])
+    got = pd.concat(add_revenue((0,), iter([later[:1], later[1:]]), state))
+    assert got.to_numpy().tolist() == [['a "1"', dt.date(1970, 5, 22), 900, 10.5, 1], ["b", dt.date(1970, 5, 21), 500, 10.5, 1]]
+
+
 def test_alerts_do_not_depend_on_batches(spark):
     """Lines in any order and split, with a restart in between, give the alerts of all lines at once."""
     rng = np.random.default_rng(12)
