@@ -70,6 +70,29 @@ def test_recommendations(spark, monkeypatch, common):
     assert baskets.recommend(purchases, baskets.pair_counts(items.where("false")), count).isEmpty()
 
 
+def test_recommendations_do_not_store_a_row_for_each_common_product(spark, tmp_path):
+    products = [f"c{i}" for i in range(6)] + [f"r{i:03}" for i in range(60)]
+    items = spark.createDataFrame([(f"{c}{r}{n}", p) for c in products[:6] for r in products[6:] for n in (0, 1) for p in (c, r)],
+                                  "order string, product string")
+    bought = spark.range(3000).select(F.col("id").alias("customer_id"), F.explode(F.sequence(F.lit(0), F.lit(39))).alias("n")) \
+        .select("customer_id", F.format_string("r%03d", F.pmod(F.col("n") + F.col("customer_id"), F.lit(60))).alias("product"))
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        counts = items.groupBy("product").agg(F.count("*").alias("orders"))
+        found = baskets.recommend(bought.union(bought), baskets.pair_counts(items), counts)  # repeated purchases change nothing
+        assert {(r["rank"], r["product"]) for r in found.select("rank", "product").distinct().collect()} == {(i + 1, f"c{i}") for i in range(5)}
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 3000 * 40 * 50  # bytes for each purchase
+
+
+@pytest.mark.parametrize("places", [(6, 7), (8, 20)])
+def test_recommendations_beyond_the_first_places(spark, monkeypatch, places):
+    monkeypatch.setattr(baskets, "FIRST_PLACES", places)
+    test_recommendations(spark, monkeypatch, 3)
+
+
 def test_sequences(spark):
     rng = np.random.default_rng(8)
     start = dt.date(2024, 1, 1)
