@@ -84,7 +84,7 @@ def test_recommendations_do_not_store_a_row_for_each_common_product(spark, tmp_p
         assert {(r["rank"], r["product"]) for r in found.select("rank", "product").distinct().collect()} == {(i + 1, f"c{i}") for i in range(5)}
     finally:
         spark.sparkContext.setCheckpointDir(before)
-    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 3000 * 40 * 50  # bytes for each purchase
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 3000 * 40 * 12  # bytes for each purchase
 
 
 @pytest.mark.parametrize("places", [(6, 7), (8, 20)])
