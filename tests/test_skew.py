@@ -13,10 +13,11 @@ import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck
+from conftest import assert_same_rows, data_dir, duck, normalised
 from pyspark.sql import functions as F
 
 from starforge.operators import lookup
+from starforge.plans import reports
 from starforge.plans.reference_sql import REFERENCE_SQL
 from starforge.plans.refresh import Warehouse
 
@@ -57,3 +58,47 @@ def test_star_is_exact_under_hot_keys(spark, skewed_source, monkeypatch, name):
     monkeypatch.setattr(lookup, "HOT_SHARE", 0.01)
     wh = Warehouse(spark, skewed_source, AS_OF, root=tempfile.mkdtemp(prefix="wh-"), rows_per_range=100)
     assert_same_rows(wh.gold(name), duck(skewed_source).sql(REFERENCE_SQL[name]))
+
+
+class _Star:
+    """A made-up star: customer 1 has nearly all lines, some lines have no customer, and one order has two customers."""
+
+    as_of = AS_OF
+
+    def __init__(self, spark):
+        day = F.lit(dt.date(2024, 5, 3)).alias("order_date")
+        many = spark.range(4000).select(F.concat(F.lit("SO"), F.col("id") % 1000).alias("order_number"), F.lit(1).alias("product_key"),
+                                        F.when(F.col("id") >= 400, 1).cast("long").alias("customer_key"), day, F.lit(2).alias("sales_amount"),
+                                        F.lit(1).alias("quantity"), F.lit(2).alias("price"))
+        few = spark.range(2).select(F.lit("SHARED").alias("order_number"), F.lit(2).alias("product_key"), (F.col("id") + 2).alias("customer_key"),
+                                    day, F.lit(5).alias("sales_amount"), F.lit(1).alias("quantity"), F.lit(5).alias("price"))
+        customers = [(1, "C1", "Norway", "Female", "Single", dt.date(1990, 1, 1)), (2, "C2", None, "Male", "Single", None),
+                     (3, "C3", None, "Male", "Single", None)]
+        self.tables = {
+            "fact_sales": many.unionByName(few),
+            "dim_customers": spark.createDataFrame(customers, "customer_key long, customer_number string, country string, gender string, "
+                                                              "marital_status string, birthdate date"),
+            "dim_products": spark.createDataFrame([(1, "Tents"), (2, None)], "product_key long, category string")}
+
+    def gold(self, name):
+        return self.tables[name]
+
+
+@pytest.fixture
+def one_large_customer(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_MIN_ROWS", 100)
+    # Joins as between large tables.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield _Star(spark)
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_lines_of_one_customer_or_product_do_not_gather_in_one_task(one_large_customer):
+    for columns in ({"customer_cols": ["country"]}, {"product_cols": ["category"]}):
+        rows = reports._fact_with(one_large_customer, **columns)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4002 and max(sizes) < 2000
