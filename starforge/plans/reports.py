@@ -41,6 +41,16 @@ def _with_dimension(wh: Warehouse, rows: DataFrame, dimension: str, columns: Seq
     return dimension_lookup(rows, wh.gold(dimension), key, columns, hot_keys(wh.gold("fact_sales"), F.col(key)))
 
 
+def _with_orders(totals: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``totals`` (``customers`` and ``revenue`` by group) with ``orders``, the distinct order numbers of each group's ``rows``.
+
+    Counting customers and orders apart spares a copy of every row for each distinct count.
+    """
+    orders = rows.select(*by, "order_number").distinct().groupBy(*by).agg(F.count("order_number").alias("orders"))
+    return totals.withColumn("orders", F.lit(0)).unionByName(orders.withColumn("customers", F.lit(0)), allowMissingColumns=True) \
+        .groupBy(*by).agg(*[_sum(c).alias(c) for c in ("revenue", "orders", "customers")])
+
+
 # -- order-level reports on silver -------------------------------------------------
 
 def order_summary(wh: Warehouse) -> DataFrame:
@@ -392,17 +402,15 @@ def _fact_with(wh: Warehouse, customer_cols=(), product_cols=()) -> DataFrame:
 def sales_by_country_month(wh: Warehouse) -> DataFrame:
     """Revenue, orders and active customers per customer country and order month.
 
-    The fact is first reduced to one row per (customer, month, order), then
-    joined to the customer's country.
+    Customers and revenue come from one row per (customer, month), orders from
+    one row per (customer, month, order), each with the customer's country.
     """
-    fact = wh.gold("fact_sales")
-    per = fact.groupBy("customer_key", sf.month_start("order_date").alias("month"), "order_number") \
-        .agg(_sum("sales_amount").alias("revenue"))
-    countries = wh.gold("dim_customers").select("customer_key", "country")
-    rows = per.join(countries, "customer_key", "left")
-    return rows.groupBy("country", "month").agg(
-        _sum("revenue").alias("revenue"), F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("customers"))
+    fact = wh.gold("fact_sales").withColumn("month", sf.month_start("order_date"))
+    per = fact.groupBy("customer_key", "month").agg(_sum("sales_amount").alias("revenue"))
+    totals = per.join(wh.gold("dim_customers").select("customer_key", "country"), "customer_key", "left") \
+        .groupBy("country", "month").agg(F.count("customer_key").alias("customers"), _sum("revenue").alias("revenue"))
+    orders = _with_dimension(wh, fact.select("customer_key", "month", "order_number").distinct(), "dim_customers", ["country"])
+    return _with_orders(totals, orders, ["country", "month"])
 
 
 def category_by_country(wh: Warehouse) -> DataFrame:

@@ -102,3 +102,9 @@ def test_lines_of_one_customer_or_product_do_not_gather_in_one_task(one_large_cu
         rows = reports._fact_with(one_large_customer, **columns)
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 4002 and max(sizes) < 2000
+
+
+def test_reports_count_shared_orders_and_lines_without_customer(one_large_customer):
+    month = dt.date(2024, 5, 1)
+    assert normalised(reports.sales_by_country_month(one_large_customer).collect()) == normalised([
+        ("Norway", month, 7200, 1000, 1), (None, month, 810, 401, 2)])
