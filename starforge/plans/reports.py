@@ -421,8 +421,7 @@ def category_by_country(wh: Warehouse) -> DataFrame:
     """
     per = wh.gold("fact_sales").groupBy("customer_key", "product_key").agg(
         _sum("sales_amount").alias("revenue"), _sum("quantity").alias("units"))
-    rows = per.join(wh.gold("dim_customers").select("customer_key", "country"), "customer_key", "left") \
-        .join(wh.gold("dim_products").select("product_key", "category"), "product_key", "left")
+    rows = _with_dimension(wh, _with_dimension(wh, per, "dim_customers", ["country"]), "dim_products", ["category"])
     return rows.groupBy("country", "category").agg(
         _sum("revenue").alias("revenue"), _sum("units").alias("units"),
         F.count_distinct("customer_key").alias("customers"))

@@ -108,3 +108,5 @@ def test_reports_count_shared_orders_and_lines_without_customer(one_large_custom
     month = dt.date(2024, 5, 1)
     assert normalised(reports.sales_by_country_month(one_large_customer).collect()) == normalised([
         ("Norway", month, 7200, 1000, 1), (None, month, 810, 401, 2)])
+    assert normalised(reports.category_by_country(one_large_customer).collect()) == normalised([
+        ("Norway", "Tents", 7200, 3600, 1), (None, "Tents", 800, 400, 0), (None, None, 10, 2, 2)])
