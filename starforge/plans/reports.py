@@ -210,15 +210,16 @@ def customer_revenue_concentration(wh: Warehouse, top_fraction: float = 0.2) ->
 def customer_demographic_revenue(wh: Warehouse) -> DataFrame:
     """Revenue, orders and customers by gender, marital status and age band."""
     fact = wh.gold("fact_sales").where(F.col("customer_key").isNotNull())
-    per_order = fact.groupBy("customer_key", "order_number").agg(_sum("sales_amount").alias("revenue"))
-    dim = wh.gold("dim_customers").select("customer_key", "gender", "marital_status", "birthdate")
     age = sf.whole_years_between("birthdate", _as_of_date(wh))
     band = (F.when(F.col("birthdate").isNull(), "unknown").when(age < 25, "<25").when(age < 35, "25-34")
             .when(age < 45, "35-44").when(age < 55, "45-54").when(age < 65, "55-64").otherwise("65+"))
-    joined = per_order.join(dim, "customer_key", "left")
-    return joined.groupBy("gender", "marital_status", band.alias("age_band")).agg(
-        F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("order_number").alias("orders"), _sum("revenue").alias("revenue"))
+    groups = wh.gold("dim_customers").select("customer_key", "gender", "marital_status", band.alias("age_band"))
+    by = ["gender", "marital_status", "age_band"]
+    totals = fact.groupBy("customer_key").agg(_sum("sales_amount").alias("revenue")).join(groups, "customer_key", "left") \
+        .groupBy(*by).agg(F.count("customer_key").alias("customers"), _sum("revenue").alias("revenue"))
+    orders = dimension_lookup(fact.select("customer_key", "order_number").distinct(), groups, "customer_key", by,
+                              hot_keys(fact, F.col("customer_key")))
+    return _with_orders(totals, orders, by).select(*by, "customers", "orders", "revenue")
 
 
 def inactive_customers(wh: Warehouse, days: int = 365) -> DataFrame:

@@ -110,3 +110,5 @@ def test_reports_count_shared_orders_and_lines_without_customer(one_large_custom
         ("Norway", month, 7200, 1000, 1), (None, month, 810, 401, 2)])
     assert normalised(reports.category_by_country(one_large_customer).collect()) == normalised([
         ("Norway", "Tents", 7200, 3600, 1), (None, "Tents", 800, 400, 0), (None, None, 10, 2, 2)])
+    assert normalised(reports.customer_demographic_revenue(one_large_customer).collect()) == normalised([
+        ("Female", "Single", "35-44", 1, 1000, 7200), ("Male", "Single", "unknown", 2, 1, 10)])
