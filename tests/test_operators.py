@@ -10,6 +10,7 @@ from pyspark.sql import Window, functions as F
 from starforge.operators import (
     assign_surrogate_key, checked_broadcast, close_validity, latest_per_key, not_kept_rows, rank_within,
 )
+from starforge.plans.increments import apply_changes
 
 D = dt.date
 
@@ -132,3 +133,10 @@ def test_small_operators(spark, tmp_path):
     spark.sql(f"CREATE OR REPLACE VIEW scan_test.t AS SELECT * FROM parquet.`{tmp_path / 't'}`")
     scanned = table_scan(spark, "scan_test.t", {"k": "key", "v": "value"})
     assert scanned.columns == ["key", "value"] and scanned.count() == 5
+
+
+def test_changes_add_and_take_away_copies_of_rows(spark):
+    table = spark.createDataFrame([("a", 1)] * 3 + [("b", None)] * 2 + [("c", 3)], "name string, n int")
+    changes = spark.createDataFrame([("a", 1, -2), ("b", None, -2), ("c", 3, 1), (None, None, 2)], "name string, n int, change long")
+    rows = [tuple(r) for r in apply_changes(table, changes).collect()]
+    assert sorted(rows, key=str) == sorted([("a", 1), ("c", 3), ("c", 3), (None, None), (None, None)], key=str)
