@@ -101,8 +101,14 @@ def check_fact_orphans(wh: Warehouse) -> DataFrame:
 
 
 def check_lookup_fanout(wh: Warehouse) -> DataFrame:
-    """Natural keys shared by several dimension rows, with the fact rows they touch."""
-    fact = wh.gold("fact_sales")
+    """Natural keys shared by several dimension rows, with the fact rows they touch.
+
+    One pass over the fact counts its rows per customer and per product.
+    """
+    fact = wh.once("gold", "fact_sales").select("customer_key", "product_key")
+    per_key = fact.groupingSets([["customer_key"], ["product_key"]], "customer_key", "product_key") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    counted = wh.staged("fact_rows_per_key", per_key)
     out = []
     for table, natural, surrogate in (("dim_customers", F.col("customer_id").cast("string"), "customer_key"),
                                       ("dim_products", sf.key("product_number"), "product_key")):
@@ -110,7 +116,7 @@ def check_lookup_fanout(wh: Warehouse) -> DataFrame:
         shared = dim.groupBy("natural_key").agg(F.count(F.lit(1)).alias("dimension_rows")) \
             .where(F.col("dimension_rows") > 1)
         keys = dim.join(shared.select("natural_key"), "natural_key")
-        hits = fact.where(F.col(surrogate).isNotNull()).groupBy(surrogate).agg(F.count(F.lit(1)).alias("n"))
+        hits = counted.where(F.col(surrogate).isNotNull()).select(surrogate, "n")
         fact_rows = keys.join(hits, surrogate, "left").groupBy("natural_key") \
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("fact_rows"))
         out.append(shared.join(fact_rows, "natural_key", "left").select(
