@@ -53,3 +53,9 @@ EXPECTED = {
 @pytest.mark.parametrize("report", EXPECTED, ids=lambda f: f.__name__)
 def test_rows(wh, report):
     assert Counter(map(tuple, report(wh).collect())) == Counter(EXPECTED[report])
+
+
+def test_counts_per_key_do_not_write_the_whole_fact(wh, tmp_path):
+    fresh = Warehouse(wh.spark, wh.source_dir, wh.as_of, root=str(tmp_path))
+    assert list(map(tuple, checks.check_lookup_fanout(fresh).collect())) == [("dim_products", "P3", 2, 2)]
+    assert fresh.store.is_complete("gold", "dim_products") and not fresh.store.is_complete("gold", "fact_sales")
