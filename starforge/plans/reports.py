@@ -284,14 +284,21 @@ def top_products_per_category(wh: Warehouse, limit: int = 5) -> DataFrame:
 
 
 def product_lifecycle(wh: Warehouse) -> DataFrame:
-    """Per dimension product: first and last sale, days on sale, lines and active months."""
-    fact = wh.gold("fact_sales").where(F.col("product_key").isNotNull())
-    per = fact.groupBy("product_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
-        F.count_distinct(sf.month_start("order_date")).alias("active_months"))
+    """Per dimension product: first and last sale, days on sale, lines and active months.
+
+    Months with sales are bits of one number per product and five years, so
+    most lines are combined where they are read.
+    """
+    fact = wh.once("gold", "fact_sales").where(F.col("product_key").isNotNull())
+    month = F.year("order_date") * 12 + F.month("order_date")
+    spans = fact.groupBy("product_key", F.floor(month / 60).alias("span")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(month, F.lit(60)))).alias("months"))
+    per = spans.groupBy("product_key").agg(
+        F.sum("lines").alias("lines"), F.min("first").alias("first_sale_date"), F.max("last").alias("last_sale_date"),
+        F.sum(F.bit_count("months")).alias("active_months"))
     dim = wh.gold("dim_products").select("product_key", "product_number")
-    return dim.join(per, "product_key", "left").select(
+    return dim.join(wh.staged("product_lifecycle_base", per), "product_key", "left").select(
         "product_key", "product_number", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         "first_sale_date", "last_sale_date",
         (F.datediff("last_sale_date", "first_sale_date") + 1).alias("days_on_sale"),

@@ -59,3 +59,18 @@ def test_counts_per_key_do_not_write_the_whole_fact(wh, tmp_path):
     fresh = Warehouse(wh.spark, wh.source_dir, wh.as_of, root=str(tmp_path))
     assert list(map(tuple, checks.check_lookup_fanout(fresh).collect())) == [("dim_products", "P3", 2, 2)]
     assert fresh.store.is_complete("gold", "dim_products") and not fresh.store.is_complete("gold", "fact_sales")
+
+
+def _with_sales(spark, folder, sales):
+    """A warehouse over the made-up tables above, with other order lines."""
+    for table, rows in (ROWS | {"crm_sales_details": sales}).items():
+        spark.createDataFrame(rows, BRONZE[table]).coalesce(1).write.parquet(f"{folder}/in/{table}.parquet")
+    return Warehouse(spark, f"{folder}/in", dt.datetime(2025, 1, 1), root=f"{folder}/warehouse")
+
+
+def test_active_months_are_counted_over_many_years(spark, tmp_path):
+    days = [20141231, 20150101, 20150131, 20191201, 20200101, 20241231, 20241201, 0]
+    fresh = _with_sales(spark, tmp_path, [(f"SO{i}", "P1", 1, day, 20250101, 20250101, 10, 1, 10) for i, day in enumerate(days)])
+    sold = next(tuple(r) for r in reports.product_lifecycle(fresh).collect() if r.product_number == "P1")
+    assert sold == (1, "P1", 8, dt.date(2014, 12, 31), dt.date(2024, 12, 31), 3654, 5)
+    assert not fresh.store.is_complete("gold", "fact_sales")  # only products and dates are needed
