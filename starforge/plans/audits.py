@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
@@ -14,6 +15,9 @@ from starforge.plans.refresh import Warehouse
 from starforge.schemas import BRONZE
 from starforge.sources import read_bronze
 
+# Order lines that one task compares at a time when it looks for copies.
+LINES_PER_PART = 1_000_000
+
 # (bronze table, column, silver table, cleansing rule) of every coded column.
 CODED_COLUMNS = [
     ("crm_cust_info", "cst_marital_status", "silver_customers", sf.decode_marital_status),
@@ -108,9 +112,17 @@ def sales_reconciliation(wh: Warehouse) -> DataFrame:
 
 
 def duplicate_sales_lines(wh: Warehouse) -> DataFrame:
-    """Raw order lines identical in every column that occur more than once."""
-    b = wh.bronze("crm_sales_details")
-    return b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Raw order lines identical in every column that occur more than once.
+
+    Hardly any line repeats, so a task that combined a whole file's lines
+    would hold nearly all of them; they are first dealt out in parts of about
+    ``LINES_PER_PART``.  Dealing by row rather than by value keeps a large group of copies
+    spread until its copies are combined.
+    """
+    b = wh.bronze("crm_sales_details", with_row_id=True)
+    parts = max(1, math.ceil(b.count() / LINES_PER_PART))
+    columns = [c for c in b.columns if c != "_row_id"]
+    return b.repartition(parts, "_row_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def sales_repair_log(wh: Warehouse) -> DataFrame:

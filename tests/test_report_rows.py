@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from starforge.plans import checks, reports
+from starforge.plans import audits, checks, reports
 from starforge.plans.refresh import Warehouse
 from starforge.schemas import BRONZE
 
@@ -74,3 +74,13 @@ def test_active_months_are_counted_over_many_years(spark, tmp_path):
     sold = next(tuple(r) for r in reports.product_lifecycle(fresh).collect() if r.product_number == "P1")
     assert sold == (1, "P1", 8, dt.date(2014, 12, 31), dt.date(2024, 12, 31), 3654, 5)
     assert not fresh.store.is_complete("gold", "fact_sales")  # only products and dates are needed
+
+
+def test_lines_of_one_file_are_compared_in_parts(spark, tmp_path, monkeypatch, capsys):
+    line = ("SO1", "P1", 1, 20240105, 20240107, None, 20, 2, 10)
+    wh = _with_sales(spark, tmp_path, [line] * 30 + [(f"SO{i}", *line[1:]) for i in range(2, 40)])
+    monkeypatch.setattr(audits, "LINES_PER_PART", 10)
+    found = audits.duplicate_sales_lines(wh)
+    assert list(map(tuple, found.collect())) == [(*line, 30)]
+    found.explain()
+    assert "7), REPARTITION_BY_NUM" in capsys.readouterr().out
